@@ -16,17 +16,18 @@ from itemflow.functions.numbers import decimal_text_to_double, integer_text_to_l
 FAMILIES = ("array", "boolean", "double", "long", "string", "struct")
 
 
+# Text that can only parse to one JSON object: '{' ... '}' with nothing but white space around.
+OBJECT_TEXT = r"^\s*\{[\s\S]*\}\s*$"
+
+
 def parse_object(text: Column) -> Column:
     """Text -> VARIANT holding one JSON object, or NULL.
 
     NULL for broken JSON, a repeated member name (at any depth), a non-object value and text
-    with anything but white space around the object.
+    with anything but white space around the object.  Written so the text and the parse each
+    appear once in the plan, which keeps generated code small when filters are pushed down.
     """
-    v = F.try_parse_json(text)
-    trimmed = F.regexp_replace(text, r"^\s+|\s+$", "")
-    is_object = F.schema_of_variant(v).startswith("OBJECT")
-    whole = trimmed.startswith("{") & trimmed.endswith("}")
-    return F.when(is_object & whole, v)
+    return F.try_parse_json(F.when(text.rlike(OBJECT_TEXT), text))
 
 
 def family_of(v: Column) -> Column:
@@ -48,15 +49,21 @@ def members_of(obj: Column) -> Column:
 
 
 def member(obj: Column, name: str) -> Column:
-    """One top-level member of a VARIANT object as VARIANT; JSON null becomes SQL NULL."""
+    """One top-level member of a VARIANT object as VARIANT (JSON null stays a variant null,
+    which every reader here treats as absent)."""
     escaped = name.replace("\\", "\\\\").replace("'", "\\'")
-    v = F.try_variant_get(obj, f"$['{escaped}']", "variant")
+    return F.try_variant_get(obj, f"$['{escaped}']", "variant")
+
+
+def member_or_null(obj: Column, name: str) -> Column:
+    """Like :func:`member` but JSON null becomes SQL NULL (for VARIANT output columns)."""
+    v = member(obj, name)
     return F.when(~F.is_variant_null(v), v)
 
 
 def variant_to_string(v: Column) -> Column:
     """The text of a JSON string value; NULL for anything else."""
-    return F.when(family_of(v) == "string", F.try_variant_get(v, "$", "string"))
+    return F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))
 
 
 def variant_to_long(v: Column) -> Column:
@@ -85,3 +92,21 @@ def variant_to_double(v: Column) -> Column:
 def json_value_text(v: Column) -> Column:
     """A member as text: a JSON string gives its text, any other value its JSON text."""
     return F.when(family_of(v) == "string", F.try_variant_get(v, "$", "string")).otherwise(F.to_json(v))
+
+
+def _canonical_value(v: Column) -> Column:
+    fam = family_of(v)
+    return (
+        F.when(fam.isNull(), F.lit("null"))
+        .when(fam == "long", F.concat(F.lit("long:"), F.try_variant_get(v, "$", "bigint").cast("string")))
+        .when(fam == "double", F.concat(F.lit("double:"), F.try_variant_get(v, "$", "double").cast("string")))
+        .otherwise(F.concat(fam, F.lit(":"), F.to_json(v)))
+    )
+
+
+def canonical_object(obj: Column) -> Column:
+    """Text that is equal for two objects exactly when they hold the same members with equal
+    JSON values: member order and spacing do not matter, while 3, 3.0 and "3" differ."""
+    entries = F.map_entries(members_of(obj))
+    pairs = F.transform(entries, lambda e: F.struct(e["key"].alias("k"), _canonical_value(e["value"]).alias("v")))
+    return F.to_json(F.array_sort(pairs))

@@ -45,8 +45,12 @@ def tag_keys(df: DataFrame, keys: Sequence[str], *, within: Sequence[str] = (),
     if prior_status is not None:
         first = F.coalesce(prior_status, first)
     tagged = df.withColumn("_first", first)
-    repeated = repeated_keys(tagged.filter(F.col("_first").isNull()), keys, within)
-    joined = tagged.join(repeated, on=[*within, *keys], how="left")
+    # Count only rows without a prior status; a conditional count (not a filter) keeps the
+    # optimizer from copying the status expression into a pushed-down predicate.
+    cols = [*within, *keys]
+    repeated = (tagged.groupBy(*cols).agg(F.count(F.when(F.col("_first").isNull(), 1)).alias("_rows"))
+                .filter(F.col("_rows") > 1).select(*cols, F.lit(True).alias("_repeated")))
+    joined = tagged.join(repeated, on=cols, how="left")
     out = F.coalesce(F.col("_first"), F.when(F.col("_repeated"), F.lit(DUPLICATE)), F.lit(VALID))
     return joined.select(*[F.col(c) for c in columns], out.alias(status))
 

@@ -67,3 +67,66 @@ def create_table(spark: SparkSession, database: str, table: str, schema: T.Struc
     name = f"`{database}`.`{table}`"
     spark.sql(f"CREATE TABLE {name} ({schema_ddl(schema)}) USING parquet LOCATION '{location}'{props}")
     return f"{database}.{table}"
+
+
+FIELDS_SCHEMA = T.StructType([
+    T.StructField("table_name", T.StringType()),
+    T.StructField("field", T.StringType()),
+    T.StructField("data_type", T.StringType()),
+    T.StructField("position", T.LongType()),
+    T.StructField("registered_at", T.TimestampType()),
+    T.StructField("status", T.StringType()),
+])
+
+
+class FieldRegistry:
+    """The catalog's registrations kept as a versioned fields table.
+
+    An update validates every new schema first and then writes one new version holding all
+    changes; until that write commits, readers keep the previous registrations.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        from itemflow.sinks.versioned import VersionedTable
+        self.spark = spark
+        self.table = VersionedTable(spark, root, FIELDS_SCHEMA)
+
+    def seed(self, fields: DataFrame) -> int:
+        return self.table.commit(fields.select(*[f.name for f in FIELDS_SCHEMA.fields]).dropDuplicates(
+            ["table_name", "field"]))
+
+    def fields(self) -> DataFrame:
+        return self.table.read()
+
+    def update(self, replace: dict[str, T.StructType] | None = None,
+               deprecate: list[str] | None = None) -> int:
+        replace = replace or {}
+        deprecate = deprecate or []
+        for name, schema in replace.items():
+            validate_schema(name, schema)
+        current = self.fields()
+        kept = current.filter(~F.col("table_name").isin(list(replace)))
+        now = F.current_timestamp()
+        rows = [(name, f.name, type_ddl(f.dataType), i + 1)
+                for name, schema in replace.items() for i, f in enumerate(schema.fields)]
+        if rows:
+            new = self.spark.createDataFrame(rows, "table_name string, field string, data_type string, position bigint")
+            new = new.select("table_name", "field", "data_type", "position",
+                             now.alias("registered_at"), F.lit("active").alias("status"))
+            kept = kept.unionByName(new)
+        if deprecate:
+            kept = kept.withColumn("status", F.when(F.col("table_name").isin(deprecate), F.lit("deprecated"))
+                                   .otherwise(F.col("status")))
+        return self.table.commit(kept)
+
+
+def validate_schema(name: str, schema: T.StructType) -> None:
+    """A schema must be non-empty, have unique names (exact text) and parseable types."""
+    if not schema.fields:
+        raise ValueError(f"schema for {name!r} is empty")
+    names = [f.name for f in schema.fields]
+    if len(set(names)) != len(names):
+        raise ValueError(f"schema for {name!r} repeats a field name")
+    for f in schema.fields:
+        if not isinstance(f.dataType, T.VariantType):
+            T._parse_datatype_string(type_ddl(f.dataType))
