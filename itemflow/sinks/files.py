@@ -32,7 +32,9 @@ CSV_READ_OPTIONS = {
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
+    # The parser reports an unquoted empty field as nullValue and a quoted one ("") as
+    # emptyValue; a sentinel nullValue keeps the two apart (NULL versus the empty string).
+    "nullValue": "\u0000",
     "emptyValue": "",
     "mode": "FAILFAST",
 }
