@@ -82,7 +82,7 @@ def policy_item_ingest(spark: SparkSession, tables_dir: str, *, output_dir: str
 def ingest_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per export file: distinct lines by ingest outcome, and lines read more than once."""
     lines = distinct_lines(_lines(spark, tables_dir), count_copies=True)
-    tagged = ingest_lines(lines, keep=("copies",))
+    tagged = ingest_lines(lines, keep=("copies",), already_distinct=True)
     s = F.col("status")
     return tagged.groupBy("export_file").agg(
         F.count(F.lit(1)).alias("n_lines"),

@@ -50,12 +50,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
             .drop("_pid", "_age"))
 
 
-def ingest_lines(lines: DataFrame, *, keep: tuple[str, ...] = ()) -> DataFrame:
+def ingest_lines(lines: DataFrame, *, keep: tuple[str, ...] = (), already_distinct: bool = False) -> DataFrame:
     """Distinct lines with ``policy_id``, ``age_of_car``, ``item`` and ``status``.
 
-    ``keep`` names extra columns to carry (``text``, ``exported_at``, ``copies``).
+    ``keep`` names extra columns to carry (``text``, ``exported_at``, ``copies``); pass
+    ``already_distinct`` when copies were collapsed before (e.g. by :func:`distinct_lines`).
     """
-    parsed = parse_lines(lines)
+    parsed = parse_lines(lines if already_distinct else distinct_lines(lines))
     prior = F.when(F.col("item").isNull(), F.lit(REJECTED))
     tagged = tag_keys(parsed, ITEM_KEY, within=["export_file"], prior_status=prior)
     return tagged.select(*INGEST_COLUMNS, *keep)
