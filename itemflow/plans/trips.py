@@ -88,14 +88,15 @@ def field_profile_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return column_profile(_trips(spark, tables_dir))
 
 
-def trip_ordered_export(spark: SparkSession, tables_dir: str, *, output_path: str | None = None) -> DataFrame:
+def trip_ordered_export(spark: SparkSession, tables_dir: str, *, output_path: str | None = None,
+                        max_records_per_file: int | None = None) -> DataFrame:
     """Every trip as CSV ordered by trip id over several files (file-name order = row order).
 
     A parallel range-partitioned sort: each task writes one contiguous tripid range.
     """
     trips = _trips(spark, tables_dir)
     out = output_path or new_run_dir(spark, "trip_ordered_export")
-    write_csv(trips, out, range_ordered=True, order=["tripid"])
+    write_csv(trips, out, range_ordered=True, order=["tripid"], max_records_per_file=max_records_per_file)
     return read_csv(spark, out, trips.schema)
 
 

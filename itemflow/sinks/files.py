@@ -41,13 +41,15 @@ CSV_READ_OPTIONS = {
 
 
 def write_csv(df: DataFrame, path: str, *, mode: str = "append", single_file: bool = False,
-              order: Sequence[Column | str] | None = None, range_ordered: bool = False) -> None:
+              order: Sequence[Column | str] | None = None, range_ordered: bool = False,
+              max_records_per_file: int | None = None) -> None:
     """Write ``df`` as CSV under ``path``.
 
     * ``single_file`` - gather every row into one file (one writing task; the file's lines follow
       ``order`` when given).  One shuffle; the sort runs in that single task and spills if needed.
     * ``range_ordered`` - several files whose names, in order, follow ``order``: a parallel
       range-partitioned sort where each task writes one ordered slice.
+    * ``max_records_per_file`` - split a task's output into numbered files (names keep the order).
     """
     if single_file:
         out = df.repartition(1)
@@ -59,7 +61,10 @@ def write_csv(df: DataFrame, path: str, *, mode: str = "append", single_file: bo
         out = df.orderBy(*order)
     else:
         out = df
-    out.write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
+    writer = out.write.mode(mode).options(**CSV_WRITE_OPTIONS)
+    if max_records_per_file:
+        writer = writer.option("maxRecordsPerFile", str(max_records_per_file))
+    writer.csv(path)
 
 
 def read_csv(spark: SparkSession, path: str | list[str], schema: T.StructType) -> DataFrame:
