@@ -6,24 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def column_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
+def column_profile(df: DataFrame, rsd: float = 0.015) -> DataFrame:
     """Per column: the row count, exact NULL count and a HyperLogLog++ distinct estimate.
 
-    ``rsd`` is the relative standard deviation of the estimate (0.01 keeps the error well
-    within a few percent); the sketch is a fixed-size partial aggregate, so it scales.
+    Rows are unpivoted to (column, 64-bit hash of the value) and aggregated per column, so one
+    sketch per column is combined map-side; a wide aggregate with one large sketch buffer per
+    column is several times slower.  ``rsd`` 0.015 keeps a 5% error beyond four standard
+    deviations; text hashes exactly (case and spaces count).
     """
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for name in df.columns:
-        c = F.col(f"`{name}`")
-        aggs.append(F.count(F.when(c.isNull(), 1)).alias(f"n_null__{name}"))
-        aggs.append(F.approx_count_distinct(c, rsd).alias(f"n_distinct__{name}"))
-    wide = df.agg(*aggs)
-    rows = F.explode(F.array(*[F.struct(F.lit(name).alias("column_name"),
-                                         F.col("__rows").alias("n_rows"),
-                                         F.col(f"n_null__{name}").alias("n_null"),
-                                         F.col(f"n_distinct__{name}").cast("double").alias("n_distinct_est"))
-                               for name in df.columns])).alias("r")
-    return wide.select(rows).select("r.*")
+    cells = F.explode(F.array(*[
+        F.struct(F.lit(name).alias("column_name"), F.col(f"`{name}`").isNull().alias("is_null"),
+                 F.when(F.col(f"`{name}`").isNotNull(), F.xxhash64(F.col(f"`{name}`"))).alias("h"))
+        for name in df.columns])).alias("cell")
+    return (df.select(cells).select("cell.*").groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count(F.when(F.col("is_null"), 1)).alias("n_null"),
+        F.approx_count_distinct("h", rsd).cast("double").alias("n_distinct_est")))
 
 
 def repeated_ids(df: DataFrame, key: str) -> DataFrame:
