@@ -34,6 +34,10 @@ from itemflow.sources.items import (
 from itemflow.sources.tables import read_table
 
 POLICY_SOURCE = "demo_policy_source"
+# Documented members of a policy item, in the layout the store exports them; discovered fields
+# come in this order, and any other field after them.
+POLICY_ITEM_MEMBERS = ["policy_id", "age_of_car", "policy_tenure", "make", "model", "is_claim", "segment",
+                       "notes", "drivers", "address"]
 INGEST_SCHEMA = T.StructType([
     T.StructField("export_file", T.StringType()),
     T.StructField("line_no", T.LongType()),
@@ -49,8 +53,10 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _registered_order(spark: SparkSession, tables_dir: str) -> list[str]:
+    """Column order for discovered item fields: registered fields, then the documented members."""
     catalog = read_table(spark, tables_dir, "catalog_fields")
-    return [f.name for f in registered_schema(catalog, POLICY_SOURCE).fields]
+    registered = [f.name for f in registered_schema(catalog, POLICY_SOURCE).fields]
+    return registered + [m for m in POLICY_ITEM_MEMBERS if m not in registered]
 
 
 # ---------------------------------------------------------------------------------------------
