@@ -16,8 +16,10 @@ from itemflow.functions.numbers import decimal_text_to_double, integer_text_to_l
 FAMILIES = ("array", "boolean", "double", "long", "string", "struct")
 
 
-# Text that can only parse to one JSON object: '{' ... '}' with nothing but white space around.
-OBJECT_TEXT = r"^\s*\{[\s\S]*\}\s*$"
+# Text that can only parse to one JSON object starts with '{' and ends with '}', with nothing but
+# white space around (two anchored checks; a single pattern spanning the text backtracks).
+OBJECT_START = r"^\s*\{"
+OBJECT_END = r"\}\s*$"
 
 
 def parse_object(text: Column) -> Column:
@@ -27,7 +29,7 @@ def parse_object(text: Column) -> Column:
     with anything but white space around the object.  Written so the text and the parse each
     appear once in the plan, which keeps generated code small when filters are pushed down.
     """
-    return F.try_parse_json(F.when(text.rlike(OBJECT_TEXT), text))
+    return F.try_parse_json(F.when(text.rlike(OBJECT_START) & text.rlike(OBJECT_END), text))
 
 
 def family_of(v: Column) -> Column:
