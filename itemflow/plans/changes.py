@@ -109,7 +109,8 @@ def change_log_compact(spark: SparkSession, tables_dir: str, *, table_dir: str |
 def snapshot_as_of(changes: DataFrame, at: dt.datetime) -> DataFrame:
     """The store at instant ``at``: only changes with event_time at or before it count."""
     counted = changes.filter(F.col("event_time") <= F.lit(at))
-    return current_items(latest_change(counted)).select(*CURRENT_COLUMNS)
+    latest = latest_change(counted, columns=("seq", "op", "new_image", "event_time"))
+    return current_items(latest).select(*CURRENT_COLUMNS)
 
 
 def policy_snapshot_as_of(spark: SparkSession, tables_dir: str, *, at: dt.datetime = SNAPSHOT_AT) -> DataFrame:
