@@ -160,7 +160,7 @@ def change_feed_validate(spark: SparkSession, tables_dir: str, *, quarantine_dir
     """Check every change record; records that cannot be applied go to a quarantine folder."""
     checked = validate_changes(_changes(spark, tables_dir))
     out = quarantine_dir or new_run_dir(spark, "change_quarantine")
-    checked.write.mode("overwrite").partitionBy("status").parquet(out)
+    checked.write.partitionBy("status").parquet(out)
     written = spark.read.parquet(out)
     return written.select("seq", "policy_id", "age_of_car", "op", "status", "n_copies")
 

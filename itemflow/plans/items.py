@@ -67,7 +67,7 @@ def ingest(spark: SparkSession, lines: DataFrame, output_dir: str) -> tuple[Data
     """Write valid lines to ``<output_dir>/valid`` and the others, with their reason, to
     ``<output_dir>/quarantine``; return both as read back.  Together they are the distinct lines."""
     tagged = ingest_lines(lines)
-    tagged.write.mode("overwrite").partitionBy("status").parquet(f"{output_dir}/_all")
+    tagged.write.partitionBy("status").parquet(f"{output_dir}/_all")
     written = spark.read.schema(INGEST_SCHEMA).parquet(f"{output_dir}/_all").select(*INGEST_COLUMNS)
     valid = written.filter(F.col("status") == VALID)
     quarantine = written.filter(F.col("status") != VALID)

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from itemflow.operators.conform import conform, failed_conversions, schema_actions
 from itemflow.operators.profile import column_profile, repeated_ids
-from itemflow.runtime import data_files, new_run_dir
+from itemflow.runtime import data_files, new_run_dir, run_token
 from itemflow.sinks.files import read_csv, read_json, write_csv, write_json
 from itemflow.sinks.versioned import VersionedTable
 from itemflow.sources.catalog import create_table, registered_schema
@@ -111,15 +111,16 @@ def trip_json_export_by_zone(spark: SparkSession, tables_dir: str, *, output_pat
 # ---------------------------------------------------------------------------------------------
 # incremental load
 
-LOG_SCHEMA = T.StructType([T.StructField("file", T.StringType()), T.StructField("load_id", T.LongType())])
+LOG_SCHEMA = T.StructType([T.StructField("file", T.StringType()), T.StructField("load_id", T.LongType()),
+                           T.StructField("data", T.StringType())])
 
 
 class IncrementalLoad:
     """Loads files of a landing folder that no earlier committed run loaded.
 
-    Run ``k`` writes its rows to ``<target>/load=<k>`` (replacing any leftovers of a failed
-    attempt of run ``k``) and only then commits version ``k`` of the loaded-files log.  Readers
-    see only committed loads, so a failed run leaves nothing that a rerun would load twice.
+    Run ``k`` writes its rows to a fresh folder ``<target>/load=<k>/<attempt>`` and only then
+    commits version ``k`` of the loaded-files log, which names that folder.  Readers see only the
+    folders the log names, so a failed run leaves nothing that a rerun would load twice.
     """
 
     def __init__(self, spark: SparkSession, target_root: str, schema: T.StructType):
@@ -144,14 +145,16 @@ class IncrementalLoad:
         cur = self.log.current_version()
         load_id = 0 if cur is None else cur + 1
         rows = conform(self.spark.read.parquet(*new), self.schema)
-        rows.write.mode("overwrite").parquet(f"{self.root}/load={load_id}")
+        data = f"{self.root}/load={load_id}/{run_token()}"
+        rows.write.parquet(data)
         log = self.log.read().unionByName(
-            self.spark.createDataFrame([(f, load_id) for f in new], LOG_SCHEMA))
+            self.spark.createDataFrame([(f, load_id, data) for f in new], LOG_SCHEMA))
         self.log.commit(log, load_id)
         return len(new)
 
     def read(self) -> DataFrame:
-        paths = [f"{self.root}/load={k}" for k in self.committed()]
+        # One row per committed load folder: bounded by the number of runs.
+        paths = sorted({r["data"] for r in self.log.read().select("data").distinct().collect()})
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from itemflow.plans import items as I
 from itemflow.sinks.versioned import VersionedTable
+from itemflow.sources.catalog import FieldRegistry
 from tests import brute
 
 
@@ -44,7 +45,7 @@ def test_ingest_odd_lines(spark, scratch):
 def test_schema_crawl_matches_brute_force(spark, tables, scratch):
     got = I.schema_crawl(spark, tables, registry_dir=os.path.join(scratch, "registry"))
     assert {(r["field"], r["type"]): r["n_rows"] for r in got.collect()} == dict(brute.crawl(tables))
-    registry = spark.read.parquet(os.path.join(scratch, "registry", "v=000000000001"))
+    registry = FieldRegistry(spark, os.path.join(scratch, "registry")).fields()
     types = {r["field"]: r["data_type"] for r in registry.filter("table_name = 'demo_policy_source'").collect()}
     assert types["make"] == "variant" and types["policy_id"] == "string"
     assert types["drivers"].startswith("array<struct<")
@@ -174,7 +175,7 @@ def test_drift_update(spark, tables, scratch):
     assert got[("demo_policy_source", "make")][2] == "retyped"
     assert got[("demo_policy_source", "segment")] == (None, "string", "added")
     assert all(v[2] == "deprecated" for k, v in got.items() if k[0] == "demo_order_items")
-    reg = spark.read.parquet(os.path.join(scratch, "reg", "v=000000000001"))
+    reg = FieldRegistry(spark, os.path.join(scratch, "reg")).fields()
     assert {r["status"] for r in reg.filter("table_name = 'demo_order_items'").collect()} == {"deprecated"}
 
 
