@@ -8,10 +8,10 @@ from pyspark.sql import types as T
 
 from itemflow.plans.changes import COMPACT_SCHEMA, CURRENT_COLUMNS
 from itemflow.runtime import new_run_dir
-from itemflow.sinks.versioned import VersionedTable
+from itemflow.sinks.merge_on_read import MergeOnReadTable
 from itemflow.sources.changes import current_items, image_status, latest_change
 from itemflow.sources.tables import read_table
-from itemflow.streaming.common import landing_stream, run_until_caught_up, versioned_merge
+from itemflow.streaming.common import landing_stream, run_until_caught_up
 
 VALIDATED_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
@@ -24,29 +24,37 @@ VALIDATED_SCHEMA = T.StructType([
 ])
 
 
-def _merge_validated(base: DataFrame, batch: DataFrame) -> DataFrame:
-    """Add a batch's records to the per-seq table: copies add to n_copies, status from content."""
-    arrived = batch.groupBy("seq").agg(
-        F.first("policy_id").alias("policy_id"), F.first("age_of_car").alias("age_of_car"),
-        F.first("op").alias("op"), F.first("new_image").alias("new_image"),
-        F.count(F.lit(1)).alias("n_copies"))
-    both = base.drop("status").unionByName(arrived)
-    merged = both.groupBy("seq").agg(
+def _arrived(batch: DataFrame) -> DataFrame:
+    """Each landed record with its status (fixed by its content) and one copy."""
+    status = image_status(F.col("op"), F.col("new_image"), F.col("policy_id"), F.col("age_of_car"))
+    return batch.select("seq", "policy_id", "age_of_car", "op", "new_image", status.alias("status"),
+                        F.lit(1).cast("bigint").alias("n_copies"))
+
+
+def _per_seq(rows: DataFrame) -> DataFrame:
+    """Reduce records to one row per seq, adding up copies (associative, so deltas re-reduce)."""
+    return rows.groupBy("seq").agg(
         F.first("policy_id").alias("policy_id"), F.first("age_of_car").alias("age_of_car"),
-        F.first("op").alias("op"), F.first("new_image").alias("new_image"),
+        F.first("op").alias("op"), F.first("new_image").alias("new_image"), F.first("status").alias("status"),
         F.sum("n_copies").alias("n_copies"))
-    status = image_status(F.col("op"), F.col("new_image"), F.col("policy_id"), F.col("age_of_car"))
-    return merged.withColumn("status", status)
+
+
+def validated_table(spark: SparkSession, root: str, compact_every: int = 20) -> MergeOnReadTable:
+    return MergeOnReadTable(spark, root, VALIDATED_SCHEMA, _per_seq, compact_every=compact_every)
 
 
 def validate_stream(spark: SparkSession, source_dir: str, output_dir: str, checkpoint: str, *,
                     pattern: str = "policy_changes*.parquet", max_files_per_trigger: int | None = None,
-                    schema: T.StructType | None = None) -> VersionedTable:
-    """Run the validation stream until caught up; returns the per-seq table."""
+                    schema: T.StructType | None = None, compact_every: int = 20) -> MergeOnReadTable:
+    """Run the validation stream until caught up; returns the per-seq table.
+
+    Each batch writes its records, with their status, as one delta (valid and quarantined
+    records by ``status``); copies landing in later batches add to ``n_copies`` when read.
+    """
     schema = schema or spark.read.parquet(f"{source_dir}/{pattern}").schema
-    table = VersionedTable(spark, output_dir, VALIDATED_SCHEMA)
+    table = validated_table(spark, output_dir, compact_every=compact_every)
     stream = landing_stream(spark, source_dir, pattern, schema, max_files_per_trigger)
-    run_until_caught_up(stream.writeStream.foreachBatch(versioned_merge(table, _merge_validated))
+    run_until_caught_up(stream.writeStream.foreachBatch(table.foreach_batch(_arrived))
                         .option("checkpointLocation", checkpoint))
     return table
 
@@ -61,22 +69,24 @@ def change_stream_validate(spark: SparkSession, tables_dir: str, *, output_dir:
     return table.read().select("seq", "policy_id", "age_of_car", "op", "status", "n_copies")
 
 
-def _merge_changes(base: DataFrame, batch: DataFrame) -> DataFrame:
-    return latest_change(base.unionByName(batch.select(*COMPACT_SCHEMA.fieldNames())))
+def change_state_table(spark: SparkSession, root: str, compact_every: int = 20) -> MergeOnReadTable:
+    """Latest change per key with REMOVEs kept as tombstones, so a late change with a lower seq
+    cannot bring a removed key back; changes are ordered by seq, never by arrival."""
+    return MergeOnReadTable(spark, root, COMPACT_SCHEMA, latest_change, compact_every=compact_every)
 
 
 def merge_stream(spark: SparkSession, source_dir: str, state_dir: str, checkpoint: str, *,
                  pattern: str = "policy_changes*.parquet", max_files_per_trigger: int | None = None,
-                 schema: T.StructType | None = None) -> VersionedTable:
+                 schema: T.StructType | None = None, compact_every: int = 20) -> MergeOnReadTable:
     """Run the change-merge stream until caught up; returns the compacted state table.
 
-    The state keeps REMOVEs as tombstones so a late change with a lower seq cannot bring a
-    removed key back; changes are ordered by seq, never by arrival.
+    Each batch appends its latest change per key (upserts and tombstones); the table reduces
+    base and deltas by seq when read and is compacted every few batches.
     """
     schema = schema or spark.read.parquet(f"{source_dir}/{pattern}").schema
-    table = VersionedTable(spark, state_dir, COMPACT_SCHEMA)
+    table = change_state_table(spark, state_dir, compact_every=compact_every)
     stream = landing_stream(spark, source_dir, pattern, schema, max_files_per_trigger)
-    run_until_caught_up(stream.writeStream.foreachBatch(versioned_merge(table, _merge_changes))
+    run_until_caught_up(stream.writeStream.foreachBatch(table.foreach_batch())
                         .option("checkpointLocation", checkpoint))
     return table
 

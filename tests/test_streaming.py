@@ -49,9 +49,10 @@ def test_change_streams_equal_batch(spark, tables, scratch):
     for upto in (2, 4, len(files)):
         feed(files, landing, "policy_changes", upto)
         state = SC.merge_stream(spark, landing, os.path.join(scratch, "state"), cp_merge,
-                                max_files_per_trigger=1, schema=changes.schema)
+                                max_files_per_trigger=1, schema=changes.schema, compact_every=2)
         valid = SC.validate_stream(spark, landing, os.path.join(scratch, "valid"), cp_valid,
-                                   max_files_per_trigger=1, schema=changes.schema)
+                                   max_files_per_trigger=1, schema=changes.schema, compact_every=3)
+    assert state.base() is not None
     current = rows_of(C.current_items(state.read()).select(*C.CURRENT_COLUMNS))
     assert current == rows_of(C.policy_change_merge(spark, tables, table_dir=os.path.join(scratch, "batch")))
     got = {r["seq"]: r["n_copies"] for r in valid.read().collect()}
@@ -69,7 +70,7 @@ def test_item_streams_equal_batch(spark, tables, scratch):
         summary = SI.crawl_stream(spark, landing, os.path.join(scratch, "summary"), os.path.join(scratch, "cp_c"),
                                   max_files_per_trigger=1, schema=lines.schema)
         ingested = SI.ingest_stream(spark, landing, os.path.join(scratch, "lines"), os.path.join(scratch, "cp_i"),
-                                    max_files_per_trigger=1, schema=lines.schema)
+                                    max_files_per_trigger=1, schema=lines.schema, compact_every=2)
     assert {(r["field"], r["type"]): r["n_rows"] for r in summary.read().collect()} == dict(brute.crawl(tables))
     want = {k: (v[0], v[1], v[3]) for k, v in brute.ingest(tables).items()}
     have = {(r["export_file"], r["line_no"]): (r["policy_id"], r["age_of_car"], r["status"])
