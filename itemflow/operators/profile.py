@@ -27,10 +27,14 @@ def column_profile(df: DataFrame, rsd: float = 0.015) -> DataFrame:
 def repeated_ids(df: DataFrame, key: str) -> DataFrame:
     """Ids occurring in more than one row: ``n_rows`` and ``n_distinct`` whole rows among them.
 
-    Two aggregates: rows collapse per (id, whole row) first - NULLs equal, doubles by value -
-    then per id, so even an id holding a large share of the rows is combined map-side.
+    Rows per id are counted on the id alone (narrow rows, combined map-side).  Only rows of
+    repeated ids - a small share - are then compared whole: they are picked with a semi join
+    (adaptive execution broadcasts the repeated ids when their measured size allows) and
+    grouped per (id, whole row) - NULLs equal, doubles by value - then per id.
     """
+    per_id = df.groupBy(key).agg(F.count(F.lit(1)).alias("n_rows")).filter(F.col("n_rows") > 1)
+    repeated = df.join(per_id.select(key), key, "left_semi")
     cols = [f"`{c}`" for c in df.columns]
-    per_row = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    return (per_row.groupBy(key).agg(F.sum("_copies").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct"))
-            .filter(F.col("n_rows") > 1))
+    distinct = (repeated.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+                .groupBy(key).agg(F.count(F.lit(1)).alias("n_distinct")))
+    return per_id.join(distinct, key).select(key, "n_rows", "n_distinct")
