@@ -33,6 +33,56 @@ GROUP BY tripid HAVING sum(n) > 1
     "store_and_fwd_flag", "payment_type", "total_amount", "extra", "tip_amount", "mta_tax", "pulocationid"]))
 
 
+# The 19 trip fields in source order.
+TRIP_FIELDS = ["dolocationid", "fare_amount", "ratecodeid", "lpep_dropoff_datetime", "vendorid",
+               "lpep_pickup_datetime", "passenger_count", "tripid", "tolls_amount", "improvement_surcharge",
+               "trip_distance", "trip_type", "store_and_fwd_flag", "payment_type", "total_amount", "extra",
+               "tip_amount", "mta_tax", "pulocationid"]
+
+# DuckDB text patterns of the accepted date-time layouts (see itemflow.functions.times).
+_SPACE = r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
+_ISO = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})?"
+
+
+def _duck_time(c: str) -> str:
+    return (f"CASE WHEN regexp_full_match({c}, '{_SPACE}') OR regexp_full_match({c}, '{_ISO}') "
+            f"THEN TRY_CAST(CASE WHEN regexp_full_match({c}, '.*(Z|[+-][0-9]{{2}}:[0-9]{{2}})') THEN {c} "
+            f"ELSE {c} || '+00:00' END AS TIMESTAMPTZ) END")
+
+
+# Reference SQL (DuckDB): trips conformed to the registered target, columns by name.
+TRIP_LOAD_SQL = f"""
+SELECT CAST(NULL AS DOUBLE) AS congestion_surcharge, dolocationid, extra, fare_amount, improvement_surcharge,
+       {_duck_time("lpep_dropoff_datetime")} AS lpep_dropoff_datetime,
+       {_duck_time("lpep_pickup_datetime")} AS lpep_pickup_datetime,
+       mta_tax, TRY_CAST(passenger_count AS INTEGER) AS passenger_count, payment_type, pulocationid, ratecodeid,
+       store_and_fwd_flag, tip_amount, tolls_amount, total_amount, trip_distance, trip_type, tripid, vendorid
+FROM taxi_trips
+"""
+
+# Reference SQL (DuckDB): per trip field, source NULLs and values the load turns into NULL.
+TRIP_CONVERSION_FAILURES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS n_null_source, "
+    + (f"count(*) FILTER (WHERE {c} IS NOT NULL AND {_duck_time(c)} IS NULL)" if c.endswith("datetime") else
+       f"count(*) FILTER (WHERE {c} IS NOT NULL AND TRY_CAST({c} AS INTEGER) IS NULL)"
+       if c == "passenger_count" else "0")
+    + " AS n_failed FROM taxi_trips" for c in TRIP_FIELDS)
+
+# Reference SQL (DuckDB): how the load treats each source or target field.
+TRIP_SCHEMA_CHECK_SQL = """
+WITH src AS (
+  SELECT column_name AS field,
+         CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'DOUBLE' THEN 'double' WHEN 'VARCHAR' THEN 'string'
+                        WHEN 'INTEGER' THEN 'int' ELSE lower(data_type) END AS source_type
+  FROM information_schema.columns WHERE table_name = 'taxi_trips'),
+tgt AS (SELECT DISTINCT field, data_type AS target_type FROM catalog_fields WHERE table_name = 'trip_target')
+SELECT coalesce(src.field, tgt.field) AS field, source_type, target_type,
+       CASE WHEN source_type IS NULL THEN 'fill_null' WHEN target_type IS NULL THEN 'fail'
+            WHEN source_type = target_type THEN 'copy' ELSE 'convert' END AS action
+FROM src FULL OUTER JOIN tgt ON src.field = tgt.field
+"""
+
+
 def _trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "taxi_trips")
 

@@ -146,3 +146,14 @@ def test_incremental_load_survives_a_failed_run(spark, tables, scratch, monkeypa
     assert loader.run(landing, "taxi_trips*.parquet") == 0
     full = T.trip_load(spark, tables)
     assert rows_of(loader.read()) == rows_of(full)
+
+
+def test_load_matches_reference_sql(spark, tables):
+    assert rows_of(T.trip_load(spark, tables)) == duck_rows(tables, T.TRIP_LOAD_SQL, ["taxi_trips"])
+
+
+def test_conversion_failures_and_schema_check_match_reference_sql(spark, tables):
+    assert rows_of(T.trip_conversion_failures(spark, tables)) == duck_rows(
+        tables, T.TRIP_CONVERSION_FAILURES_SQL, ["taxi_trips"])
+    assert rows_of(T.trip_schema_check(spark, tables)) == duck_rows(
+        tables, T.TRIP_SCHEMA_CHECK_SQL, ["taxi_trips", "catalog_fields"])
