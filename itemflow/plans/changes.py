@@ -14,6 +14,7 @@ from itemflow.runtime import new_run_dir
 from itemflow.sinks.versioned import VersionedTable
 from itemflow.sources.changes import CHANGE_KEY, current_items, image_status, latest_change
 from itemflow.functions.variants import parse_object
+from itemflow.plans.items import _DUCK_FAMILY, _duck_is_object, _duck_text_member
 from itemflow.sources.tables import read_table
 
 UTC = dt.timezone.utc
@@ -75,6 +76,37 @@ WHERE s1.seq IS DISTINCT FROM s2.seq
 """
 
 
+
+# Reference SQL (DuckDB): field families of the images of distinct changes.
+CHANGE_SCHEMA_CRAWL_SQL = f"""
+WITH per_seq AS (SELECT seq, any_value(new_image) AS img FROM policy_changes GROUP BY seq),
+objs AS (SELECT seq, img FROM per_seq WHERE img IS NOT NULL AND {_duck_is_object("img")}),
+members AS (SELECT seq, e.key AS field, {_DUCK_FAMILY} AS type FROM objs, json_each(objs.img) AS e)
+SELECT field, type, count(*) AS n_rows FROM members WHERE type IS NOT NULL GROUP BY field, type
+"""
+
+# Reference SQL (DuckDB): one row per distinct seq with its status and copies.
+CHANGE_FEED_VALIDATE_SQL = f"""
+WITH per_seq AS (SELECT seq, any_value(policy_id) AS policy_id, any_value(age_of_car) AS age_of_car,
+                        any_value(op) AS op, any_value(new_image) AS img, count(*) AS n_copies
+                 FROM policy_changes GROUP BY seq),
+chk AS (SELECT *, CASE WHEN img IS NOT NULL AND {_duck_is_object("img")} THEN
+                    {_duck_text_member("img", "policy_id")} IS NOT DISTINCT FROM policy_id
+                    AND {_duck_text_member("img", "age_of_car")} IS NOT DISTINCT FROM age_of_car
+                    AND {_duck_text_member("img", "policy_id")} IS NOT NULL
+                    AND {_duck_text_member("img", "age_of_car")} IS NOT NULL
+                  ELSE false END AS image_ok
+        FROM per_seq)
+SELECT seq, policy_id, age_of_car, op,
+       CASE WHEN op IS NULL OR op NOT IN ('INSERT', 'MODIFY', 'REMOVE') THEN 'unknown_op'
+            WHEN op IN ('INSERT', 'MODIFY') AND NOT image_ok THEN 'bad_image'
+            WHEN op = 'REMOVE' AND img IS NOT NULL THEN 'image_on_remove'
+            ELSE 'valid' END AS status,
+       n_copies
+FROM chk
+"""
+
+
 def _changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "policy_changes")
 

@@ -38,6 +38,108 @@ POLICY_SOURCE = "demo_policy_source"
 # come in this order, and any other field after them.
 POLICY_ITEM_MEMBERS = ["policy_id", "age_of_car", "policy_tenure", "make", "model", "is_claim", "segment",
                        "notes", "drivers", "address"]
+
+def _duck_is_object(t: str) -> str:
+    """DuckDB test that text is one JSON object without repeated top-level member names."""
+    return (f"(regexp_matches({t}, '^\\s*\\{{') AND regexp_matches({t}, '\\}}\\s*$') AND coalesce("
+            f"CASE WHEN json_valid({t}) THEN json_type({t}) = 'OBJECT' "
+            f"AND len(json_keys({t})) = len(list_distinct(json_keys({t}))) END, false))")
+
+
+def _duck_text_member(t: str, name: str) -> str:
+    return f"CASE WHEN json_type({t}, '$.{name}') = 'VARCHAR' THEN json_extract_string({t}, '$.{name}') END"
+
+
+_DUCK_FAMILY = ("CASE e.type WHEN 'BIGINT' THEN 'long' WHEN 'UBIGINT' THEN 'long' WHEN 'DOUBLE' THEN 'double' "
+                "WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'ARRAY' THEN 'array' "
+                "WHEN 'OBJECT' THEN 'struct' END")
+
+# Reference SQL (DuckDB): members of distinct item lines that are one JSON object, with families.
+ITEM_MEMBERS_CTE = f"""
+WITH lines AS (SELECT DISTINCT export_file, line_no, item FROM policy_items),
+objs AS (SELECT export_file, line_no, item FROM lines WHERE {_duck_is_object("item")}),
+members AS (
+  SELECT export_file, line_no, e.key AS field, {_DUCK_FAMILY} AS type
+  FROM objs, json_each(objs.item) AS e)
+"""
+
+# Reference SQL (DuckDB): (field, type, n_rows) over the item lines.
+SCHEMA_CRAWL_SQL = ITEM_MEMBERS_CTE + """
+SELECT field, type, count(*) AS n_rows FROM members WHERE type IS NOT NULL GROUP BY field, type
+"""
+
+# Reference SQL (DuckDB): new schema versions while replaying exports in file order.
+SCHEMA_VERSION_HISTORY_SQL = ITEM_MEMBERS_CTE + """,
+per_file AS (SELECT field, export_file, list(DISTINCT type) AS fams FROM members WHERE type IS NOT NULL
+             GROUP BY field, export_file),
+cum AS (SELECT field, export_file,
+               array_to_string(list_sort(list_distinct(flatten(list(fams) OVER (
+                 PARTITION BY field ORDER BY export_file ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)))), ',')
+               AS families
+        FROM per_file),
+prev AS (SELECT *, lag(families) OVER (PARTITION BY field ORDER BY export_file) AS before FROM cum)
+SELECT export_file, field, families, CASE WHEN before IS NULL THEN 'added' ELSE 'widened' END AS change
+FROM prev WHERE before IS NULL OR before <> families
+"""
+
+# Reference SQL (DuckDB): per export file, lines by ingest outcome and lines read more than once.
+INGEST_QUALITY_SUMMARY_SQL = f"""
+WITH copies AS (SELECT export_file, line_no, count(*) AS n_copies, any_value(item) AS item
+                FROM policy_items GROUP BY export_file, line_no),
+parsed AS (SELECT *, {_duck_is_object("item")} AS is_obj FROM copies),
+keyed AS (SELECT *, CASE WHEN is_obj THEN {_duck_text_member("item", "policy_id")} END AS policy_id,
+                    CASE WHEN is_obj THEN {_duck_text_member("item", "age_of_car")} END AS age_of_car FROM parsed),
+first AS (SELECT *, CASE WHEN NOT is_obj THEN 'rejected'
+                         WHEN policy_id IS NULL OR policy_id = '' OR age_of_car IS NULL OR age_of_car = ''
+                         THEN 'missing_key' END AS s0 FROM keyed),
+status AS (SELECT *, coalesce(s0, CASE WHEN sum(CASE WHEN s0 IS NULL THEN 1 ELSE 0 END) OVER (
+                      PARTITION BY export_file, policy_id, age_of_car) > 1 THEN 'duplicate_key' ELSE 'valid' END)
+                      AS status FROM first)
+SELECT export_file, count(*) AS n_lines,
+       count(*) FILTER (WHERE status = 'valid') AS n_valid,
+       count(*) FILTER (WHERE status = 'rejected') AS n_rejected,
+       count(*) FILTER (WHERE status = 'missing_key') AS n_missing_key,
+       count(*) FILTER (WHERE status = 'duplicate_key') AS n_duplicate_key,
+       count(*) FILTER (WHERE n_copies > 1) AS n_repeated
+FROM status GROUP BY export_file
+"""
+
+
+def _duck_long(t: str, name: str) -> str:
+    j = f"json_extract({t}, '$.{name}')"
+    s = f"json_extract_string({t}, '$.{name}')"
+    return (f"CASE json_type({t}, '$.{name}') WHEN 'BIGINT' THEN TRY_CAST({j} AS BIGINT) "
+            f"WHEN 'UBIGINT' THEN TRY_CAST({j} AS BIGINT) "
+            f"WHEN 'DOUBLE' THEN TRY_CAST(trunc(CAST({j} AS DOUBLE)) AS BIGINT) "
+            f"WHEN 'VARCHAR' THEN CASE WHEN regexp_full_match({s}, '\\s*[+-]?[0-9]+\\s*') "
+            f"THEN TRY_CAST(trim({s}) AS BIGINT) END "
+            f"WHEN 'BOOLEAN' THEN CASE WHEN CAST({j} AS BOOLEAN) THEN 1 ELSE 0 END END")
+
+
+def _duck_double(t: str, name: str) -> str:
+    j = f"json_extract({t}, '$.{name}')"
+    s = f"json_extract_string({t}, '$.{name}')"
+    return (f"CASE json_type({t}, '$.{name}') WHEN 'BIGINT' THEN CAST({j} AS DOUBLE) "
+            f"WHEN 'UBIGINT' THEN CAST({j} AS DOUBLE) WHEN 'DOUBLE' THEN CAST({j} AS DOUBLE) "
+            f"WHEN 'VARCHAR' THEN CASE WHEN regexp_full_match({s}, "
+            f"'\\s*[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*') "
+            f"THEN TRY_CAST(trim({s}) AS DOUBLE) END END")
+
+
+# Reference SQL (DuckDB): item fields converted to the registered policy-source types.
+ITEM_MATCH_CATALOG_SQL = f"""
+WITH lines AS (SELECT DISTINCT export_file, line_no, item FROM policy_items),
+objs AS (SELECT export_file, line_no, item FROM lines WHERE {_duck_is_object("item")})
+SELECT export_file, line_no,
+       {_duck_text_member("item", "policy_id")} AS policy_id,
+       {_duck_text_member("item", "age_of_car")} AS age_of_car,
+       {_duck_double("item", "policy_tenure")} AS policy_tenure,
+       {_duck_long("item", "make")} AS make,
+       {_duck_text_member("item", "model")} AS model,
+       {_duck_long("item", "is_claim")} AS is_claim
+FROM objs
+"""
+
 INGEST_SCHEMA = T.StructType([
     T.StructField("export_file", T.StringType()),
     T.StructField("line_no", T.LongType()),

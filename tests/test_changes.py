@@ -82,3 +82,10 @@ def test_change_schema_crawl(spark, tables):
                 counts[(k, brute.family(v))] += 1
     got = {(r["field"], r["type"]): r["n_rows"] for r in C.change_schema_crawl(spark, tables).collect()}
     assert got == dict(counts)
+
+
+def test_validate_and_crawl_match_reference_sql(spark, tables):
+    assert rows_of(C.change_feed_validate(spark, tables)) == duck_rows(
+        tables, C.CHANGE_FEED_VALIDATE_SQL, ["policy_changes"])
+    assert rows_of(C.change_schema_crawl(spark, tables)) == duck_rows(
+        tables, C.CHANGE_SCHEMA_CRAWL_SQL, ["policy_changes"])

@@ -198,3 +198,13 @@ def test_item_csv_export_round_trip(spark, tables, scratch):
                 assert r[name] == v
             else:
                 assert brute.canon(json.loads(r[name])) == brute.canon(v) or json.loads(r[name]) == v
+
+
+def test_item_queries_match_reference_sql(spark, tables):
+    from tests.conftest import duck_rows, rows_of
+    assert rows_of(I.schema_crawl(spark, tables)) == duck_rows(tables, I.SCHEMA_CRAWL_SQL, ["policy_items"])
+    assert rows_of(I.ingest_quality_summary(spark, tables)) == duck_rows(
+        tables, I.INGEST_QUALITY_SUMMARY_SQL, ["policy_items"])
+    assert rows_of(I.schema_version_history(spark, tables)) == duck_rows(
+        tables, I.SCHEMA_VERSION_HISTORY_SQL, ["policy_items"])
+    assert rows_of(I.item_match_catalog(spark, tables)) == duck_rows(tables, I.ITEM_MATCH_CATALOG_SQL, ["policy_items"])
