@@ -18,7 +18,13 @@ from itemflow.functions.variants import (
     variant_to_string,
 )
 from itemflow.operators.keys import VALID
-from itemflow.operators.schema import discovered_schema, member_families, type_summary
+from itemflow.operators.schema import (
+    discovered_schema,
+    family_summary,
+    member_families,
+    schema_from_summary,
+    type_summary,
+)
 from itemflow.runtime import new_run_dir
 from itemflow.sinks.files import read_csv, write_csv
 from itemflow.sinks.versioned import VersionedTable
@@ -211,21 +217,25 @@ def crawl(lines: DataFrame) -> DataFrame:
     return type_summary(member_families(counted_objects(lines)))
 
 
+SUMMARY_DDL = "field string, type string, n_rows bigint"
+
+
 def schema_crawl(spark: SparkSession, tables_dir: str, *, registry_dir: str | None = None,
                  table_name: str = POLICY_SOURCE) -> DataFrame:
     """Discover each item field's families and register the table's schema.
 
-    The registry starts from the catalog's registrations; the crawled schema replaces the
-    table's entry (one family -> that type, several -> variant).  Returns the type summary.
+    One pass over the lines yields a small (field, family) summary; it gives both the returned
+    type summary and the schema that replaces the table's registration (one family -> that
+    type, several -> variant).  The registry starts from the catalog's registrations.
     """
-    lines = _lines(spark, tables_dir)
-    members = member_families(counted_objects(lines))
-    schema, _ = discovered_schema(members, first=_registered_order(spark, tables_dir))
+    members = member_families(counted_objects(_lines(spark, tables_dir)))
+    summary = family_summary(members)
+    schema, _ = schema_from_summary(summary, first=_registered_order(spark, tables_dir))
     registry = FieldRegistry(spark, registry_dir or new_run_dir(spark, "catalog"))
     if registry.table.current_version() is None:
         registry.seed(read_table(spark, tables_dir, "catalog_fields"))
     registry.update(replace={table_name: schema})
-    return type_summary(members)
+    return spark.createDataFrame([(r["field"], r["type"], r["n_rows"]) for r in summary], SUMMARY_DDL)
 
 
 def sampled_fraction(n_lines: int, min_share: float = 0.01, rel_error: float = 0.1, z: float = 4.0) -> float:
@@ -275,9 +285,10 @@ def schema_drift_update(spark: SparkSession, tables_dir: str, *, registry_dir: s
     """
     catalog = read_table(spark, tables_dir, "catalog_fields")
     members = member_families(counted_objects(_lines(spark, tables_dir)))
-    families = members.groupBy("field").agg(F.array_sort(F.collect_set("type")).alias("fams"))
-    new_type = F.when(F.size("fams") > 1, F.lit("variant")).otherwise(F.col("fams")[0])
-    discovered = families.select("field", new_type.alias("new_type"))
+    schema, families = schema_from_summary(family_summary(members), first=_registered_order(spark, tables_dir))
+    discovered = spark.createDataFrame(
+        [(f, fams[0] if len(fams) == 1 else "variant") for f, fams in families.items()],
+        "field string, new_type string")
     registered = registered_fields(catalog, POLICY_SOURCE).select(
         "field", F.when(F.col("data_type").isin("bigint", "int"), F.lit("long"))
         .otherwise(F.col("data_type")).alias("_old_family"), F.col("data_type").alias("old_type"))
@@ -293,7 +304,6 @@ def schema_drift_update(spark: SparkSession, tables_dir: str, *, registry_dir: s
         F.lit("deprecated").alias("change"))
     result = policy_rows.unionByName(gone)
 
-    schema, _ = discovered_schema(members, first=_registered_order(spark, tables_dir))
     registry = FieldRegistry(spark, registry_dir or new_run_dir(spark, "catalog"))
     if registry.table.current_version() is None:
         registry.seed(catalog)
@@ -331,19 +341,30 @@ def scan_items(spark: SparkSession, lines: DataFrame, schema: T.StructType) -> t
     return rows, rejects
 
 
-def item_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Read exported item lines as typed columns; mixed-family fields stay VARIANT."""
+def item_scan(spark: SparkSession, tables_dir: str, *, schema: T.StructType | None = None) -> DataFrame:
+    """Read exported item lines as typed columns; mixed-family fields stay VARIANT.
+
+    Without ``schema`` the columns come from a discovery pass over the lines; a caller that
+    already knows the schema (e.g. from the registry) skips that pass.
+    """
     lines = _lines(spark, tables_dir)
-    schema, _ = _scan_schema(spark, tables_dir, counted_objects(lines))
+    if schema is None:
+        schema, _ = _scan_schema(spark, tables_dir, counted_objects(lines))
     rows, _rejects = scan_items(spark, lines, schema)
     return rows
 
 
-def item_make_struct(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each mixed-family field as a struct with one member per family; exactly one is set."""
+def item_make_struct(spark: SparkSession, tables_dir: str, *,
+                     families: dict[str, list[str]] | None = None) -> DataFrame:
+    """Each mixed-family field as a struct with one member per family; exactly one is set.
+
+    ``families`` (field -> families seen) may come from an earlier crawl; otherwise a
+    discovery pass over the same lines finds them.
+    """
     lines = _lines(spark, tables_dir)
     objects = counted_objects(lines)
-    _, families = _scan_schema(spark, tables_dir, objects)
+    if families is None:
+        _, families = _scan_schema(spark, tables_dir, objects)
     mixed = [name for name, fams in families.items() if len(fams) > 1]
     typed = {"double": "double", "long": "bigint", "string": "string", "boolean": "boolean"}
     cols = []
@@ -382,10 +403,12 @@ def item_match_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return match_catalog(counted_objects(_lines(spark, tables_dir)), schema)
 
 
-def item_csv_export(spark: SparkSession, tables_dir: str, *, output_path: str | None = None) -> DataFrame:
+def item_csv_export(spark: SparkSession, tables_dir: str, *, output_path: str | None = None,
+                    schema: T.StructType | None = None) -> DataFrame:
     """Export valid items as one CSV file; non-string and nested values as JSON text."""
     lines = _lines(spark, tables_dir)
-    schema, _ = _scan_schema(spark, tables_dir, counted_objects(lines))
+    if schema is None:
+        schema, _ = _scan_schema(spark, tables_dir, counted_objects(lines))
     valid = ingest_lines(lines).filter(F.col("status") == VALID)
     cols = [json_value_text(member_or_null(F.col("item"), f.name)).alias(f.name) for f in schema.fields]
     rows = valid.select(*LINE_ID, *cols)
