@@ -62,3 +62,9 @@ def duck_rows(tables_dir, sql, names):
     for n in names:
         con.sql(f"CREATE VIEW {n} AS SELECT * FROM '{tables_dir}/{n}.parquet'")
     return sorted((tuple(_norm(x) for x in r) for r in con.sql(sql).fetchall()), key=repr)
+
+
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def each_tables(request):
+    """The sf0.01 tables and the small odd copy (nulls, repeated rows and keys)."""
+    return os.path.join(data_root(), request.param)

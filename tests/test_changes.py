@@ -7,7 +7,8 @@ from tests import brute
 from tests.conftest import duck_rows, rows_of
 
 
-def test_merge_matches_reference_sql(spark, tables, scratch):
+def test_merge_matches_reference_sql(spark, each_tables, scratch):
+    tables = each_tables
     got = C.policy_change_merge(spark, tables, table_dir=os.path.join(scratch, "state"))
     assert rows_of(got) == duck_rows(tables, C.POLICY_CHANGE_MERGE_SQL, ["policy_changes"])
 
@@ -20,7 +21,8 @@ def test_compact_rerun_changes_nothing(spark, tables, scratch):
     assert rows_of(C.merge_changes(spark, changes, table)) == first
 
 
-def test_snapshot_and_between(spark, tables):
+def test_snapshot_and_between(spark, each_tables):
+    tables = each_tables
     assert rows_of(C.policy_snapshot_as_of(spark, tables)) == duck_rows(
         tables, C.POLICY_SNAPSHOT_AS_OF_SQL, ["policy_changes"])
     assert rows_of(C.policy_changes_between(spark, tables)) == duck_rows(
@@ -59,7 +61,8 @@ def validate_brute(tables):
     return out
 
 
-def test_validate_matches_brute_force(spark, tables, scratch):
+def test_validate_matches_brute_force(spark, each_tables, scratch):
+    tables = each_tables
     got = C.change_feed_validate(spark, tables, quarantine_dir=os.path.join(scratch, "q"))
     have = {r["seq"]: (r["policy_id"], r["age_of_car"], r["op"], r["status"], r["n_copies"]) for r in got.collect()}
     assert have == validate_brute(tables)
@@ -84,7 +87,8 @@ def test_change_schema_crawl(spark, tables):
     assert got == dict(counts)
 
 
-def test_validate_and_crawl_match_reference_sql(spark, tables):
+def test_validate_and_crawl_match_reference_sql(spark, each_tables):
+    tables = each_tables
     assert rows_of(C.change_feed_validate(spark, tables)) == duck_rows(
         tables, C.CHANGE_FEED_VALIDATE_SQL, ["policy_changes"])
     assert rows_of(C.change_schema_crawl(spark, tables)) == duck_rows(

@@ -15,7 +15,8 @@ def lines_folder(spark, folder, texts, file="exports/e-000.jsonl"):
     df.write.mode("append").parquet(os.path.join(folder, "policy_items.parquet"))
 
 
-def test_ingest_matches_brute_force(spark, tables, scratch):
+def test_ingest_matches_brute_force(spark, each_tables, scratch):
+    tables = each_tables
     got = I.policy_item_ingest(spark, tables, output_dir=os.path.join(scratch, "ingest"))
     have = {(r["export_file"], r["line_no"]): (r["policy_id"], r["age_of_car"], r["status"]) for r in got.collect()}
     want = {k: (v[0], v[1], v[3]) for k, v in brute.ingest(tables).items()}
@@ -42,7 +43,8 @@ def test_ingest_odd_lines(spark, scratch):
                       "rejected", "rejected", "rejected", "rejected", "rejected", "missing_key"]
 
 
-def test_schema_crawl_matches_brute_force(spark, tables, scratch):
+def test_schema_crawl_matches_brute_force(spark, each_tables, scratch):
+    tables = each_tables
     got = I.schema_crawl(spark, tables, registry_dir=os.path.join(scratch, "registry"))
     assert {(r["field"], r["type"]): r["n_rows"] for r in got.collect()} == dict(brute.crawl(tables))
     registry = FieldRegistry(spark, os.path.join(scratch, "registry")).fields()
@@ -51,7 +53,8 @@ def test_schema_crawl_matches_brute_force(spark, tables, scratch):
     assert types["drivers"].startswith("array<struct<")
 
 
-def test_quality_summary(spark, tables):
+def test_quality_summary(spark, each_tables):
+    tables = each_tables
     got = {r["export_file"]: r.asDict() for r in I.ingest_quality_summary(spark, tables).collect()}
     ingested = brute.ingest(tables)
     _, copies = brute.distinct_lines(tables)
@@ -117,7 +120,8 @@ def _upsert_truth(tables):
     return latest
 
 
-def test_export_upsert_and_rerun(spark, tables, scratch):
+def test_export_upsert_and_rerun(spark, each_tables, scratch):
+    tables = each_tables
     table = VersionedTable(spark, os.path.join(scratch, "current"), I.UPSERT_SCHEMA)
     lines = spark.read.parquet(os.path.join(tables, "policy_items.parquet"))
     first = {(r["policy_id"], r["age_of_car"]): (r["export_file"], r["line_no"])
@@ -128,7 +132,8 @@ def test_export_upsert_and_rerun(spark, tables, scratch):
     assert again == first
 
 
-def test_export_diff_matches_brute_force(spark, tables):
+def test_export_diff_matches_brute_force(spark, each_tables):
+    tables = each_tables
     per = defaultdict(dict)
     for (f, n), (pid, age, obj, status) in sorted(brute.ingest(tables).items()):
         if status in ("valid", "duplicate_key"):
@@ -148,7 +153,8 @@ def test_export_diff_matches_brute_force(spark, tables):
     assert got == want
 
 
-def test_schema_version_history(spark, tables):
+def test_schema_version_history(spark, each_tables):
+    tables = each_tables
     seen = defaultdict(set)
     want = {}
     by_file = defaultdict(lambda: defaultdict(set))
@@ -179,7 +185,8 @@ def test_drift_update(spark, tables, scratch):
     assert {r["status"] for r in reg.filter("table_name = 'demo_order_items'").collect()} == {"deprecated"}
 
 
-def test_item_csv_export_round_trip(spark, tables, scratch):
+def test_item_csv_export_round_trip(spark, each_tables, scratch):
+    tables = each_tables
     out = os.path.join(scratch, "csv")
     got = I.item_csv_export(spark, tables, output_path=out)
     assert len([f for f in os.listdir(out) if f.endswith(".csv")]) == 1
@@ -200,7 +207,8 @@ def test_item_csv_export_round_trip(spark, tables, scratch):
                 assert brute.canon(json.loads(r[name])) == brute.canon(v) or json.loads(r[name]) == v
 
 
-def test_item_queries_match_reference_sql(spark, tables):
+def test_item_queries_match_reference_sql(spark, each_tables):
+    tables = each_tables
     from tests.conftest import duck_rows, rows_of
     assert rows_of(I.schema_crawl(spark, tables)) == duck_rows(tables, I.SCHEMA_CRAWL_SQL, ["policy_items"])
     assert rows_of(I.ingest_quality_summary(spark, tables)) == duck_rows(

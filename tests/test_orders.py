@@ -22,6 +22,7 @@ def test_partitioned_export(spark, tables, scratch):
     assert all(d.startswith("flag=") for d in os.listdir(out) if not d.startswith(("_", ".")))
 
 
-def test_key_check(spark, tables):
+def test_key_check(spark, each_tables):
+    tables = each_tables
     got = O.order_item_key_check(spark, tables)
     assert rows_of(got) == duck_rows(tables, O.ORDER_ITEM_KEY_CHECK_SQL, ["order_items"])

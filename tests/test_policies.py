@@ -76,7 +76,8 @@ def test_table_dump_rows(spark, tables, scratch):
     assert rows_of(got) == duck_rows(tables, P.POLICY_ROWS_SQL, ["car_policies"])
 
 
-def test_key_check_matches_reference_sql_and_splits(spark, tables):
+def test_key_check_matches_reference_sql_and_splits(spark, each_tables):
+    tables = each_tables
     got = P.policy_key_check(spark, tables)
     assert rows_of(got) == duck_rows(tables, P.POLICY_KEY_CHECK_SQL, ["car_policies"])
     valid, flagged = split_by_status(got)
@@ -92,11 +93,13 @@ def test_key_check_edge_rows(spark):
                              ("c", " ", "valid"), ("d", "1", "valid")])
 
 
-def test_preview(spark, tables):
+def test_preview(spark, each_tables):
+    tables = each_tables
     assert rows_of(P.policy_preview(spark, tables)) == duck_rows(tables, P.POLICY_PREVIEW_SQL, ["car_policies"])
 
 
-def test_pack_items_round_trip(spark, tables):
+def test_pack_items_round_trip(spark, each_tables):
+    tables = each_tables
     source = spark.read.parquet(os.path.join(tables, "car_policies.parquet"))
     packed = P.policy_pack_items(spark, tables)
     back = packed.select(*[F.try_variant_get("item", f"$.{f.name}", f.dataType.simpleString()).alias(f.name)

@@ -30,13 +30,15 @@ def py_time(text):
     return None
 
 
-def test_trip_load_conversions(spark, tables):
+def test_trip_load_conversions(spark, each_tables):
+    tables = each_tables
     got = T.trip_load(spark, tables)
     assert got.columns[:3] == ["congestion_surcharge", "dolocationid", "extra"]
     assert dict(got.dtypes)["passenger_count"] == "int"
     source = brute.table(tables, "taxi_trips")
-    want = sorted((r[7], py_time(r[5]), py_time(r[3])) for r in source)
-    have = sorted((r["tripid"], r["lpep_pickup_datetime"], r["lpep_dropoff_datetime"]) for r in got.collect())
+    want = sorted(((r[7], py_time(r[5]), py_time(r[3])) for r in source), key=repr)
+    have = sorted(((r["tripid"], r["lpep_pickup_datetime"], r["lpep_dropoff_datetime"]) for r in got.collect()),
+                  key=repr)
     assert have == want
     assert got.filter(F.col("congestion_surcharge").isNotNull()).count() == 0
 
@@ -58,7 +60,8 @@ def test_schema_check(spark, tables):
     assert len(got) == 20
 
 
-def test_conversion_failures(spark, tables):
+def test_conversion_failures(spark, each_tables):
+    tables = each_tables
     source = brute.table(tables, "taxi_trips")
     cols = spark.read.parquet(os.path.join(tables, "taxi_trips.parquet")).columns
     got = {r["column_name"]: (r["n_null_source"], r["n_failed"]) for r in
@@ -74,7 +77,8 @@ def test_conversion_failures(spark, tables):
         assert got[c] == (nulls, failed), c
 
 
-def test_key_check(spark, tables):
+def test_key_check(spark, each_tables):
+    tables = each_tables
     assert rows_of(T.trip_key_check(spark, tables)) == duck_rows(tables, T.TRIP_KEY_CHECK_SQL, ["taxi_trips"])
 
 
@@ -148,7 +152,8 @@ def test_incremental_load_survives_a_failed_run(spark, tables, scratch, monkeypa
     assert rows_of(loader.read()) == rows_of(full)
 
 
-def test_load_matches_reference_sql(spark, tables):
+def test_load_matches_reference_sql(spark, each_tables):
+    tables = each_tables
     assert rows_of(T.trip_load(spark, tables)) == duck_rows(tables, T.TRIP_LOAD_SQL, ["taxi_trips"])
 
 
