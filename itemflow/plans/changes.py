@@ -203,3 +203,26 @@ def change_schema_crawl(spark: SparkSession, tables_dir: str) -> DataFrame:
               .select(parse_object(F.col("new_image")).alias("item"))
               .filter(F.col("item").isNotNull()))
     return type_summary(member_families(images))
+
+
+def feed_lag(changes: DataFrame, late_after_seconds: float = 3600.0, accuracy: int = 10_000) -> DataFrame:
+    """Per landing day (UTC): changes landed (copies once), late arrivals and the lag distribution.
+
+    Lag is ``loaded_at - event_time`` in seconds.  Percentiles are approximate (rank error about
+    1 / ``accuracy``) so the aggregate stays a small fixed-size sketch per day.
+    """
+    once = changes.select("seq", "event_time", "loaded_at").dropDuplicates(["seq"])
+    lag = (F.unix_micros("loaded_at") - F.unix_micros("event_time")) / F.lit(1_000_000.0)
+    day = F.date_from_unix_date(F.floor(F.unix_micros("loaded_at") / F.lit(86_400_000_000)).cast("int"))
+    per_day = once.select(day.alias("landing_date"), lag.alias("lag")).groupBy("landing_date").agg(
+        F.count(F.lit(1)).alias("n_changes"),
+        F.count(F.when(F.col("lag") > F.lit(late_after_seconds), 1)).alias("n_late"),
+        F.percentile_approx("lag", [0.5, 0.95], accuracy).alias("q"),
+        F.max("lag").alias("lag_max_s"))
+    return per_day.select("landing_date", "n_changes", "n_late", F.col("q")[0].alias("lag_p50_s"),
+                          F.col("q")[1].alias("lag_p95_s"), "lag_max_s")
+
+
+def change_feed_lag(spark: SparkSession, tables_dir: str, *, late_after_seconds: float = 3600.0) -> DataFrame:
+    """How late the change feed lands: per UTC landing day, changes, late ones and lag percentiles."""
+    return feed_lag(_changes(spark, tables_dir), late_after_seconds)

@@ -93,3 +93,26 @@ def test_validate_and_crawl_match_reference_sql(spark, each_tables):
         tables, C.CHANGE_FEED_VALIDATE_SQL, ["policy_changes"])
     assert rows_of(C.change_schema_crawl(spark, tables)) == duck_rows(
         tables, C.CHANGE_SCHEMA_CRAWL_SQL, ["policy_changes"])
+
+
+def test_feed_lag_against_exact_figures(spark, each_tables):
+    import datetime as dt
+    per_day = defaultdict(list)
+    seen = set()
+    for seq, _pid, _age, _op, _img, event, loaded in brute.table(each_tables, "policy_changes"):
+        if seq in seen:
+            continue
+        seen.add(seq)
+        day = loaded.astimezone(dt.timezone.utc).date()
+        per_day[day].append((loaded - event).total_seconds())
+    got = {r["landing_date"]: r for r in C.change_feed_lag(spark, each_tables).collect()}
+    assert set(got) == set(per_day)
+    for day, lags in per_day.items():
+        lags.sort()
+        r = got[day]
+        assert r["n_changes"] == len(lags)
+        assert r["n_late"] == sum(1 for x in lags if x > 3600)
+        assert abs(r["lag_max_s"] - lags[-1]) < 1e-6
+        for q, name in ((0.5, "lag_p50_s"), (0.95, "lag_p95_s")):
+            rank = sum(1 for x in lags if x <= r[name])
+            assert abs(rank - q * len(lags)) <= 0.01 * len(lags) + 1
