@@ -54,7 +54,15 @@ def claim_pipeline(seed: int = 7) -> Pipeline:
 
 
 def score_claims(features: DataFrame, seed: int = 7) -> DataFrame:
-    """Train on non-holdout labelled rows, score every row; probability in [0, 1], never NULL."""
+    """Train on non-holdout labelled rows, score every row; probability in [0, 1], never NULL.
+
+    Fitting makes several passes (imputer, indexers, each regression iteration) and scoring one
+    more, so the features are checkpointed once to the session's checkpoint folder instead of
+    re-running the key check for every pass.
+    """
+    from itemflow.runtime import work_root
+    work_root(features.sparkSession)
+    features = features.checkpoint(eager=True)
     train = features.filter(~is_holdout() & F.col("is_claim").isin(0, 1)).withColumn(
         "label", F.col("is_claim").cast("double"))
     model = claim_pipeline(seed).fit(train)
