@@ -16,7 +16,7 @@ from itemflow.operators.keys import tag_keys
 from itemflow.operators.ordering import numeric_desc, preview, text_desc
 from itemflow.operators.projection import below, select_fields
 from itemflow.runtime import new_run_dir
-from itemflow.sinks.files import read_csv, read_json, write_csv, write_json
+from itemflow.sinks.files import CSV_WRITE_OPTIONS, read_csv, read_json, write_csv, write_json
 from itemflow.sources.tables import bind_tables, read_table
 
 log = logging.getLogger(__name__)
@@ -112,15 +112,10 @@ def dump_table(spark: SparkSession, database: str, table: str, output_path: str,
     shown = preview(df, preview_rows).collect()
     for row in shown:
         log.info("preview %s.%s: %s", database, table, row)
-    df.coalesce(1).write.mode(mode).options(**_csv_options()).csv(output_path)
+    df.coalesce(1).write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(output_path)
     return shown
 
 
-def _csv_options() -> dict:
-    from itemflow.sinks.files import CSV_WRITE_OPTIONS
-    return CSV_WRITE_OPTIONS
-
-
 def table_dump(spark: SparkSession, tables_dir: str, *, output_path: str | None = None) -> DataFrame:
     """Export the whole policy table as one CSV file, with a 20-row preview on the side."""
     database = bind_tables(spark, tables_dir, ["car_policies"])

@@ -1,6 +1,5 @@
 import csv
 import glob
-import io
 import json
 import os
 
