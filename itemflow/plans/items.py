@@ -263,17 +263,23 @@ def sampled_schema_discovery(spark: SparkSession, tables_dir: str, *, fraction:
 
 
 def schema_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replay exports in file order; one row per (file, field) whose family set grows."""
+    """Replay exports in file order; one row per (file, field) whose family set grows.
+
+    A field's family set only changes in the first export where one of its families appears,
+    so the history follows from the first file per (field, family): a summary bounded by
+    fields x families, however many exports there are.
+    """
     members = member_families(counted_objects(_lines(spark, tables_dir)), carry=("export_file",))
-    per_file = members.groupBy("field", "export_file").agg(F.collect_set("type").alias("fams"))
-    w = Window.partitionBy("field").orderBy("export_file").rowsBetween(Window.unboundedPreceding, 0)
-    cum = per_file.withColumn("families", F.array_join(F.array_sort(F.array_distinct(
-        F.flatten(F.collect_list("fams").over(w)))), ","))
-    prev = F.lag("families").over(Window.partitionBy("field").orderBy("export_file"))
-    return (cum.withColumn("prev", prev)
-            .filter(F.col("prev").isNull() | (F.col("prev") != F.col("families")))
-            .select("export_file", "field", "families",
-                    F.when(F.col("prev").isNull(), F.lit("added")).otherwise(F.lit("widened")).alias("change")))
+    first_seen = members.groupBy("field", "type").agg(F.min("export_file").alias("first_file"))
+    steps = first_seen.select("field", F.col("first_file").alias("export_file")).distinct()
+    known = first_seen.withColumnRenamed("type", "known_type")
+    grown = (steps.join(known, "field")
+             .filter(F.col("first_file") <= F.col("export_file"))
+             .groupBy("field", "export_file")
+             .agg(F.array_join(F.array_sort(F.collect_set("known_type")), ",").alias("families"),
+                  F.max(F.col("first_file") < F.col("export_file")).alias("seen_before")))
+    change = F.when(F.col("seen_before"), F.lit("widened")).otherwise(F.lit("added"))
+    return grown.select("export_file", "field", "families", change.alias("change"))
 
 
 def schema_drift_update(spark: SparkSession, tables_dir: str, *, registry_dir: str | None = None) -> DataFrame:
