@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from itemflow.operators.keys import tag_keys
+from itemflow.operators.projection import apply_mapping
 from itemflow.runtime import new_run_dir
 from itemflow.sinks.files import read_json, write_json
 from itemflow.sources.tables import read_table
@@ -29,9 +30,14 @@ FROM order_items
 """
 
 
+# The export's field mapping: (source, source type, target, target type), names keep their case.
+ID_MAPPING = [("orderId", "string", "orderId", "string"), ("itemId", "string", "itemId", "string")]
+
+
 def export_ids(df: DataFrame, path: str, partition_keys: Sequence[str] = ()) -> None:
     """Write orderId and itemId (plus any partition keys) as JSON Lines; NULL members omitted."""
-    write_json(df.select("orderId", "itemId", *partition_keys), path, partition_by=partition_keys)
+    mapping = ID_MAPPING + [(k, "string", k, "string") for k in partition_keys]
+    write_json(apply_mapping(df, mapping), path, partition_by=partition_keys)
 
 
 def order_item_export(spark: SparkSession, tables_dir: str, *, output_path: str | None = None,

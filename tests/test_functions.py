@@ -79,3 +79,31 @@ def test_canonical_object(spark):
     assert canon[0] == canon[1]
     assert len({canon[0], canon[2], canon[3], canon[4]}) == 4
     assert canon[5] == canon[6]
+
+
+def test_datetime_with_explicit_format(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([("01/02/2026 03:04",), ("13/45/2026 03:04",), (None,)], "v string")
+        got = [r[0] for r in df.select(F.unix_timestamp(parse_datetime_utc(F.col("v"), "MM/dd/yyyy HH:mm")))
+               .collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == [int(dt.datetime(2026, 1, 2, 3, 4, tzinfo=dt.timezone.utc).timestamp()), None, None]
+
+
+def test_select_fields_and_apply_mapping(spark):
+    import pytest
+    from itemflow.operators.projection import apply_mapping, select_fields
+
+    df = spark.createDataFrame([(1, "2.5", (7, "x"))], "a int, b string, s struct<p:int,q:string>")
+    assert select_fields(df, ["b", "a"]).columns == ["b", "a"]
+    with pytest.raises(KeyError):
+        select_fields(df, ["a", "nope"])
+    assert select_fields(df, ["a", "nope"], missing="ignore").columns == ["a"]
+    nested = select_fields(df, ["s.q"])
+    assert nested.schema.simpleString() == "struct<s:struct<q:string>>"
+    mapped = apply_mapping(df, [("b", "string", "b_num", "double"), ("a", "int", "a_text", "string"),
+                                ("gone", "string", "gone", "bigint")])
+    assert mapped.columns == ["b_num", "a_text", "gone"]
+    assert tuple(mapped.first()) == (2.5, "1", None)
