@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from itemflow.operators.conform import conform
-from itemflow.plans.trips import target_schema
+from itemflow.plans.trips import create_target, target_schema
 from itemflow.runtime import new_run_dir
 from itemflow.sources.tables import read_table
 from itemflow.streaming.common import landing_stream, run_until_caught_up
@@ -28,9 +28,16 @@ def load_stream(spark: SparkSession, source_dir: str, target_dir: str, checkpoin
 
 
 def trip_stream_load(spark: SparkSession, tables_dir: str, *, target_dir: str | None = None,
-                     checkpoint: str | None = None) -> DataFrame:
-    """Load trips into the registered trip target continuously as they land."""
+                     checkpoint: str | None = None, database: str | None = None) -> DataFrame:
+    """Load trips into the registered trip target continuously as they land.
+
+    The target is registered as an external catalog table over the sink's folder; Spark reads
+    such a folder through the sink's commit log, so the table shows committed batches only.
+    """
     root = new_run_dir(spark, "trip_stream_load")
     schema = read_table(spark, tables_dir, "taxi_trips").schema
-    return load_stream(spark, tables_dir, target_dir or f"{root}/trip_target", checkpoint or f"{root}/_checkpoint",
-                       target_schema(spark, tables_dir), schema=schema)
+    target = target_schema(spark, tables_dir)
+    folder = target_dir or f"{root}/trip_target"
+    load_stream(spark, tables_dir, folder, checkpoint or f"{root}/_checkpoint", target, schema=schema)
+    table = create_target(spark, target, database=database, location=folder)
+    return spark.table(table)

@@ -88,3 +88,14 @@ def test_trip_stream_load_exactly_once(spark, tables, scratch):
         loaded = ST.load_stream(spark, landing, os.path.join(scratch, "target"), os.path.join(scratch, "cp"),
                                 target, max_files_per_trigger=1, schema=trips.schema)
     assert rows_of(loaded) == rows_of(T.trip_load(spark, tables))
+
+
+def test_registered_stream_target_reads_committed_batches_only(spark, tables, scratch):
+    from itemflow.sources.tables import create_database
+    target = os.path.join(scratch, "target")
+    db = create_database(spark, "stream_target")
+    ST.trip_stream_load(spark, tables, target_dir=target, checkpoint=os.path.join(scratch, "cp"), database=db)
+    # A stray file in the folder (as a failed batch could leave) is not part of the table.
+    shutil.copy(glob.glob(os.path.join(target, "*.parquet"))[0], os.path.join(target, "part-stray.parquet"))
+    spark.catalog.refreshTable(f"{db}.trip_target")
+    assert rows_of(spark.table(f"{db}.trip_target")) == rows_of(T.trip_load(spark, tables))
