@@ -175,8 +175,8 @@ def ingest(spark: SparkSession, lines: DataFrame, output_dir: str) -> tuple[Data
     """Write valid lines to ``<output_dir>/valid`` and the others, with their reason, to
     ``<output_dir>/quarantine``; return both as read back.  Together they are the distinct lines."""
     tagged = ingest_lines(lines)
-    tagged.write.partitionBy("status").parquet(f"{output_dir}/_all")
-    written = spark.read.schema(INGEST_SCHEMA).parquet(f"{output_dir}/_all").select(*INGEST_COLUMNS)
+    tagged.write.partitionBy("status").parquet(f"{output_dir}/lines")
+    written = spark.read.schema(INGEST_SCHEMA).parquet(f"{output_dir}/lines").select(*INGEST_COLUMNS)
     valid = written.filter(F.col("status") == VALID)
     quarantine = written.filter(F.col("status") != VALID)
     return valid, quarantine
@@ -185,7 +185,7 @@ def ingest(spark: SparkSession, lines: DataFrame, output_dir: str) -> tuple[Data
 def policy_item_ingest(spark: SparkSession, tables_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Parse exported item lines, check the composite key, split valid from quarantined lines.
 
-    The lines are written once, partitioned by status (``status=valid`` is the valid table, the
+    The lines are written once, partitioned by status (``lines/status=valid`` is the valid table, the
     other folders the quarantine); the result is every distinct line with its status.
     """
     out = output_dir or new_run_dir(spark, "policy_item_ingest")

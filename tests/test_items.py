@@ -21,7 +21,7 @@ def test_ingest_matches_brute_force(spark, each_tables, scratch):
     have = {(r["export_file"], r["line_no"]): (r["policy_id"], r["age_of_car"], r["status"]) for r in got.collect()}
     want = {k: (v[0], v[1], v[3]) for k, v in brute.ingest(tables).items()}
     assert have == want
-    assert os.path.isdir(os.path.join(scratch, "ingest", "_all", "status=valid"))
+    assert os.path.isdir(os.path.join(scratch, "ingest", "lines", "status=valid"))
 
 
 def test_ingest_odd_lines(spark, scratch):

@@ -120,3 +120,11 @@ def test_segment_json_export(spark, tables, scratch):
 
 def test_catalog_name():
     assert catalog_name("demo-", "Policy-Items") == "demo_policy_items"
+
+
+def test_key_check_with_a_hot_key(spark):
+    # A third of the rows share one key; every row must still be tagged exactly.
+    rows = [("HOT", "0.5")] * 3000 + [(f"K{i}", "0.5") for i in range(6000)] + [("K1", "0.5")]
+    got = tag_keys(spark.createDataFrame(rows, "k string, s string").repartition(16), ["k", "s"])
+    counts = {r["status"]: r["count"] for r in got.groupBy("status").count().collect()}
+    assert counts == {"duplicate_key": 3002, "valid": 5999}
