@@ -26,13 +26,6 @@ def missing_key(keys: Sequence[str]) -> Column:
     return reduce(lambda a, b: a | b, [F.col(k).isNull() | (F.col(k) == "") for k in keys])
 
 
-def repeated_keys(df: DataFrame, keys: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
-    """Keys (within a group such as one file) that occur in more than one row of ``df``."""
-    cols = [*within, *keys]
-    return (df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_rows"))
-            .filter(F.col("_rows") > 1).select(*cols, F.lit(True).alias("_repeated")))
-
-
 def tag_keys(df: DataFrame, keys: Sequence[str], *, within: Sequence[str] = (), status: str = "status",
              prior_status: Column | None = None) -> DataFrame:
     """Add ``status`` to every row of ``df``; rows keep their columns and multiplicity.
