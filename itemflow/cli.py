@@ -15,7 +15,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from itemflow.plans import changes, claims, items, orders, policies, snapshots, trips
+from itemflow.plans import changes, claims, items, orders, policies, snapshots, steps, trips
 from itemflow.streaming import changes as stream_changes
 from itemflow.streaming import items as stream_items
 from itemflow.streaming import trips as stream_trips
@@ -65,6 +65,15 @@ JOBS = {
     "streaming_schema_crawl": stream_items.streaming_schema_crawl,
     "policy_item_stream_ingest": stream_items.policy_item_stream_ingest,
     "trip_stream_load": stream_trips.trip_stream_load,
+    "catalog_scan": steps.catalog_scan,
+    "item_field_types": steps.item_field_types,
+    "policy_export_columns": steps.policy_export_columns,
+    "young_cars": steps.young_cars,
+    "trip_mapping": steps.trip_mapping,
+    "trip_times": steps.trip_times,
+    "policies_by_age": steps.policies_by_age,
+    "policy_csv_round_trip": steps.policy_csv_round_trip,
+    "policy_catalog_append": steps.policy_catalog_append,
 }
 
 

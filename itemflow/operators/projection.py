@@ -64,14 +64,24 @@ def below(df: DataFrame, column: str, bound: float) -> DataFrame:
 def apply_mapping(df: DataFrame, mappings: Sequence[tuple[str, str, str, str]]) -> DataFrame:
     """Project, rename and convert in one step: ``(source, source type, target, target type)``.
 
-    Unlisted columns are dropped and output follows list order.  A failed conversion or an
-    absent source column gives NULL.
+    Unlisted columns are dropped and output follows list order.  Conversions are those of a
+    load (text to timestamp in the accepted layouts, numbers with ``try_cast``); a failed
+    conversion or an absent source column gives NULL.
     """
-    present = set(df.columns)
+    from itemflow.operators.conform import convert
+    from itemflow.sources.catalog import spark_type
+
+    types = {f.name: f.dataType for f in df.schema.fields}
     cols = []
     for src, _src_type, dst, dst_type in mappings:
-        if src in present:
-            cols.append(F.col(f"`{src}`").try_cast(dst_type).alias(dst))
-        else:
-            cols.append(F.lit(None).cast(dst_type).alias(dst))
+        target = spark_type(dst_type)
+        source = F.col(f"`{src}`") if src in types else F.lit(None)
+        cols.append(convert(source, types.get(src), target).alias(dst))
     return df.select(*cols)
+
+
+def timestamp_columns(df: DataFrame, columns: Sequence[str], fmt: str | None = None) -> DataFrame:
+    """Replace text columns by UTC timestamps (accepted layouts, or ``fmt``); others unchanged."""
+    from itemflow.functions.times import parse_datetime_utc
+
+    return df.withColumns({c: parse_datetime_utc(F.col(f"`{c}`"), fmt) for c in columns})

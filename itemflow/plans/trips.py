@@ -43,7 +43,8 @@ _SPACE = r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
 _ISO = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})?"
 
 
-def _duck_time(c: str) -> str:
+def duck_timestamp_sql(c: str) -> str:
+    """DuckDB expression reading a text column as the trip load does (for reference SQL)."""
     return (f"CASE WHEN regexp_full_match({c}, '{_SPACE}') OR regexp_full_match({c}, '{_ISO}') "
             f"THEN TRY_CAST(CASE WHEN regexp_full_match({c}, '.*(Z|[+-][0-9]{{2}}:[0-9]{{2}})') THEN {c} "
             f"ELSE {c} || '+00:00' END AS TIMESTAMPTZ) END")
@@ -52,8 +53,8 @@ def _duck_time(c: str) -> str:
 # Reference SQL (DuckDB): trips conformed to the registered target, columns by name.
 TRIP_LOAD_SQL = f"""
 SELECT CAST(NULL AS DOUBLE) AS congestion_surcharge, dolocationid, extra, fare_amount, improvement_surcharge,
-       {_duck_time("lpep_dropoff_datetime")} AS lpep_dropoff_datetime,
-       {_duck_time("lpep_pickup_datetime")} AS lpep_pickup_datetime,
+       {duck_timestamp_sql("lpep_dropoff_datetime")} AS lpep_dropoff_datetime,
+       {duck_timestamp_sql("lpep_pickup_datetime")} AS lpep_pickup_datetime,
        mta_tax, TRY_CAST(passenger_count AS INTEGER) AS passenger_count, payment_type, pulocationid, ratecodeid,
        store_and_fwd_flag, tip_amount, tolls_amount, total_amount, trip_distance, trip_type, tripid, vendorid
 FROM taxi_trips
@@ -62,7 +63,7 @@ FROM taxi_trips
 # Reference SQL (DuckDB): per trip field, source NULLs and values the load turns into NULL.
 TRIP_CONVERSION_FAILURES_SQL = "\nUNION ALL\n".join(
     f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS n_null_source, "
-    + (f"count(*) FILTER (WHERE {c} IS NOT NULL AND {_duck_time(c)} IS NULL)" if c.endswith("datetime") else
+    + (f"count(*) FILTER (WHERE {c} IS NOT NULL AND {duck_timestamp_sql(c)} IS NULL)" if c.endswith("datetime") else
        f"count(*) FILTER (WHERE {c} IS NOT NULL AND TRY_CAST({c} AS INTEGER) IS NULL)"
        if c == "passenger_count" else "0")
     + " AS n_failed FROM taxi_trips" for c in TRIP_FIELDS)
