@@ -41,7 +41,8 @@ def feed(files, landing, name, upto):
             shutil.copy(f, target)
 
 
-def test_change_streams_equal_batch(spark, tables, scratch):
+def test_change_streams_equal_batch(spark, each_tables, scratch):
+    tables = each_tables
     changes = spark.read.parquet(os.path.join(tables, "policy_changes.parquet"))
     files = land(spark, changes, scratch, "policy_changes", 4, "loaded_at")
     landing = os.path.join(scratch, "landing")
@@ -61,7 +62,8 @@ def test_change_streams_equal_batch(spark, tables, scratch):
     assert got == want
 
 
-def test_item_streams_equal_batch(spark, tables, scratch):
+def test_item_streams_equal_batch(spark, each_tables, scratch):
+    tables = each_tables
     lines = spark.read.parquet(os.path.join(tables, "policy_items.parquet"))
     files = land(spark, lines, scratch, "policy_items", 3, "line_no")
     landing = os.path.join(scratch, "landing")
