@@ -111,6 +111,12 @@ FROM status GROUP BY export_file
 """
 
 
+def _duck_failures(name: str, data_type: str, converted: str) -> str:
+    present = f"(json_type(item, '$.{name}') IS NOT NULL AND json_type(item, '$.{name}') <> 'NULL')"
+    return (f"SELECT '{name}' AS field, '{data_type}' AS data_type, count(*) FILTER (WHERE NOT {present}) AS n_null, "
+            f"count(*) FILTER (WHERE {present} AND ({converted}) IS NULL) AS n_failed FROM objs")
+
+
 def _duck_long(t: str, name: str) -> str:
     j = f"json_extract({t}, '$.{name}')"
     s = f"json_extract_string({t}, '$.{name}')"
@@ -146,6 +152,20 @@ SELECT export_file, line_no,
 FROM objs
 """
 
+# Reference SQL (DuckDB): per registered policy-source field, absent or null values and values
+# the conversion turns into NULL.
+ITEM_CONVERSION_FAILURES_SQL = f"""
+WITH lines AS (SELECT DISTINCT export_file, line_no, item FROM policy_items),
+objs AS (SELECT export_file, line_no, item FROM lines WHERE {_duck_is_object("item")})
+""" + "\nUNION ALL\n".join([
+    _duck_failures("policy_id", "string", _duck_text_member("item", "policy_id")),
+    _duck_failures("age_of_car", "string", _duck_text_member("item", "age_of_car")),
+    _duck_failures("policy_tenure", "double", _duck_double("item", "policy_tenure")),
+    _duck_failures("make", "bigint", _duck_long("item", "make")),
+    _duck_failures("model", "string", _duck_text_member("item", "model")),
+    _duck_failures("is_claim", "bigint", _duck_long("item", "is_claim")),
+])
+
 INGEST_SCHEMA = T.StructType([
     T.StructField("export_file", T.StringType()),
     T.StructField("line_no", T.LongType()),
@@ -409,6 +429,33 @@ def item_match_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return match_catalog(counted_objects(_lines(spark, tables_dir)), schema)
 
 
+def conversion_failures(objects: DataFrame, schema: T.StructType) -> DataFrame:
+    """Per registered field: items where it is absent or null, and present values that the
+    conversion to the registered type silently turns into NULL.  One pass, then unpivoted."""
+    converted = match_catalog(objects, schema)
+    present = objects.select(*LINE_ID, *[member_or_null(F.col("item"), f.name).isNotNull().alias(f"_p_{f.name}")
+                                         for f in schema.fields])
+    both = converted.join(present, LINE_ID)
+    aggs = []
+    for f in schema.fields:
+        is_present, value = F.col(f"_p_{f.name}"), F.col(f"`{f.name}`")
+        aggs.append(F.count(F.when(~is_present, 1)).alias(f"_n__{f.name}"))
+        aggs.append(F.count(F.when(is_present & value.isNull(), 1)).alias(f"_f__{f.name}"))
+    wide = both.agg(*aggs)
+    rows = F.explode(F.array(*[
+        F.struct(F.lit(f.name).alias("field"), F.lit(f.dataType.simpleString()).alias("data_type"),
+                 F.col(f"_n__{f.name}").alias("n_null"), F.col(f"_f__{f.name}").alias("n_failed"))
+        for f in schema.fields]))
+    return wide.select(rows.alias("r")).select("r.*")
+
+
+def item_conversion_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per field registered for the policy source: items where it is absent or null, and values
+    that converting to the registered type would silently turn into NULL."""
+    schema = registered_schema(read_table(spark, tables_dir, "catalog_fields"), POLICY_SOURCE)
+    return conversion_failures(counted_objects(_lines(spark, tables_dir)), schema)
+
+
 def item_csv_export(spark: SparkSession, tables_dir: str, *, output_path: str | None = None,
                     schema: T.StructType | None = None) -> DataFrame:
     """Export valid items as one CSV file; non-string and nested values as JSON text."""

@@ -50,7 +50,8 @@ POLICY_TABLE_SQL = "SELECT * FROM car_policies"
 # Reference SQL (DuckDB): the six export columns of every policy row.
 POLICY_EXPORT_COLUMNS_SQL = "SELECT policy_id, policy_tenure, make, model, age_of_car, is_claim FROM car_policies"
 # Reference SQL (DuckDB): the policy rows with columns in name order, as the by-name append stores them.
-POLICY_CATALOG_APPEND_SQL = "SELECT age_of_car, is_claim, make, model, policy_id, policy_tenure, segment FROM car_policies"
+POLICY_CATALOG_APPEND_SQL = ("SELECT age_of_car, is_claim, make, model, policy_id, policy_tenure, segment "
+                             "FROM car_policies")
 # Reference SQL (DuckDB): every policy row whose car age reads as a number below 0.7.
 YOUNG_CARS_SQL = r"""
 SELECT * FROM car_policies

@@ -216,3 +216,42 @@ def test_item_queries_match_reference_sql(spark, each_tables):
     assert rows_of(I.schema_version_history(spark, tables)) == duck_rows(
         tables, I.SCHEMA_VERSION_HISTORY_SQL, ["policy_items"])
     assert rows_of(I.item_match_catalog(spark, tables)) == duck_rows(tables, I.ITEM_MATCH_CATALOG_SQL, ["policy_items"])
+
+
+def test_item_conversion_failures(spark, each_tables):
+    import re
+    from tests.conftest import duck_rows, rows_of
+    tables = each_tables
+    got = {r["field"]: (r["n_null"], r["n_failed"]) for r in I.item_conversion_failures(spark, tables).collect()}
+    assert rows_of(I.item_conversion_failures(spark, tables)) == duck_rows(
+        tables, I.ITEM_CONVERSION_FAILURES_SQL, ["policy_items"])
+    integer = re.compile(r"^\s*[+-]?[0-9]+\s*$")
+    decimal = re.compile(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$")
+
+    def to_long(v):
+        if isinstance(v, bool):
+            return int(v)
+        if isinstance(v, (int, float)):
+            return int(v) if -2**63 <= v < 2**63 else None
+        if isinstance(v, str) and integer.match(v):
+            return int(v)
+        return None
+
+    def to_double(v):
+        if isinstance(v, bool):
+            return None
+        if isinstance(v, (int, float)):
+            return float(v)
+        if isinstance(v, str) and decimal.match(v):
+            return float(v)
+        return None
+
+    rules = {"policy_id": lambda v: v if isinstance(v, str) else None, "age_of_car": lambda v: v if isinstance(v, str)
+             else None, "model": lambda v: v if isinstance(v, str) else None, "policy_tenure": to_double,
+             "make": to_long, "is_claim": to_long}
+    objs = [brute.parse(t) for t in brute.distinct_lines(tables)[0].values()]
+    objs = [o for o in objs if o is not None]
+    for name, rule in rules.items():
+        values = [o.get(name) for o in objs]
+        assert got[name] == (sum(1 for v in values if v is None),
+                             sum(1 for v in values if v is not None and rule(v) is None)), name
