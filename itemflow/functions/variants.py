@@ -13,11 +13,8 @@ from pyspark.sql import functions as F
 
 from itemflow.functions.numbers import decimal_text_to_double, integer_text_to_long
 
-FAMILIES = ("array", "boolean", "double", "long", "string", "struct")
-
-
 # Text that can only parse to one JSON object starts with '{' and ends with '}', with nothing but
-# white space around (two anchored checks; a single pattern spanning the text backtracks).
+# white space around (two anchored checks; one pattern spanning the whole text was slower).
 OBJECT_START = r"^\s*\{"
 OBJECT_END = r"\}\s*$"
 

@@ -45,8 +45,7 @@ def tag_keys(df: DataFrame, keys: Sequence[str], *, within: Sequence[str] = (),
                 .filter(F.col("_rows") > 1)
                 .select(*[F.col(c).alias(f"_r_{c}") for c in cols], F.lit(True).alias("_repeated")))
     # A null-safe condition gives the same matches (rows with a NULL key part are never counted)
-    # but lets both sides keep an identical plan below their shuffle, so the scan, the parse and
-    # the exchange of the tagged rows are computed once and reused.
+    # and, unlike plain equality, adds no inferred not-null filters below either side.
     cond = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_r_{c}")) for c in cols])
     joined = tagged.join(repeated, cond, "left")
     out = F.coalesce(F.col("_first"), F.when(F.col("_repeated"), F.lit(DUPLICATE)), F.lit(VALID))
