@@ -11,8 +11,9 @@ def column_profile(df: DataFrame, rsd: float = 0.015) -> DataFrame:
 
     Rows are unpivoted to (column, 64-bit hash of the value) and aggregated per column, so one
     sketch per column is combined map-side; a wide aggregate with one large sketch buffer per
-    column is several times slower.  ``rsd`` 0.015 keeps a 5% error beyond four standard
-    deviations; text hashes exactly (case and spaces count).
+    column is several times slower.  With ``rsd`` 0.015 Spark picks a sketch whose standard
+    error is about 1.2%, so a 5% error is about four standard errors away; text hashes exactly
+    (case and spaces count).
     """
     cells = F.explode(F.array(*[
         F.struct(F.lit(name).alias("column_name"), F.col(f"`{name}`").isNull().alias("is_null"),
