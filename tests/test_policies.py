@@ -128,3 +128,13 @@ def test_key_check_with_a_hot_key(spark):
     got = tag_keys(spark.createDataFrame(rows, "k string, s string").repartition(16), ["k", "s"])
     counts = {r["status"]: r["count"] for r in got.groupBy("status").count().collect()}
     assert counts == {"duplicate_key": 3002, "valid": 5999}
+
+
+def test_empty_export_writes_one_header_only_file(spark, scratch):
+    spark.createDataFrame([("ID0000000001", "0.9", 1.0, 1, "M1", 0, "A")], P.POLICY_SCHEMA).write.parquet(
+        os.path.join(scratch, "car_policies.parquet"))
+    out = os.path.join(scratch, "export")
+    assert P.policy_export(spark, scratch, output_path=out).count() == 0
+    files = csv_files(out)
+    assert len(files) == 1
+    assert open(files[0]).read().strip() == ",".join(P.EXPORT_COLUMNS)
