@@ -255,3 +255,32 @@ def test_item_conversion_failures(spark, each_tables):
         values = [o.get(name) for o in objs]
         assert got[name] == (sum(1 for v in values if v is None),
                              sum(1 for v in values if v is not None and rule(v) is None)), name
+
+
+def test_make_struct_matches_brute_force(spark, each_tables):
+    tables = each_tables
+    families = {}
+    objs = {}
+    for lid, text in brute.distinct_lines(tables)[0].items():
+        obj = brute.parse(text)
+        if obj is None:
+            continue
+        objs[lid] = obj
+        for k, v in obj.items():
+            if brute.family(v):
+                families.setdefault(k, set()).add(brute.family(v))
+    mixed = sorted(k for k, f in families.items() if len(f) > 1)
+    got = I.item_make_struct(spark, tables)
+    assert sorted(got.columns[2:]) == mixed
+    for r in got.collect():
+        obj = objs[(r["export_file"], r["line_no"])]
+        for name in mixed:
+            v, s = obj.get(name), r[name]
+            if v is None:
+                assert s is None
+                continue
+            members = s.asDict()
+            assert sorted(members) == sorted(families[name])
+            assert [m for m, x in members.items() if x is not None] == [brute.family(v)]
+            if brute.family(v) in ("long", "double", "string", "boolean"):
+                assert members[brute.family(v)] == v
