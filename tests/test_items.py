@@ -284,3 +284,37 @@ def test_make_struct_matches_brute_force(spark, each_tables):
             assert [m for m, x in members.items() if x is not None] == [brute.family(v)]
             if brute.family(v) in ("long", "double", "string", "boolean"):
                 assert members[brute.family(v)] == v
+
+
+def test_item_scan_values_match_brute_force(spark, each_tables):
+    import json
+    tables = each_tables
+    objs = {}
+    for lid, text in brute.distinct_lines(tables)[0].items():
+        obj = brute.parse(text)
+        if obj is not None:
+            objs[lid] = obj
+    scan = I.item_scan(spark, tables)
+    variant_cols = [f.name for f in scan.schema.fields if f.dataType.simpleString() == "variant"]
+    shown = scan.select(*[F.to_json(c).alias(c) if c in variant_cols else F.col(c) for c in scan.columns])
+    rows = shown.collect()
+    assert len(rows) == len(objs)
+    for r in rows:
+        obj = objs[(r["export_file"], r["line_no"])]
+        for name in ("policy_id", "age_of_car", "model", "segment", "notes"):
+            if name in r.asDict():
+                assert r[name] == (obj.get(name) if isinstance(obj.get(name), str) else None)
+        for name in variant_cols:
+            v = obj.get(name)
+            if v is None:
+                assert r[name] is None
+                continue
+            back = json.loads(r[name])
+            if brute.family(v) in ("long", "double"):
+                assert brute.family(back) in ("long", "double") and float(back) == float(v)
+            else:
+                assert brute.canon(back) == brute.canon(v)
+        if "address" in r.asDict() and obj.get("address") is not None:
+            assert r["address"].asDict() == {k: obj["address"].get(k) for k in ("city", "zip")}
+        if "drivers" in r.asDict() and obj.get("drivers") is not None:
+            assert [d["age"] for d in r["drivers"]] == [d.get("age") for d in obj["drivers"]]
