@@ -63,14 +63,14 @@ def data_files(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
     fs, p = _fs(spark, path)
     if not fs.exists(p):
         return []
+    root = str(fs.makeQualified(p).toUri().getPath()).rstrip("/")
     out = []
     it = fs.listFiles(p, True)
     while it.hasNext():
         st = it.next()
-        name = str(st.getPath().getName())
-        rel = str(st.getPath().toUri().getPath())
-        if name.startswith(("_", ".")) or any(part.startswith(("_", ".")) for part in rel.split("/")[-3:-1]):
+        rel = str(st.getPath().toUri().getPath())[len(root):].lstrip("/")
+        if any(part.startswith(("_", ".")) for part in rel.split("/")):
             continue
-        if name.endswith(suffix):
+        if rel.endswith(suffix):
             out.append(str(st.getPath()))
     return sorted(out)

@@ -18,3 +18,11 @@ def test_file_listing_skips_hidden_entries(spark, scratch):
     assert found == ["d/a.parquet", "d/k=1/b.parquet"]
     assert list_names(spark, os.path.join(scratch, "missing")) == []
     assert path_exists(spark, os.path.join(scratch, "d", "a.parquet"))
+
+
+def test_file_listing_skips_deeply_hidden_folders(spark, scratch):
+    os.makedirs(os.path.join(scratch, "r", "_tmp", "x", "y"))
+    open(os.path.join(scratch, "r", "_tmp", "x", "y", "c.parquet"), "w").close()
+    open(os.path.join(scratch, "r", "ok.parquet"), "w").close()
+    found = [os.path.basename(f) for f in data_files(spark, os.path.join(scratch, "r"))]
+    assert found == ["ok.parquet"]
