@@ -17,16 +17,23 @@ _CONF = "spark.checkpoint.dir"
 
 
 def work_root(spark: SparkSession) -> str:
-    """Return the shared folder for job output, from ``spark.checkpoint.dir``."""
+    """Return the shared folder for job output, from ``spark.checkpoint.dir``.
+
+    The context's checkpoint folder (used by ``DataFrame.checkpoint``) is pointed at the same
+    place when only the session carries the setting.
+    """
+    sc = spark.sparkContext
     root = spark.conf.get(_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
     if root:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(root)
         return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir().rstrip("/")
+    if not sc.master.startswith("local"):
         raise RuntimeError(f"set {_CONF} to a shared folder before running itemflow jobs")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="itemflow-"))
-    return spark.sparkContext.getCheckpointDir().rstrip("/")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="itemflow-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:
