@@ -101,3 +101,36 @@ def test_registered_stream_target_reads_committed_batches_only(spark, tables, sc
     shutil.copy(glob.glob(os.path.join(target, "*.parquet"))[0], os.path.join(target, "part-stray.parquet"))
     spark.catalog.refreshTable(f"{db}.trip_target")
     assert rows_of(spark.table(f"{db}.trip_target")) == rows_of(T.trip_load(spark, tables))
+
+
+def test_change_merge_stream_survives_a_failure_inside_a_batch(spark, tables, scratch, monkeypatch):
+    import pytest
+
+    from itemflow.sinks.merge_on_read import MergeOnReadTable
+
+    changes = spark.read.parquet(os.path.join(tables, "policy_changes.parquet"))
+    files = land(spark, changes, scratch, "policy_changes", 3, "loaded_at")
+    landing = os.path.join(scratch, "landing")
+    feed(files, landing, "policy_changes", len(files))
+    original = MergeOnReadTable.foreach_batch
+    calls = {"n": 0}
+
+    def failing_after_write(self, prepare=None):
+        write = original(self, prepare)
+
+        def wrapped(batch, batch_id):
+            write(batch, batch_id)
+            calls["n"] += 1
+            if calls["n"] == 2:
+                raise RuntimeError("injected failure after the delta was written")
+
+        return wrapped
+
+    monkeypatch.setattr(MergeOnReadTable, "foreach_batch", failing_after_write)
+    state_dir, cp = os.path.join(scratch, "state"), os.path.join(scratch, "cp")
+    with pytest.raises(Exception):
+        SC.merge_stream(spark, landing, state_dir, cp, max_files_per_trigger=1, schema=changes.schema)
+    monkeypatch.setattr(MergeOnReadTable, "foreach_batch", original)
+    state = SC.merge_stream(spark, landing, state_dir, cp, max_files_per_trigger=1, schema=changes.schema)
+    current = rows_of(C.current_items(state.read()).select(*C.CURRENT_COLUMNS))
+    assert current == rows_of(C.policy_change_merge(spark, tables, table_dir=os.path.join(scratch, "batch")))
