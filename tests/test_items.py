@@ -318,3 +318,16 @@ def test_item_scan_values_match_brute_force(spark, each_tables):
             assert r["address"].asDict() == {k: obj["address"].get(k) for k in ("city", "zip")}
         if "drivers" in r.asDict() and obj.get("drivers") is not None:
             assert [d["age"] for d in r["drivers"]] == [d.get("age") for d in obj["drivers"]]
+
+
+def test_export_upsert_in_two_steps_equals_one(spark, each_tables, scratch):
+    from tests.conftest import rows_of
+    lines = spark.read.parquet(os.path.join(each_tables, "policy_items.parquet"))
+    files = sorted(r[0] for r in lines.select("export_file").distinct().collect())
+    early = lines.filter(F.col("export_file").isin(files[: len(files) // 2]))
+    late = lines.filter(~F.col("export_file").isin(files[: len(files) // 2]))
+    stepwise = VersionedTable(spark, os.path.join(scratch, "steps"), I.UPSERT_SCHEMA)
+    I.upsert_exports(spark, early, stepwise)
+    two_steps = I.upsert_exports(spark, late, stepwise).select(*I.ITEM_KEY, "export_file", "line_no")
+    at_once = I.upsert_exports(spark, lines, VersionedTable(spark, os.path.join(scratch, "once"), I.UPSERT_SCHEMA))
+    assert rows_of(two_steps) == rows_of(at_once.select(*I.ITEM_KEY, "export_file", "line_no"))
