@@ -116,3 +116,14 @@ def test_feed_lag_against_exact_figures(spark, each_tables):
         for q, name in ((0.5, "lag_p50_s"), (0.95, "lag_p95_s")):
             rank = sum(1 for x in lags if x <= r[name])
             assert abs(rank - q * len(lags)) <= 0.01 * len(lags) + 1
+
+
+def test_compact_in_two_parts_equals_once(spark, each_tables, scratch):
+    from pyspark.sql import functions as F
+    changes = spark.read.parquet(os.path.join(each_tables, "policy_changes.parquet"))
+    middle = changes.agg(F.percentile_approx("loaded_at", 0.5)).first()[0]
+    table = VersionedTable(spark, os.path.join(scratch, "two"), C.COMPACT_SCHEMA)
+    C.merge_changes(spark, changes.filter(F.col("loaded_at") <= middle), table)
+    two = C.merge_changes(spark, changes.filter(F.col("loaded_at") > middle), table)
+    once = C.merge_changes(spark, changes, VersionedTable(spark, os.path.join(scratch, "one"), C.COMPACT_SCHEMA))
+    assert rows_of(two) == rows_of(once)
