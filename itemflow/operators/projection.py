@@ -85,3 +85,13 @@ def timestamp_columns(df: DataFrame, columns: Sequence[str], fmt: str | None = N
     from itemflow.functions.times import parse_datetime_utc
 
     return df.withColumns({c: parse_datetime_utc(F.col(f"`{c}`"), fmt) for c in columns})
+
+
+def unreadable_numbers(df: DataFrame, column: str) -> DataFrame:
+    """One row counting what :func:`below` would silently drop from ``column`` before comparing:
+    NULLs, and texts that do not read as a number (empty, ``NaN``, comma decimals, non-ASCII
+    digits, other text).  An opt-in aggregate, kept apart from the filter so it never blocks
+    pushdown or makes the export count rows twice."""
+    c = F.col(f"`{column}`")
+    return df.agg(F.count(F.when(c.isNull(), 1)).alias("n_null"),
+                  F.count(F.when(c.isNotNull() & decimal_text_to_double(c).isNull(), 1)).alias("n_unreadable"))

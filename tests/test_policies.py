@@ -138,3 +138,11 @@ def test_empty_export_writes_one_header_only_file(spark, scratch):
     files = csv_files(out)
     assert len(files) == 1
     assert open(files[0]).read().strip() == ",".join(P.EXPORT_COLUMNS)
+
+
+def test_unreadable_ages_are_counted(spark, scratch):
+    from itemflow.operators.projection import unreadable_numbers
+    edge_policies(spark, scratch)
+    df = spark.read.parquet(os.path.join(scratch, "car_policies.parquet"))
+    row = unreadable_numbers(df, "age_of_car").first()
+    assert (row["n_null"], row["n_unreadable"]) == (1, 4)
