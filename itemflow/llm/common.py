@@ -9,16 +9,23 @@ from itemflow.runtime import new_run_dir
 
 #: The ASCII white space characters: space, tab, line feed, vertical tab, form feed, return.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def save(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to the shared work folder and read it back.
 
-    This cuts the lineage, and what was written outlives the executor that wrote it.
+    This cuts the lineage, and what was written outlives the executor that wrote it.  The shuffle files
+    behind it are of no more use then, and Spark is told to drop them.
     """
-    path = new_run_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, new_run_dir(df.sparkSession, label)
+    before = spark.conf.get(_CLEANUP, "false")
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,3 +49,26 @@ def running_total(rows: DataFrame, within: str, group: str, order: list[Column],
     return (rows.withColumn("_inner", F.coalesce(F.sum(value).over(inner), F.lit(0)))
             .join(before, [within, group])
             .withColumn(name, F.col("_before") + F.col("_inner")).drop("_before", "_inner"))
+
+
+def one_row_each(docs: DataFrame, ids: DataFrame | None = None) -> DataFrame:
+    """Rows of ``docs`` with one row for each ``doc_id``, the one with the greatest text; rows without an id all stay.
+
+    ``ids`` may hold the same ids in a smaller table.
+    """
+    repeated = (docs if ids is None else ids).where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if repeated.isEmpty():
+        return docs
+    others = [c for c in docs.columns if c != "doc_id"]
+    one = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.max(F.struct("text", *(c for c in others if c != "text"))).alias("_row"))
+    return docs.join(repeated, "doc_id", "left_anti").select(*docs.columns).union(
+        one.select(*(F.col("doc_id") if c == "doc_id" else F.col(f"_row.{c}") for c in docs.columns)))
+
+
+def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Drop the documents that ``verdicts(doc_id, kept)`` keeps no row of; see ``one_row_each`` for repeated ids.
+
+    Only the ids of dropped documents travel where they are few.
+    """
+    dropped = verdicts.groupBy("doc_id").agg(F.max("kept").alias("kept")).where("not kept").select("doc_id")
+    return one_row_each(docs, verdicts).join(dropped, "doc_id", "left_anti").select(*docs.columns)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from itemflow.llm.common import running_total, save
+from itemflow.llm.common import one_row_each, running_total, save
 
 #: How often a source may be repeated.
 MOST_REPEATS = 3
@@ -106,3 +106,19 @@ def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     taken = pieces.groupBy("row").agg(F.sum("words").alias("taken"))
     return sized.join(taken, "row", "left").select(
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
+
+
+def mixed_documents(docs: DataFrame) -> DataFrame:
+    """The texts that the mix takes, in the columns of ``docs``: a row for each pass over a document.
+
+    A pass that takes a document in part keeps those words, joined by single spaces.  Rows without an id
+    cannot be scheduled and are left out; of rows that repeat an id one counts.
+    """
+    docs = one_row_each(docs.where("doc_id is not null"))
+    sized, pieces = mix_sources(docs)
+    takes = pieces.groupBy("row", "pass").agg(F.min("first_word").alias("first_word"), F.sum("words").alias("words"))
+    takes = save(takes.join(sized.select("row", "doc_id", "size"), "row").select("doc_id", "size", "first_word", "words"), "takes")
+    words = F.filter(F.split("text", r"[\x20\x09-\x0D]+"), lambda w: w != "")
+    part = F.array_join(F.slice(words, (F.col("first_word") + 1).cast("int"), F.col("words").cast("int")), " ")
+    text = F.when(F.col("words") == F.col("size"), F.col("text")).otherwise(part)
+    return docs.join(takes, "doc_id").withColumn("text", text).select(*docs.columns)

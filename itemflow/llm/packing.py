@@ -117,10 +117,11 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 2, capacity: int = 4096)
                          F.coalesce(F.sum("length").over(before), F.lit(0)).alias("offset"))
 
 
-def document_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack the whole ``documents`` table into sequences of 4096 tokens.
+def vocabulary_path(tokenizer_dir: str | None = None) -> str:
+    """The vocabulary file in ``tokenizer_dir``, by default the folder in the environment's TOKENIZER_DIR."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
-    The vocabulary is read from ``tokenizer_dir``, by default the folder in TOKENIZER_DIR.
-    """
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack(spark.read.parquet(f"{tables_dir.rstrip('/')}/documents.parquet"), path)
+
+def document_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pack the whole ``documents`` table into sequences of 4096 tokens."""
+    return pack(spark.read.parquet(f"{tables_dir.rstrip('/')}/documents.parquet"), vocabulary_path())
