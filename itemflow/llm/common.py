@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from itemflow.runtime import new_run_dir
+from itemflow.runtime import _fs, new_run_dir
 
 #: The ASCII white space characters: space, tab, line feed, vertical tab, form feed, return.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -22,10 +22,19 @@ def save(df: DataFrame, label: str) -> DataFrame:
     before = spark.conf.get(_CLEANUP, "false")
     spark.conf.set(_CLEANUP, "true")
     try:
-        df.write.parquet(path)
+        df.write.parquet(path, compression="zstd")
     finally:
         spark.conf.set(_CLEANUP, before)
-    return spark.read.schema(df.schema).parquet(path)
+    saved = spark.read.schema(df.schema).parquet(path)
+    saved.saved_at = path
+    return saved
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that ``save`` returned and that nothing reads any more."""
+    for table in tables:
+        fs, path = _fs(table.sparkSession, table.saved_at)
+        fs.delete(path, True)
 
 
 def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

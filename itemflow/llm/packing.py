@@ -8,8 +8,8 @@ once.  Documents are cut where that makes the pieces fit their classes closely.
 from __future__ import annotations
 
 import os
-import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +22,7 @@ from itemflow.llm.common import running_total, save
 #: Part of a sequence that may stay unused in a class before a piece is cut to fit.
 SLACK = 1 / 64
 #: Tokens of words seen by a worker; when so many words are known, it starts anew.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 700_000
 _PIECES = "row long, doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
@@ -41,23 +41,41 @@ def cut(tokens: int, capacity: int) -> list[int]:
 
 
 class WordTokenizer:
-    """Token ids of texts, word by word: this kind of vocabulary never joins text across white space."""
+    """Token ids of texts, word by word: this kind of vocabulary never joins text across white space.
+
+    It ignores case and splits letters from signs, so words are looked up in lower case and without the full
+    stops and commas after them where that surely gives the same ids.
+    """
 
     def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # each task has one core; idle threads would spin
         from tokenizers import Tokenizer
 
-        self.model, self.known = Tokenizer.from_file(path), {}
+        self.model, self.known, self.plain = Tokenizer.from_file(path), {}, {}
+
+    def _learn(self, words: set[str]) -> None:
+        parts = []
+        for word in words:
+            core = word.rstrip(".,")
+            if core.isalpha() and "\u03a3" not in core:  # a capital sigma's lower case depends on its place
+                parts.append((word, core.lower(), word[len(core):]))
+            else:
+                parts.append((word, word, ""))
+        new = list({x for _, core, tail in parts for x in (core, tail) if x not in self.plain})
+        for word, got in zip(new, self.model.encode_batch_fast(new, add_special_tokens=False), strict=True):
+            self.plain[word] = array("I", got.ids).tobytes()
+        self.known.update((word, self.plain[core] + self.plain[tail]) for word, core, tail in parts)
 
     def __call__(self, texts: list[str]) -> Iterator[np.ndarray]:
-        for text in texts:
-            words = text.split(" ") if "\n" not in text else re.split("[ \n]", text)
-            missing = list({w for w in words if w not in self.known})
-            if missing:
-                if len(self.known) > KNOWN_WORDS:
-                    self.known, missing = {}, list(set(words))
-                for word, got in zip(missing, self.model.encode_batch_fast(missing, add_special_tokens=False), strict=True):
-                    self.known[word] = np.array(got.ids, "<u4").tobytes()
-            yield np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
+        for k in range(0, len(texts), 200):  # new words of many texts are encoded together
+            split = [text.replace("\n", " ").split(" ") for text in texts[k:k + 200]]
+            words = set().union(*split)
+            missing = {w for w in words if w not in self.known}
+            if missing and len(self.known) > KNOWN_WORDS:
+                self.known, self.plain, missing = {}, {}, words
+            self._learn(missing)
+            for text in split:
+                yield np.frombuffer(b"".join(map(self.known.__getitem__, text)), "<u4")
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> DataFrame:

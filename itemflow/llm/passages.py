@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from itemflow.llm.common import save
+from itemflow.llm.common import discard, save
 
 #: Bytes of an anchor.
 ANCHOR = 16
@@ -95,7 +95,8 @@ def shared_stretches(docs: DataFrame, length: int) -> DataFrame:
     anchors = save(anchor_rows(docs, length), "anchors")
     shared = save(anchors.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("anchor"),
                   "shared")
-    of_docs = anchors.join(shared, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("shared"))
+    of_docs = save(anchors.join(shared, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("shared")), "shared")
+    discard(anchors, shared)
     return docs.join(of_docs, "doc_id").mapInPandas(
         cut, "key long, doc_id long, anchor long, start long, lead int, stretch binary")
 
@@ -152,14 +153,16 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     """Byte spans to remove, ``(key, spans array<struct<from,to>>)``, for ``docs(key, doc_id, text)`` with binary texts."""
     found = save(shared_stretches(docs, length).withColumn("stretch_id", F.xxhash64("anchor", "lead", "stretch")), "stretches")
     distinct = found.groupBy("stretch_id", "anchor", "lead", "stretch").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last_doc"))
-    distinct = save(distinct, "distinct")
+    distinct, places = save(distinct, "distinct"), save(found.select("stretch_id", "key", "doc_id", "start"), "places")
+    discard(found)
     crowded = distinct.groupBy("anchor").count().where(F.col("count") > ROWS_PER_TASK).select("anchor")
     shards = max(docs.sparkSession.sparkContext.defaultParallelism, distinct.count() // ROWS_PER_TASK)
     runs = (distinct.join(crowded, "anchor", "left_anti").withColumn("shard", F.pmod("anchor", F.lit(shards))).groupBy("shard")
             .applyInPandas(lambda rows: first_holders(rows, length), "stretch_id long, from long, to long, first long"))
     runs = save(runs.unionByName(_string_by_string(distinct.join(crowded, "anchor", "left_semi"), length)), "runs")
+    discard(distinct)
     span = F.struct((F.col("start") + F.col("from")).alias("from"), (F.col("start") + F.col("to") + length - 1).alias("to"))
-    return (found.select("stretch_id", "key", "doc_id", "start").join(runs, "stretch_id").where("first < doc_id")
+    return (places.join(runs, "stretch_id").where("first < doc_id")
             .groupBy("key").agg(F.collect_list(span).alias("spans")))
 
 
