@@ -30,8 +30,8 @@ _SIGNS = re.escape("".join(LOOKALIKES))
 DISGUISED = re.compile(
     rf"(?<![^\s])(?:[^\W\d_](?P<gap>[ .*_~-])(?:[^\W\d_{_SIGNS}]|[{_SIGNS}])(?:(?P=gap)(?:[^\W\d_]|[{_SIGNS}])(?![^\W_]))+"
     rf"|[^\s]*(?:[{_SIGNS}][^\W\d_]|([^\W\d_])\2\2)[^\s]*)")
-#: Hashed features of the classifier.
-WIDTH = 1 << 18
+#: Hashed features of words, and how many of them the classifier weighs: those that differ most with the label.
+WIDTH, WEIGHED = 1 << 24, 4096
 #: Symbols of the character model: 0 for anything but letters, a to z, the accented Latin letters, 59 for others.
 SYMBOLS = 64
 _SYMBOL = np.zeros(0x10000, np.uint8)
@@ -58,11 +58,10 @@ def count_triples(docs: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(SYMBOLS**3, np.int64)
         for batch in batches:
-            for text in batch["text"]:
-                s = symbols(f" {text} ").astype(np.int32)
-                total += np.bincount((s[:-2] * SYMBOLS + s[1:-1]) * SYMBOLS + s[2:], minlength=SYMBOLS**3) if len(s) > 20_000 else 0
-                if len(s) <= 20_000:
-                    np.add.at(total, (s[:-2] * SYMBOLS + s[1:-1]) * SYMBOLS + s[2:], 1)
+            texts = batch["text"].tolist()
+            for k in range(0, len(texts), 200):
+                s = symbols("  ".join(["", *texts[k:k + 200], ""])).astype(np.int32)
+                total += np.bincount((s[:-2] * SYMBOLS + s[1:-1]) * SYMBOLS + s[2:], minlength=SYMBOLS**3)
         seen = np.flatnonzero(total)
         yield pd.DataFrame({"triple": seen, "n": total[seen]})
 
@@ -156,6 +155,13 @@ def text_features(text: Column, model: np.ndarray) -> Column:
     return features(text)
 
 
+def _telling_features(rows: DataFrame, share: float) -> list[int]:
+    """The features whose share of toxic texts lies most standard errors from the overall share."""
+    seen = rows.select("label", F.explode("ids").alias("id")).groupBy("id").agg(F.count("*").alias("n"), F.sum("label").alias("toxic"))
+    far = F.abs(F.col("toxic") - F.col("n") * share) / F.sqrt(F.col("n") * share * (1 - share) + 1)
+    return [r.id for r in seen.where("n > 1").orderBy(far.desc(), "id").limit(WEIGHED).select("id").collect()]
+
+
 def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     """Add ``score``, the chance that a text is toxic, to ``docs``; learned from ``labelled(text, toxic)``.
 
@@ -163,15 +169,23 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     or 0 if there are none.  Other columns stay as they are.
     """
     model = character_model(count_triples(docs))
-    to_vector = F.udf(lambda ids: SparseVector(WIDTH, ids, [1.0] * len(ids)), VectorUDT())
     rows = save(labelled.where("toxic is not null").select(F.col("toxic").cast("double").alias("label"),
                                                            text_features(F.col("text"), model).alias("ids")), "labelled")
     share, kinds = rows.agg(F.avg("label"), F.count_distinct("label")).first()
     if kinds < 2:
         return docs.withColumn("score", F.lit(share or 0.0))
-    fitted = LogisticRegression(regParam=3e-4, elasticNetParam=1.0, maxIter=60, standardization=False).fit(
-        rows.select("label", to_vector("ids").alias("features")))
-    weights, bias = fitted.coefficients.toArray(), float(fitted.intercept)
+    telling = _telling_features(rows, share)
+    place = {feature: k for k, feature in enumerate(telling)}
+
+    @F.udf(VectorUDT())
+    def vector(ids):
+        own = sorted(place[i] for i in ids if i in place)
+        return SparseVector(len(place), own, [1.0] * len(own))
+
+    fitted = LogisticRegression(regParam=5e-5, elasticNetParam=1.0, maxIter=40, standardization=False).fit(
+        save(rows.select("label", vector("ids").alias("features")), "vectors"))
+    weights = {f: float(w) for f, w in zip(telling, fitted.coefficients, strict=True) if w}
+    bias = float(fitted.intercept)
 
     @F.pandas_udf("double")
     def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -184,7 +198,7 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
                     if word not in known:
                         if len(known) > _KNOWN:
                             known.clear()
-                        known[word] = tuple(i for i in word_features(word) if weights[i])
+                        known[word] = tuple(i for i in word_features(word) if i in weights)
                     found.update(known[word])
                 out.append(1 / (1 + np.exp(-np.clip(bias + sum(weights[i] for i in found), -500, 500))))
             yield pd.Series(out, dtype="float64")
