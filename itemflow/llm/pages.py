@@ -1,13 +1,14 @@
 """Extract the main text of web pages, with the pages of a host voting on where it stands.
 
 Every page scores its containers by the share of running text they hold.  A container is named by its
-generalised path: the tags and classes from the root, without digits.  The votes of all pages of a host
-are summed in Spark, and each page is then read again at its host's winning path.
+generalised path: the tags and classes from the root, without digits.  Each page votes for its best one, the
+votes of a host's pages are counted in Spark, and each page is then read again at its host's winning path.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -133,6 +134,10 @@ def score_paths(blocks: list[tuple[tuple[str, ...], str, int]]) -> dict[str, flo
             for path, n in held.items()} if total else {}
 
 
+def best_path(scores: dict[str, float]) -> str:
+    return max(scores, key=lambda p: (scores[p], p))
+
+
 def _text_at(blocks: list[tuple[tuple[str, ...], str, int]], path: str) -> str:
     return " ".join(text for own, text, _ in blocks if text and f"{' '.join(own)} ".startswith(f"{path} "))
 
@@ -142,7 +147,7 @@ def main_text(html: str, path: str | None) -> str:
     blocks = read_blocks(html)
     text = _text_at(blocks, path) if path else ""
     if not text and (scores := score_paths(blocks)):
-        text = _text_at(blocks, max(scores, key=lambda p: (scores[p], p)))
+        text = _text_at(blocks, best_path(scores))
     return text or " ".join(t for _, t, _ in blocks if t)
 
 
@@ -150,15 +155,15 @@ def host_paths(pages: DataFrame) -> DataFrame:
     """The winning path of each host: ``(host, path)``.  Pages without a host don't vote."""
     def votes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            told: dict[tuple[str, str], float] = {}
+            told: Counter[tuple[str, str]] = Counter()
             for host, html in zip(batch["host"], batch["html"], strict=True):
-                for path, score in score_paths(read_blocks(html)).items():
-                    told[host, path] = told.get((host, path), 0.0) + score
-            yield pd.DataFrame([(*k, v) for k, v in told.items()], columns=["host", "path", "score"])
+                if scores := score_paths(read_blocks(html)):
+                    told[host, best_path(scores)] += 1
+            yield pd.DataFrame([(*k, v) for k, v in told.items()], columns=["host", "path", "votes"])
 
-    cast = pages.where("host is not null").select("host", "html").mapInPandas(votes, "host string, path string, score double")
-    return (cast.groupBy("host", "path").agg(F.round(F.sum("score"), 6).alias("score"))
-            .groupBy("host").agg(F.max(F.struct("score", "path")).path.alias("path")))
+    cast = pages.where("host is not null").select("host", "html").mapInPandas(votes, "host string, path string, votes long")
+    return (cast.groupBy("host", "path").agg(F.sum("votes").alias("votes"))
+            .groupBy("host").agg(F.max(F.struct("votes", "path")).path.alias("path")))
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
