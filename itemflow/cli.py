@@ -11,6 +11,7 @@ like a scheduled job that reads a catalog table.
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from pyspark.sql import SparkSession
@@ -85,7 +86,7 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     parser.add_argument("--result", help="folder to save the returned rows as Parquet")
     parser.add_argument("--database", help="catalog database (catalog-driven export)")
     parser.add_argument("--table", help="catalog table (catalog-driven export)")
-    parser.add_argument("--output", help="export path (catalog-driven export)")
+    parser.add_argument("--output", help="folder for the files of an export")
     return parser.parse_args(argv)
 
 
@@ -99,7 +100,10 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         return 0
     if not args.tables:
         raise SystemExit("--tables is required")
-    result = JOBS[args.job](spark, args.tables)
+    job = JOBS[args.job]
+    if args.output and "output_path" not in inspect.signature(job).parameters:
+        raise SystemExit(f"{args.job} takes no --output")
+    result = job(spark, args.tables, **({"output_path": args.output} if args.output else {}))
     if args.result:
         result.write.parquet(args.result)
     else:

@@ -23,10 +23,14 @@ def parse_object(text: Column) -> Column:
     """Text -> VARIANT holding one JSON object, or NULL.
 
     NULL for broken JSON, a repeated member name (at any depth), a non-object value and text
-    with anything but white space around the object.  Written so the text and the parse each
-    appear once in the plan, which keeps generated code small when filters are pushed down.
+    with anything but white space around the object.  The parser ignores what follows a value, so
+    the text must parse both as the only element of an array and as a member of an object: no
+    text but one whole value closes both brackets.
     """
-    return F.try_parse_json(F.when(text.rlike(OBJECT_START) & text.rlike(OBJECT_END), text))
+    shaped = text.rlike(OBJECT_START) & text.rlike(OBJECT_END)
+    alone = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+    wrapped = F.when(shaped & alone, F.concat(F.lit('{"w":'), text, F.lit("}")))
+    return F.try_variant_get(F.try_parse_json(wrapped), "$.w", "variant")
 
 
 def family_of(v: Column) -> Column:
@@ -50,8 +54,9 @@ def members_of(obj: Column) -> Column:
 def member(obj: Column, name: str) -> Column:
     """One top-level member of a VARIANT object as VARIANT (JSON null stays a variant null,
     which every reader here treats as absent)."""
-    escaped = name.replace("\\", "\\\\").replace("'", "\\'")
-    return F.try_variant_get(obj, f"$['{escaped}']", "variant")
+    if "'" in name or "\\" in name:  # a path cannot hold these
+        return F.try_element_at(members_of(obj), F.lit(name))
+    return F.try_variant_get(obj, f"$['{name}']", "variant")
 
 
 def member_or_null(obj: Column, name: str) -> Column:

@@ -36,6 +36,5 @@ def repeated_ids(df: DataFrame, key: str) -> DataFrame:
     per_id = df.groupBy(key).agg(F.count(F.lit(1)).alias("n_rows")).filter(F.col("n_rows") > 1)
     repeated = df.join(per_id.select(key), key, "left_semi")
     cols = [f"`{c}`" for c in df.columns]
-    distinct = (repeated.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-                .groupBy(key).agg(F.count(F.lit(1)).alias("n_distinct")))
-    return per_id.join(distinct, key).select(key, "n_rows", "n_distinct")
+    return (repeated.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+            .groupBy(key).agg(F.sum("_copies").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct")))

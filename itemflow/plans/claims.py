@@ -28,7 +28,10 @@ def is_holdout(policy_id: str = "policy_id"):
 
 
 def claim_features(policies: DataFrame) -> DataFrame:
-    """Valid-key policy cars with model features: numbers as doubles, codes normalised."""
+    """Valid-key policy cars with model features: numbers as doubles, codes normalised.
+
+    Ages enter by their logarithm, so that an absurd one does not outweigh all others.
+    """
     valid = tag_keys(policies, POLICY_KEY).filter(F.col("status") == VALID)
     return valid.select(
         *POLICY_KEY, "is_claim",
@@ -37,7 +40,7 @@ def claim_features(policies: DataFrame) -> DataFrame:
         F.col("make").cast("double").alias("make"),
         F.coalesce(F.upper(F.trim(F.col("model"))), F.lit("?")).alias("model_code"),
         F.coalesce(F.upper(F.trim(F.col("segment"))), F.lit("?")).alias("segment_code"),
-    ).withColumn("age", F.when(F.col("age").between(-10, 100), F.col("age")))
+    ).withColumn("age", F.signum("age") * F.log1p(F.abs("age")))
 
 
 def claim_pipeline(seed: int = 7) -> Pipeline:

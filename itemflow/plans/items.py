@@ -3,7 +3,7 @@ conversion to registered types, merging successive exports and comparing them.""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,6 +36,7 @@ from itemflow.sources.items import (
     counted_objects,
     distinct_lines,
     ingest_lines,
+    parse_lines,
 )
 from itemflow.sources.tables import read_table
 
@@ -277,8 +278,8 @@ def sampled_schema_discovery(spark: SparkSession, tables_dir: str, *, fraction:
     """
     lines = _lines(spark, tables_dir)
     f = fraction if fraction is not None else sampled_fraction(lines.count())
-    bucket = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in LINE_ID]), F.lit(1_000_000))
-    sample = lines.filter(bucket < F.lit(int(round(f * 1_000_000))))
+    place = F.xxhash64(F.lit(seed), *[F.col(c) for c in LINE_ID])  # even over all 64-bit numbers
+    sample = lines if f >= 1 else lines.filter(place < F.lit(int(f * 2**64) - 2**63))
     return crawl(sample).select("field", "type", (F.col("n_rows") / F.lit(f)).alias("n_rows_est"))
 
 
@@ -405,8 +406,11 @@ def item_make_struct(spark: SparkSession, tables_dir: str, *,
     return objects.select(*[F.col(c) for c in LINE_ID], *cols)
 
 
-def match_catalog(objects: DataFrame, schema: T.StructType) -> DataFrame:
-    """Convert each registered field to its registered type; NULL where it cannot be."""
+def match_catalog(objects: DataFrame, schema: T.StructType, also: tuple[Column, ...] = ()) -> DataFrame:
+    """Convert each registered field to its registered type; NULL where it cannot be.
+
+    ``also`` adds columns computed from the same objects.
+    """
     cols = []
     for f in schema.fields:
         v = member(F.col("item"), f.name)
@@ -420,7 +424,7 @@ def match_catalog(objects: DataFrame, schema: T.StructType) -> DataFrame:
         else:
             c = F.try_variant_get(v, "$", t.simpleString())
         cols.append(c.alias(f.name))
-    return objects.select(*[F.col(c) for c in LINE_ID], *cols)
+    return objects.select(*[F.col(c) for c in LINE_ID], *cols, *also)
 
 
 def item_match_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -432,10 +436,8 @@ def item_match_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 def conversion_failures(objects: DataFrame, schema: T.StructType) -> DataFrame:
     """Per registered field: items where it is absent or null, and present values that the
     conversion to the registered type silently turns into NULL.  One pass, then unpivoted."""
-    converted = match_catalog(objects, schema)
-    present = objects.select(*LINE_ID, *[member_or_null(F.col("item"), f.name).isNotNull().alias(f"_p_{f.name}")
-                                         for f in schema.fields])
-    both = converted.join(present, LINE_ID)
+    present = (member_or_null(F.col("item"), f.name).isNotNull().alias(f"_p_{f.name}") for f in schema.fields)
+    both = match_catalog(objects, schema, tuple(present))
     aggs = []
     for f in schema.fields:
         is_present, value = F.col(f"_p_{f.name}"), F.col(f"`{f.name}`")
@@ -466,10 +468,10 @@ def item_csv_export(spark: SparkSession, tables_dir: str, *, output_path: str |
     cols = [json_value_text(member_or_null(F.col("item"), f.name)).alias(f.name) for f in schema.fields]
     rows = valid.select(*LINE_ID, *cols)
     out = output_path or new_run_dir(spark, "item_csv_export")
-    write_csv(rows, out, single_file=True)
+    files = write_csv(rows, out, single_file=True)
     text_schema = T.StructType([T.StructField("export_file", T.StringType()), T.StructField("line_no", T.LongType())]
                                + [T.StructField(f.name, T.StringType()) for f in schema.fields])
-    return read_csv(spark, out, text_schema)
+    return read_csv(spark, files, text_schema)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -485,8 +487,8 @@ UPSERT_SCHEMA = T.StructType([
 
 
 def keyed_items(lines: DataFrame) -> DataFrame:
-    """Lines that carry a usable key (valid or duplicate_key), with their parsed item."""
-    return ingest_lines(lines).filter(F.col("status").isin(VALID, "duplicate_key"))
+    """Parsed lines that carry a whole key.  Copies of a line may remain: merging by key removes them."""
+    return parse_lines(lines).filter(F.col("item").isNotNull() & (F.col(ITEM_KEY[0]) != "") & (F.col(ITEM_KEY[1]) != ""))
 
 
 def latest_per_key(items: DataFrame) -> DataFrame:

@@ -34,19 +34,19 @@ FROM order_items
 ID_MAPPING = [("orderId", "string", "orderId", "string"), ("itemId", "string", "itemId", "string")]
 
 
-def export_ids(df: DataFrame, path: str, partition_keys: Sequence[str] = ()) -> None:
+def export_ids(df: DataFrame, path: str, partition_keys: Sequence[str] = ()) -> list[str]:
     """Write orderId and itemId (plus any partition keys) as JSON Lines; NULL members omitted."""
     mapping = ID_MAPPING + [(k, "string", k, "string") for k in partition_keys]
-    write_json(apply_mapping(df, mapping), path, partition_by=partition_keys)
+    return write_json(apply_mapping(df, mapping), path, partition_by=partition_keys)
 
 
 def order_item_export(spark: SparkSession, tables_dir: str, *, output_path: str | None = None,
                       partition_keys: Sequence[str] = ()) -> DataFrame:
     """Export order and item ids of every order line as JSON Lines, duplicates kept."""
     out = output_path or new_run_dir(spark, "order_item_export")
-    export_ids(read_table(spark, tables_dir, "order_items"), out, partition_keys)
+    files = export_ids(read_table(spark, tables_dir, "order_items"), out, partition_keys)
     schema = T.StructType([*ID_SCHEMA.fields, *[T.StructField(k, T.StringType()) for k in partition_keys]])
-    return read_json(spark, out, schema)
+    return read_json(spark, out, schema, files)
 
 
 def order_item_partitioned_export(spark: SparkSession, tables_dir: str, *,

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from itemflow.operators.keys import tag_keys
 from itemflow.operators.ordering import numeric_desc, preview, text_desc
 from itemflow.operators.projection import below, select_fields
-from itemflow.runtime import new_run_dir
+from itemflow.runtime import files_written, new_run_dir
 from itemflow.sinks.files import CSV_WRITE_OPTIONS, read_csv, read_json, write_csv, write_json
 from itemflow.sources.tables import bind_tables, read_table
 
@@ -68,7 +68,7 @@ POLICY_ROWS_SQL = "SELECT * FROM car_policies"
 
 
 def export_young_cars(spark: SparkSession, database: str, table: str, output_path: str, *,
-                      bound: float = AGE_BOUND, numeric_order: bool = False, mode: str = "append") -> None:
+                      bound: float = AGE_BOUND, numeric_order: bool = False, mode: str = "append") -> list[str]:
     """The policy export job: six columns of cars younger than ``bound``, one ordered CSV file.
 
     Arguments mirror a catalog-driven job: database, table and output path.  Rows are ordered
@@ -79,14 +79,14 @@ def export_young_cars(spark: SparkSession, database: str, table: str, output_pat
             .transform(lambda df: select_fields(df, EXPORT_COLUMNS))
             .transform(lambda df: below(df, "age_of_car", bound)))
     order = numeric_desc("age_of_car", ["policy_id"]) if numeric_order else text_desc("age_of_car", ["policy_id"])
-    write_csv(rows, output_path, mode=mode, single_file=True, order=order)
+    return write_csv(rows, output_path, mode=mode, single_file=True, order=order)
 
 
 def _export(spark: SparkSession, tables_dir: str, output_path: str | None, numeric_order: bool) -> DataFrame:
     database = bind_tables(spark, tables_dir, ["car_policies"])
     out = output_path or new_run_dir(spark, "policy_export")
-    export_young_cars(spark, database, "car_policies", out, numeric_order=numeric_order)
-    return read_csv(spark, out, EXPORT_SCHEMA)
+    files = export_young_cars(spark, database, "car_policies", out, numeric_order=numeric_order)
+    return read_csv(spark, files, EXPORT_SCHEMA)
 
 
 def policy_export(spark: SparkSession, tables_dir: str, *, output_path: str | None = None) -> DataFrame:
@@ -120,8 +120,8 @@ def table_dump(spark: SparkSession, tables_dir: str, *, output_path: str | None
     """Export the whole policy table as one CSV file, with a 20-row preview on the side."""
     database = bind_tables(spark, tables_dir, ["car_policies"])
     out = output_path or new_run_dir(spark, "table_dump")
-    dump_table(spark, database, "car_policies", out)
-    return read_csv(spark, out, POLICY_SCHEMA)
+    files = files_written(spark, out, lambda: dump_table(spark, database, "car_policies", out))
+    return read_csv(spark, files, POLICY_SCHEMA)
 
 
 def policy_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -156,5 +156,5 @@ def policy_segment_json_export(spark: SparkSession, tables_dir: str, *,
                                output_path: str | None = None) -> DataFrame:
     """Export all policy rows as JSON Lines, one folder per segment; returns the rows read back."""
     out = output_path or new_run_dir(spark, "policy_segment_json_export")
-    write_json(read_table(spark, tables_dir, "car_policies"), out, partition_by=["segment"])
-    return read_json(spark, out, POLICY_SCHEMA)
+    files = write_json(read_table(spark, tables_dir, "car_policies"), out, partition_by=["segment"])
+    return read_json(spark, out, POLICY_SCHEMA, files)

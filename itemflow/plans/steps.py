@@ -105,8 +105,8 @@ def policies_in_one_partition(spark: SparkSession, tables_dir: str) -> DataFrame
 def policy_csv_round_trip(spark: SparkSession, tables_dir: str, *, output_path: str | None = None) -> DataFrame:
     """The policy table written as CSV (header, quoting, NULL vs empty text) and read back."""
     out = output_path or new_run_dir(spark, "policy_csv")
-    write_csv(read_table(spark, tables_dir, "car_policies"), out)
-    return read_csv(spark, out, POLICY_SCHEMA)
+    files = write_csv(read_table(spark, tables_dir, "car_policies"), out)
+    return read_csv(spark, files, POLICY_SCHEMA)
 
 
 def policy_catalog_append(spark: SparkSession, tables_dir: str, *, database: str | None = None) -> DataFrame:

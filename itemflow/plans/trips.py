@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import fnmatch
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -94,9 +93,14 @@ def target_schema(spark: SparkSession, tables_dir: str) -> T.StructType:
 
 def create_target(spark: SparkSession, schema: T.StructType, *, database: str | None = None,
                   location: str | None = None) -> str:
-    """Create the registered target as an external Parquet table; returns ``db.table``."""
+    """The registered target as ``db.table``: an existing one with this schema, or a new external Parquet table."""
     db = database or create_database(spark, "load")
-    return create_table(spark, db, TARGET, schema, location or new_run_dir(spark, TARGET))
+    if not spark.catalog.tableExists(f"`{db}`.`{TARGET}`"):
+        return create_table(spark, db, TARGET, schema, location or new_run_dir(spark, TARGET))
+    found = spark.table(f"`{db}`.`{TARGET}`").schema
+    if [(f.name, f.dataType) for f in found] != [(f.name, f.dataType) for f in schema]:
+        raise ValueError(f"{db}.{TARGET} exists with another schema: {found.simpleString()}")
+    return f"{db}.{TARGET}"
 
 
 def append_by_name(df: DataFrame, table: str) -> None:
@@ -146,16 +150,16 @@ def trip_ordered_export(spark: SparkSession, tables_dir: str, *, output_path: st
     """
     trips = _trips(spark, tables_dir)
     out = output_path or new_run_dir(spark, "trip_ordered_export")
-    write_csv(trips, out, range_ordered=True, order=["tripid"], max_records_per_file=max_records_per_file)
-    return read_csv(spark, out, trips.schema)
+    files = write_csv(trips, out, range_ordered=True, order=["tripid"], max_records_per_file=max_records_per_file)
+    return read_csv(spark, files, trips.schema)
 
 
 def trip_json_export_by_zone(spark: SparkSession, tables_dir: str, *, output_path: str | None = None) -> DataFrame:
     """Every trip as JSON Lines in one folder per pick-up zone (hot zones split over tasks)."""
     trips = _trips(spark, tables_dir)
     out = output_path or new_run_dir(spark, "trip_json_export_by_zone")
-    write_json(trips, out, partition_by=["pulocationid"])
-    return read_json(spark, out, trips.schema)
+    files = write_json(trips, out, partition_by=["pulocationid"])
+    return read_json(spark, out, trips.schema, files)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -188,7 +192,7 @@ class IncrementalLoad:
 
     def run(self, source_dir: str, pattern: str) -> int:
         """Load new files; returns the number of files loaded by this run."""
-        files = [f for f in data_files(self.spark, source_dir) if fnmatch.fnmatch(f.rsplit("/", 1)[-1], pattern)]
+        files = data_files(self.spark, source_dir, pattern=pattern)
         new = sorted(set(files) - self.loaded_files())
         if not new:
             return 0

@@ -2,14 +2,15 @@
 
 Every job that writes files writes them under a *work root*: the folder named by the
 session's ``spark.checkpoint.dir``.  On a cluster that must be a shared file system
-(HDFS, object store); a machine-local folder would be lost with its executor.  Only a
-local-mode session without that setting gets a private folder of its own.
+(HDFS, object store); a machine-local folder would be lost with its executor.  Without the
+setting, jobs write beside the tables of the session's warehouse.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
+from collections.abc import Callable
+from fnmatch import fnmatch
 
 from pyspark.sql import SparkSession
 
@@ -30,9 +31,7 @@ def work_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if sc.getCheckpointDir():
         return sc.getCheckpointDir().rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError(f"set {_CONF} to a shared folder before running itemflow jobs")
-    sc.setCheckpointDir(tempfile.mkdtemp(prefix="itemflow-"))
+    sc.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_jobs")
     return sc.getCheckpointDir().rstrip("/")
 
 
@@ -65,8 +64,11 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
-def data_files(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
-    """Full paths of data files under ``path``, recursively, skipping ``_``/``.`` entries."""
+def data_files(spark: SparkSession, path: str, suffix: str = "", pattern: str = "*") -> list[str]:
+    """Full paths of data files under ``path``, recursively, skipping ``_``/``.`` entries.
+
+    ``pattern`` applies to the names directly under ``path``, of files and of folders of part files.
+    """
     fs, p = _fs(spark, path)
     if not fs.exists(p):
         return []
@@ -78,6 +80,23 @@ def data_files(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
         rel = str(st.getPath().toUri().getPath())[len(root):].lstrip("/")
         if any(part.startswith(("_", ".")) for part in rel.split("/")):
             continue
-        if rel.endswith(suffix):
+        if rel.endswith(suffix) and fnmatch(rel.split("/")[0], pattern):
             out.append(str(st.getPath()))
     return sorted(out)
+
+
+def files_written(spark: SparkSession, path: str, write: Callable[[], None]) -> list[str]:
+    """Run ``write`` and return the data files that it added under ``path``."""
+    before = set(data_files(spark, path))
+    write()
+    return sorted(set(data_files(spark, path)) - before)
+
+
+def mark_owner(spark: SparkSession, folder: str, owner: str) -> None:
+    """Record ``owner`` as the only writer of ``folder``; fail if another one is recorded."""
+    name = uuid.uuid5(uuid.NAMESPACE_URL, owner).hex
+    others = [n for n in list_names(spark, f"{folder}/_owner") if n != name]
+    if others:
+        raise ValueError(f"{folder} is written by another stream; {owner} would repeat its batch numbers")
+    fs, p = _fs(spark, f"{folder}/_owner/{name}")
+    fs.mkdirs(p)

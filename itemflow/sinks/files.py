@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from itemflow.runtime import files_written
+
 CSV_WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -42,8 +44,8 @@ CSV_READ_OPTIONS = {
 
 def write_csv(df: DataFrame, path: str, *, mode: str = "append", single_file: bool = False,
               order: Sequence[Column | str] | None = None, range_ordered: bool = False,
-              max_records_per_file: int | None = None) -> None:
-    """Write ``df`` as CSV under ``path``.
+              max_records_per_file: int | None = None) -> list[str]:
+    """Write ``df`` as CSV under ``path``; returns the files written.
 
     * ``single_file`` - gather every row into one file (one writing task; the file's lines follow
       ``order`` when given).  One shuffle; the sort runs in that single task and spills if needed.
@@ -64,7 +66,7 @@ def write_csv(df: DataFrame, path: str, *, mode: str = "append", single_file: bo
     writer = out.write.mode(mode).options(**CSV_WRITE_OPTIONS)
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", str(max_records_per_file))
-    writer.csv(path)
+    return files_written(df.sparkSession, path, lambda: writer.csv(path))
 
 
 def read_csv(spark: SparkSession, path: str | list[str], schema: T.StructType) -> DataFrame:
@@ -72,8 +74,8 @@ def read_csv(spark: SparkSession, path: str | list[str], schema: T.StructType) -
     return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
 
 
-def write_json(df: DataFrame, path: str, *, mode: str = "append", partition_by: Sequence[str] = ()) -> None:
-    """Write JSON Lines under ``path``, optionally one folder per value of ``partition_by``.
+def write_json(df: DataFrame, path: str, *, mode: str = "append", partition_by: Sequence[str] = ()) -> list[str]:
+    """Write JSON Lines under ``path``, optionally one folder per value of ``partition_by``; returns the files written.
 
     A partitioned write first rebalances rows on the partition columns; adaptive execution
     splits an oversized value (a hot key) over several tasks, so a key holding a large share
@@ -85,10 +87,15 @@ def write_json(df: DataFrame, path: str, *, mode: str = "append", partition_by:
     writer = out.write.mode(mode).option("ignoreNullFields", "true")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.json(path)
+    return files_written(df.sparkSession, path, lambda: writer.json(path))
+
 
+def read_json(spark: SparkSession, path: str, schema: T.StructType, files: list[str] | None = None) -> DataFrame:
+    """Read JSON Lines (and partition folders) with an explicit schema, columns in schema order.
 
-def read_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read JSON Lines (and partition folders) with an explicit schema, columns in schema order."""
-    df = spark.read.schema(schema).option("mode", "FAILFAST").json(path)
+    ``files`` limits the read to some of the files under ``path``.
+    """
+    if files == []:
+        return spark.createDataFrame([], schema)
+    df = spark.read.schema(schema).option("mode", "FAILFAST").option("basePath", path).json(files or path)
     return df.select(*[f.name for f in schema.fields])

@@ -20,7 +20,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from itemflow.runtime import list_names, path_exists
+from itemflow.runtime import list_names, mark_owner, path_exists
 
 Reduce = Callable[[DataFrame], DataFrame]
 
@@ -90,8 +90,13 @@ class MergeOnReadTable:
             return
         self.stored().write.parquet(f"{self.root}/base/upto={upto:012d}/{uuid.uuid4().hex}")
 
-    def foreach_batch(self, prepare: Reduce | None = None):
-        """A ``foreachBatch`` function appending each (prepared) batch, compacting periodically."""
+    def foreach_batch(self, prepare: Reduce | None = None, owner: str = ""):
+        """A ``foreachBatch`` function appending each (prepared) batch, compacting periodically.
+
+        ``owner`` is the stream's checkpoint.  Another checkpoint would number its batches anew and have
+        them taken for replays, so it is refused.
+        """
+        mark_owner(self.spark, self.root, owner)
 
         def write(batch: DataFrame, batch_id: int) -> None:
             rows = prepare(batch) if prepare else batch

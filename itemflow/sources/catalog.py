@@ -7,6 +7,8 @@ table's fields into a ``StructType`` on the driver is cheap and bounded by the c
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,9 +24,6 @@ TYPE_NAMES = {
     "variant": T.VariantType(),
 }
 
-# A column holds at most this many fields before we refuse to treat it as a schema.
-MAX_FIELDS = 10_000
-
 
 def spark_type(name: str) -> T.DataType:
     name = name.strip().lower()
@@ -42,16 +41,20 @@ def registered_fields(catalog: DataFrame, table: str) -> DataFrame:
 
 def registered_schema(catalog: DataFrame, table: str) -> T.StructType:
     """One table's registered schema, columns in position order."""
-    rows = registered_fields(catalog, table).orderBy("position").limit(MAX_FIELDS + 1).collect()
+    rows = registered_fields(catalog, table).orderBy("position").collect()
     if not rows:
         raise KeyError(f"table {table!r} is not registered")
-    if len(rows) > MAX_FIELDS:
-        raise ValueError(f"table {table!r} has more than {MAX_FIELDS} fields")
     return T.StructType([T.StructField(r["field"], spark_type(r["data_type"]), True) for r in rows])
 
 
 def type_ddl(dt: T.DataType) -> str:
-    return dt.simpleString() if not isinstance(dt, T.VariantType) else "variant"
+    """The type's text; member names that are not plain words are quoted."""
+    if isinstance(dt, T.StructType):
+        name = lambda n: n if re.fullmatch(r"\w+", n, re.ASCII) else "`" + n.replace("`", "``") + "`"
+        return "struct<" + ",".join(f"{name(f.name)}:{type_ddl(f.dataType)}" for f in dt.fields) + ">"
+    if isinstance(dt, T.ArrayType):
+        return f"array<{type_ddl(dt.elementType)}>"
+    return dt.simpleString()
 
 
 def schema_ddl(schema: T.StructType) -> str:
@@ -61,14 +64,19 @@ def schema_ddl(schema: T.StructType) -> str:
 def create_table(spark: SparkSession, database: str, table: str, schema: T.StructType, location: str,
                  properties: dict[str, str] | None = None) -> str:
     """Register an external Parquet table with the given schema at ``location``."""
-    props = ""
-    if properties:
-        props = " TBLPROPERTIES (" + ", ".join(f"'{k}'='{v}'" for k, v in properties.items()) + ")"
     name = f"`{database}`.`{table}`"
-    spark.sql(f"CREATE TABLE {name} ({schema_ddl(schema)}) USING parquet LOCATION '{location}'{props}")
+    spark.catalog.createTable(name, path=location, source="parquet", schema=schema)
+    if properties:
+        spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES (" + ", ".join(f"'{k}'='{v}'" for k, v in properties.items()) + ")")
     return f"{database}.{table}"
 
 
+def table_detail(spark: SparkSession, name: str, detail: str) -> str | None:
+    """One line of a catalog table's description, such as ``Location`` or ``Type``."""
+    rows = spark.sql(f"DESCRIBE FORMATTED {name}").where(F.col("col_name") == detail).collect()
+    return rows[-1]["data_type"] if rows else None
+
+
 FIELDS_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
     T.StructField("field", T.StringType()),

@@ -54,7 +54,7 @@ def validate_stream(spark: SparkSession, source_dir: str, output_dir: str, check
     schema = schema or spark.read.parquet(f"{source_dir}/{pattern}").schema
     table = validated_table(spark, output_dir, compact_every=compact_every)
     stream = landing_stream(spark, source_dir, pattern, schema, max_files_per_trigger)
-    run_until_caught_up(stream.writeStream.foreachBatch(table.foreach_batch(_arrived))
+    run_until_caught_up(stream.writeStream.foreachBatch(table.foreach_batch(_arrived, owner=checkpoint))
                         .option("checkpointLocation", checkpoint))
     return table
 
@@ -62,9 +62,9 @@ def validate_stream(spark: SparkSession, source_dir: str, output_dir: str, check
 def change_stream_validate(spark: SparkSession, tables_dir: str, *, output_dir: str | None = None,
                            checkpoint: str | None = None) -> DataFrame:
     """Validate change records as they land; valid and quarantined records by status."""
-    root = new_run_dir(spark, "change_stream_validate")
+    folder = output_dir or new_run_dir(spark, "change_stream_validate")
     schema = read_table(spark, tables_dir, "policy_changes").schema
-    table = validate_stream(spark, tables_dir, output_dir or f"{root}/validated", checkpoint or f"{root}/_checkpoint",
+    table = validate_stream(spark, tables_dir, folder, checkpoint or f"{folder}/_checkpoint",
                             schema=schema)
     return table.read().select("seq", "policy_id", "age_of_car", "op", "status", "n_copies")
 
@@ -86,7 +86,7 @@ def merge_stream(spark: SparkSession, source_dir: str, state_dir: str, checkpoin
     schema = schema or spark.read.parquet(f"{source_dir}/{pattern}").schema
     table = change_state_table(spark, state_dir, compact_every=compact_every)
     stream = landing_stream(spark, source_dir, pattern, schema, max_files_per_trigger)
-    run_until_caught_up(stream.writeStream.foreachBatch(table.foreach_batch())
+    run_until_caught_up(stream.writeStream.foreachBatch(table.foreach_batch(owner=checkpoint))
                         .option("checkpointLocation", checkpoint))
     return table
 
@@ -94,8 +94,8 @@ def merge_stream(spark: SparkSession, source_dir: str, state_dir: str, checkpoin
 def policy_change_stream_merge(spark: SparkSession, tables_dir: str, *, state_dir: str | None = None,
                                checkpoint: str | None = None) -> DataFrame:
     """Keep the current-item table up to date from the change feed read as a stream."""
-    root = new_run_dir(spark, "policy_change_stream_merge")
+    folder = state_dir or new_run_dir(spark, "policy_change_stream_merge")
     schema = read_table(spark, tables_dir, "policy_changes").schema
-    table = merge_stream(spark, tables_dir, state_dir or f"{root}/state", checkpoint or f"{root}/_checkpoint",
+    table = merge_stream(spark, tables_dir, folder, checkpoint or f"{folder}/_checkpoint",
                          schema=schema)
     return current_items(table.read()).select(*CURRENT_COLUMNS)

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 from itemflow.operators.conform import conform
 from itemflow.plans.trips import create_target, target_schema
 from itemflow.runtime import new_run_dir
+from itemflow.sources.catalog import table_detail
 from itemflow.sources.tables import read_table
 from itemflow.streaming.common import landing_stream, run_until_caught_up
 
@@ -34,10 +35,12 @@ def trip_stream_load(spark: SparkSession, tables_dir: str, *, target_dir: str |
     The target is registered as an external catalog table over the sink's folder; Spark reads
     such a folder through the sink's commit log, so the table shows committed batches only.
     """
-    root = new_run_dir(spark, "trip_stream_load")
     schema = read_table(spark, tables_dir, "taxi_trips").schema
     target = target_schema(spark, tables_dir)
-    folder = target_dir or f"{root}/trip_target"
-    load_stream(spark, tables_dir, folder, checkpoint or f"{root}/_checkpoint", target, schema=schema)
-    table = create_target(spark, target, database=database, location=folder)
+    table = create_target(spark, target, database=database, location=target_dir or new_run_dir(spark, "trip_stream_load"))
+    folder = table_detail(spark, table, "Location")
+    if target_dir and not folder.rstrip("/").endswith(target_dir.rstrip("/").split(":")[-1]):
+        raise ValueError(f"{table} lies in {folder}, not in {target_dir}")
+    load_stream(spark, tables_dir, folder, checkpoint or f"{folder}/_checkpoint", target, schema=schema)
+    spark.sql(f"REFRESH TABLE {table}")
     return spark.table(table)
