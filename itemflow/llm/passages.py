@@ -155,11 +155,15 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     distinct = found.groupBy("stretch_id", "anchor", "lead", "stretch").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last_doc"))
     distinct, places = save(distinct, "distinct"), save(found.select("stretch_id", "key", "doc_id", "start"), "places")
     discard(found)
-    crowded = distinct.groupBy("anchor").count().where(F.col("count") > ROWS_PER_TASK).select("anchor")
+    crowded = save(distinct.groupBy("anchor").count().where(F.col("count") > ROWS_PER_TASK).select("anchor"), "crowded")
+    none_crowded = crowded.isEmpty()  # then the stretches need not be shuffled to tell them apart
     shards = max(docs.sparkSession.sparkContext.defaultParallelism, distinct.count() // ROWS_PER_TASK)
-    runs = (distinct.join(crowded, "anchor", "left_anti").withColumn("shard", F.pmod("anchor", F.lit(shards))).groupBy("shard")
+    few = distinct if none_crowded else distinct.join(crowded, "anchor", "left_anti")
+    runs = (few.withColumn("shard", F.pmod("anchor", F.lit(shards))).groupBy("shard")
             .applyInPandas(lambda rows: first_holders(rows, length), "stretch_id long, from long, to long, first long"))
-    runs = save(runs.unionByName(_string_by_string(distinct.join(crowded, "anchor", "left_semi"), length)), "runs")
+    if not none_crowded:
+        runs = runs.unionByName(_string_by_string(distinct.join(crowded, "anchor", "left_semi"), length))
+    runs = save(runs, "runs")
     discard(distinct)
     span = F.struct((F.col("start") + F.col("from")).alias("from"), (F.col("start") + F.col("to") + length - 1).alias("to"))
     return (places.join(runs, "stretch_id").where("first < doc_id")
