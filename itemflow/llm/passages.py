@@ -78,7 +78,7 @@ def anchor_rows(docs: DataFrame, length: int) -> DataFrame:
 
 
 def shared_stretches(docs: DataFrame, length: int) -> DataFrame:
-    """The stretches around each document's shared anchors: ``(key, doc_id, anchor, start, lead, stretch)``.
+    """The stretches around each document's shared anchors: ``(key, doc_id, start, lead, stretch)``.
 
     ``start`` is the position in the document and ``lead`` the number of bytes before the anchor.
     """
@@ -89,16 +89,18 @@ def shared_stretches(docs: DataFrame, length: int) -> DataFrame:
                 anchor, start, end, at = find_anchors(np.frombuffer(text, np.uint8), length)
                 for k in np.flatnonzero(np.isin(anchor.view(np.int64), shared)):
                     s, e = int(start[k]), int(end[k])
-                    out.append((key, doc, int(anchor[k].view(np.int64)), s, int(at[k]) - s, text[s:e + length - 1]))
-            yield pd.DataFrame(out, columns=["key", "doc_id", "anchor", "start", "lead", "stretch"])
+                    out.append((key, doc, s, int(at[k]) - s, text[s:e + length - 1]))
+            yield pd.DataFrame(out, columns=["key", "doc_id", "start", "lead", "stretch"])
 
     anchors = save(anchor_rows(docs, length), "anchors")
     shared = save(anchors.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("anchor"),
                   "shared")
     of_docs = save(anchors.join(shared, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("shared")), "shared")
     discard(anchors, shared)
-    return docs.join(of_docs, "doc_id").mapInPandas(
-        cut, "key long, doc_id long, anchor long, start long, lead int, stretch binary")
+    found = save(docs.join(of_docs, "doc_id").mapInPandas(cut, "key long, doc_id long, start long, lead int, stretch binary"),
+                 "stretches")
+    discard(of_docs)
+    return found
 
 
 def _finer(order: np.ndarray, column: np.ndarray) -> np.ndarray:
@@ -151,20 +153,22 @@ def _string_by_string(stretches: DataFrame, length: int) -> DataFrame:
 
 def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     """Byte spans to remove, ``(key, spans array<struct<from,to>>)``, for ``docs(key, doc_id, text)`` with binary texts."""
-    found = save(shared_stretches(docs, length).withColumn("stretch_id", F.xxhash64("anchor", "lead", "stretch")), "stretches")
-    distinct = found.groupBy("stretch_id", "anchor", "lead", "stretch").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last_doc"))
-    distinct, places = save(distinct, "distinct"), save(found.select("stretch_id", "key", "doc_id", "start"), "places")
+    found, stretch_id = shared_stretches(docs, length), F.xxhash64("lead", "stretch").alias("stretch_id")
+    written = save(found.groupBy("lead", "stretch").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last_doc")), "distinct")
+    places = save(found.select(stretch_id, "key", "doc_id", "start"), "places")
     discard(found)
+    # hashes don't compress, so they are made anew on each read
+    distinct = written.select("*", stretch_id, F.xxhash64(F.substring("stretch", F.col("lead") + 1, F.lit(ANCHOR))).alias("anchor"))
     crowded = save(distinct.groupBy("anchor").count().where(F.col("count") > ROWS_PER_TASK).select("anchor"), "crowded")
     none_crowded = crowded.isEmpty()  # then the stretches need not be shuffled to tell them apart
     shards = max(docs.sparkSession.sparkContext.defaultParallelism, distinct.count() // ROWS_PER_TASK)
     few = distinct if none_crowded else distinct.join(crowded, "anchor", "left_anti")
-    runs = (few.withColumn("shard", F.pmod("anchor", F.lit(shards))).groupBy("shard")
+    runs = (few.withColumn("shard", F.pmod("anchor", F.lit(shards))).drop("anchor").groupBy("shard")
             .applyInPandas(lambda rows: first_holders(rows, length), "stretch_id long, from long, to long, first long"))
     if not none_crowded:
         runs = runs.unionByName(_string_by_string(distinct.join(crowded, "anchor", "left_semi"), length))
     runs = save(runs, "runs")
-    discard(distinct)
+    discard(written)
     span = F.struct((F.col("start") + F.col("from")).alias("from"), (F.col("start") + F.col("to") + length - 1).alias("to"))
     return (places.join(runs, "stretch_id").where("first < doc_id")
             .groupBy("key").agg(F.collect_list(span).alias("spans")))
