@@ -8,6 +8,8 @@ to ISO 8601 with an explicit offset before the cast, so the session time zone ne
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,14 +21,12 @@ def parse_datetime_utc(c: Column, fmt: str | None = None) -> Column:
     """Text -> TIMESTAMP (an instant), NULL unless one of the accepted layouts.
 
     With ``fmt`` (a Spark datetime pattern such as ``MM/dd/yyyy HH:mm``) the text is read in
-    that layout instead, as a UTC wall-clock time.
+    that layout instead, as a UTC wall-clock time unless the layout itself has an offset or zone.
     """
     if fmt is not None:
-        local = F.try_to_timestamp(c, F.lit(fmt))
-        seconds = (F.second(local).cast("decimal(8,6)")
-                   + (F.pmod(F.unix_micros(local), F.lit(1_000_000)) / F.lit(1_000_000)).cast("decimal(8,6)"))
-        return F.make_timestamp(F.year(local), F.month(local), F.dayofmonth(local), F.hour(local),
-                                F.minute(local), seconds, F.lit("UTC"))
+        if re.search("[VzOXxZ]", re.sub("'[^']*'", "", fmt)):
+            return F.try_to_timestamp(c, F.lit(fmt))
+        return F.try_to_timestamp(F.concat(c, F.lit(" +00:00")), F.lit(f"{fmt} XXX"))
     space = F.concat(F.regexp_replace(c, " ", "T"), F.lit("Z"))
     iso = F.when(c.rlike(r"(Z|[+-][0-9]{2}:[0-9]{2})$"), c).otherwise(F.concat(c, F.lit("Z")))
     text = F.when(c.rlike(SPACE_LAYOUT), space).when(c.rlike(ISO_LAYOUT), iso)

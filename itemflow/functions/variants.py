@@ -98,19 +98,39 @@ def json_value_text(v: Column) -> Column:
     return F.when(family_of(v) == "string", F.try_variant_get(v, "$", "string")).otherwise(F.to_json(v))
 
 
-def _canonical_value(v: Column) -> Column:
-    fam = family_of(v)
-    return (
-        F.when(fam.isNull(), F.lit("null"))
-        .when(fam == "long", F.concat(F.lit("long:"), F.try_variant_get(v, "$", "bigint").cast("string")))
-        .when(fam == "double", F.concat(F.lit("double:"), F.try_variant_get(v, "$", "double").cast("string")))
-        .otherwise(F.concat(fam, F.lit(":"), F.to_json(v)))
-    )
+# Pieces of JSON text without escaped quotes: strings, numbers, and anything between them.
+_PIECES = r'"[^"]*+"|[-0-9][-+0-9.eE]*+|[^"0-9-]++'
+
+
+def _marked(text: Column) -> Column:
+    """JSON text -> VARIANT in which each number, at any depth, is a string naming its family and value.
+
+    A parsed VARIANT no longer tells 3 from 3.0.  Strings and member names get a mark of their own (s), so
+    that none is taken for a number.
+    """
+    unescaped = F.replace(F.replace(text, F.lit("\\\\"), F.lit("\\u005c")), F.lit('\\"'), F.lit("\\u0022"))
+
+    def mark(piece: Column) -> Column:
+        double = (piece.try_cast("double") + F.lit(0.0)).cast("string")  # adding 0 makes -0.0 equal 0.0
+        return (F.when(piece.startswith('"'), F.concat(F.lit('"s'), F.substr(piece, F.lit(2))))
+                .when(piece.rlike("^[-0-9].*[.eE]"), F.concat(F.lit('"d'), double, F.lit('"')))
+                .when(piece == "-0", F.lit('"l0"'))
+                .when(piece.rlike("^[-0-9]"), F.concat(F.lit('"l'), piece, F.lit('"')))
+                .otherwise(piece))
+
+    pieces = F.regexp_extract_all(unescaped, F.lit(_PIECES), F.lit(0))
+    return F.try_parse_json(F.array_join(F.transform(pieces, mark), ""))
+
+
+def canonical_text(text: Column) -> Column:
+    """Text that is equal for two JSON objects exactly when they hold the same members with equal values.
+
+    Member order and spacing do not matter; 3, 3.0 and "3" differ at any depth, 100.0 and 1e2 do not.
+    """
+    return F.to_json(_marked(text))
 
 
-def canonical_object(obj: Column) -> Column:
-    """Text that is equal for two objects exactly when they hold the same members with equal
-    JSON values: member order and spacing do not matter, while 3, 3.0 and "3" differ."""
-    entries = F.map_entries(members_of(obj))
-    pairs = F.transform(entries, lambda e: F.struct(e["key"].alias("k"), _canonical_value(e["value"]).alias("v")))
-    return F.to_json(F.array_sort(pairs))
+def canonical_members(text: Column) -> Column:
+    """MAP of a JSON object's top-level members to the canonical text of their values."""
+    texts = F.transform_values(members_of(_marked(text)), lambda _, v: F.to_json(v))
+    return F.transform_keys(texts, lambda k, _: F.substr(k, F.lit(2)))

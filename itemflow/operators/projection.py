@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from itemflow.functions.numbers import decimal_text_to_double
 
@@ -22,30 +23,26 @@ def select_fields(df: DataFrame, paths: Sequence[str], *, missing: str = "fail")
     """
     if missing not in ("fail", "ignore"):
         raise ValueError("missing must be 'fail' or 'ignore'")
-    top = {c for c in df.columns}
-    out: list[Column] = []
-    nested: dict[str, list[str]] = {}
-    for p in paths:
-        head, _, rest = p.partition(".")
-        if head not in top:
+    tree: dict[str, dict] = {}  # members to keep of each column; none means all of it
+    for path in paths:
+        head, *rest = path.split(".")
+        if head not in df.columns:
             if missing == "fail":
-                raise KeyError(f"no such column: {p!r}")
+                raise KeyError(f"no such column: {path!r}")
             continue
-        if rest:
-            if head not in nested:
-                nested[head] = []
-                out.append(head)  # placeholder, replaced below
-            nested[head].append(rest)
-        else:
-            out.append(F.col(f"`{head}`"))
-    cols = []
-    for c in out:
-        if isinstance(c, str):
-            members = [F.col(f"`{c}`.{m}").alias(m.split(".")[-1]) for m in nested[c]]
-            cols.append(F.struct(*members).alias(c))
-        else:
-            cols.append(c)
-    return df.select(*cols)
+        whole, at = head in tree and not tree[head], tree.setdefault(head, {})
+        if not rest or whole:
+            tree[head] = {}
+        for member in rest if not whole else ():
+            at = at.setdefault(member, {})
+    return df.select(*(_pick(F.col(f"`{name}`"), members).alias(name) for name, members in tree.items()))
+
+
+def _pick(c: Column, members: dict[str, dict]) -> Column:
+    """The column, or if ``members`` names some, a struct of only those."""
+    if not members:
+        return c
+    return F.when(c.isNotNull(), F.struct(*(_pick(c.getField(m), below).alias(m) for m, below in members.items())))
 
 
 def below(df: DataFrame, column: str, bound: float) -> DataFrame:
@@ -66,15 +63,19 @@ def apply_mapping(df: DataFrame, mappings: Sequence[tuple[str, str, str, str]])
 
     Unlisted columns are dropped and output follows list order.  Conversions are those of a
     load (text to timestamp in the accepted layouts, numbers with ``try_cast``); a failed
-    conversion or an absent source column gives NULL.
+    conversion or an absent source column gives NULL.  A column that is not of its source type
+    raises ``ValueError``; integers of any width pass for one another.
     """
     from itemflow.operators.conform import convert
     from itemflow.sources.catalog import spark_type
 
     types = {f.name: f.dataType for f in df.schema.fields}
     cols = []
-    for src, _src_type, dst, dst_type in mappings:
-        target = spark_type(dst_type)
+    for src, src_type, dst, dst_type in mappings:
+        target, declared, found = spark_type(dst_type), spark_type(src_type), types.get(src)
+        if found is not None and found != declared and not (
+                isinstance(found, T.IntegralType) and isinstance(declared, T.IntegralType)):
+            raise ValueError(f"column {src!r} is {found.simpleString()}, not {src_type}")
         source = F.col(f"`{src}`") if src in types else F.lit(None)
         cols.append(convert(source, types.get(src), target).alias(dst))
     return df.select(*cols)

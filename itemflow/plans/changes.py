@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from itemflow.operators.schema import member_families, type_summary
 from itemflow.runtime import new_run_dir
 from itemflow.sinks.versioned import VersionedTable
-from itemflow.sources.changes import CHANGE_KEY, current_items, image_status, latest_change
+from itemflow.sources.changes import CHANGE_KEY, OPS, current_items, image_status, in_key_order, latest_change
 from itemflow.functions.variants import parse_object
 from itemflow.plans.items import _DUCK_FAMILY, _duck_is_object, _duck_text_member
 from itemflow.sources.tables import read_table
@@ -107,6 +107,31 @@ FROM chk
 """
 
 
+# Reference SQL (DuckDB): changes that do not fit their key's previous change.
+CHANGE_FEED_GAPS_SQL = """
+WITH once AS (SELECT DISTINCT seq, policy_id, age_of_car, op FROM policy_changes
+              WHERE op IN ('INSERT', 'MODIFY', 'REMOVE')),
+paired AS (SELECT *, lag(seq) OVER w AS previous_seq, lag(op) OVER w AS previous_op FROM once
+           WINDOW w AS (PARTITION BY policy_id, age_of_car ORDER BY seq))
+SELECT * FROM (
+  SELECT seq, policy_id, age_of_car, op, previous_seq,
+         CASE WHEN previous_op IS NULL AND op <> 'INSERT' THEN 'starts_midway'
+              WHEN op = 'INSERT' AND previous_op IN ('INSERT', 'MODIFY') THEN 'insert_on_existing'
+              WHEN op <> 'INSERT' AND previous_op = 'REMOVE' THEN 'change_on_removed' END AS problem
+  FROM paired) WHERE problem IS NOT NULL
+"""
+
+# Reference SQL (DuckDB): every version of every item with the time span in which it held.
+POLICY_HISTORY_SQL = """
+WITH once AS (SELECT DISTINCT seq, policy_id, age_of_car, op, new_image, event_time FROM policy_changes),
+spans AS (SELECT *, lead(event_time) OVER w AS valid_to,
+                 count(*) FILTER (WHERE op IS DISTINCT FROM 'REMOVE') OVER w AS version FROM once
+          WINDOW w AS (PARTITION BY policy_id, age_of_car ORDER BY seq))
+SELECT policy_id, age_of_car, version, seq, new_image, event_time AS valid_from, valid_to
+FROM spans WHERE op IS DISTINCT FROM 'REMOVE'
+"""
+
+
 def _changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "policy_changes")
 
@@ -179,17 +204,17 @@ def policy_changes_between(spark: SparkSession, tables_dir: str, *, t1: dt.datet
 
 
 def validate_changes(changes: DataFrame) -> DataFrame:
-    """One row per distinct seq with its status and the number of copies received."""
+    """One row per distinct seq with its image, status and the number of copies received."""
     per_seq = changes.groupBy("seq").agg(
         F.first("policy_id").alias("policy_id"), F.first("age_of_car").alias("age_of_car"),
         F.first("op").alias("op"), F.first("new_image").alias("new_image"),
         F.count(F.lit(1)).alias("n_copies"))
     status = image_status(F.col("op"), F.col("new_image"), F.col("policy_id"), F.col("age_of_car"))
-    return per_seq.select("seq", "policy_id", "age_of_car", "op", status.alias("status"), "n_copies")
+    return per_seq.select("seq", "policy_id", "age_of_car", "op", "new_image", status.alias("status"), "n_copies")
 
 
 def change_feed_validate(spark: SparkSession, tables_dir: str, *, quarantine_dir: str | None = None) -> DataFrame:
-    """Check every change record; records that cannot be applied go to a quarantine folder."""
+    """Check every change record; records that cannot be applied go, image included, to a quarantine folder."""
     checked = validate_changes(_changes(spark, tables_dir))
     out = quarantine_dir or new_run_dir(spark, "change_quarantine")
     checked.write.partitionBy("status").parquet(out)
@@ -226,3 +251,24 @@ def feed_lag(changes: DataFrame, late_after_seconds: float = 3600.0, accuracy: i
 def change_feed_lag(spark: SparkSession, tables_dir: str, *, late_after_seconds: float = 3600.0) -> DataFrame:
     """How late the change feed lands: per UTC landing day, changes, late ones and lag percentiles."""
     return feed_lag(_changes(spark, tables_dir), late_after_seconds)
+
+
+def change_feed_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Changes that cannot follow their key's previous change, a sign that the feed has lost records."""
+    known = _changes(spark, tables_dir).where(F.col("op").isin(*OPS)).select("seq", *CHANGE_KEY, "op")
+    op, previous = F.col("op"), F.col("previous.op")
+    problem = (F.when(previous.isNull() & (op != "INSERT"), "starts_midway")
+               .when((op == "INSERT") & previous.isin("INSERT", "MODIFY"), "insert_on_existing")
+               .when((op != "INSERT") & (previous == "REMOVE"), "change_on_removed"))
+    return (in_key_order(known, "op").select("seq", *CHANGE_KEY, "op", F.col("previous.seq").alias("previous_seq"), problem.alias("problem"))
+            .where("problem is not null"))
+
+
+def policy_history(spark: SparkSession, tables_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Write every version of every policy item, with the time span in which it held, to ``output_dir``."""
+    changes = _changes(spark, tables_dir).select("seq", *CHANGE_KEY, "op", "new_image", "event_time")
+    versions = in_key_order(changes, "event_time").where(~F.col("op").eqNullSafe(F.lit("REMOVE"))).select(
+        *CHANGE_KEY, "version", "seq", "new_image", F.col("event_time").alias("valid_from"), F.col("following.event_time").alias("valid_to"))
+    out = output_dir or new_run_dir(spark, "policy_history")
+    versions.write.parquet(out)
+    return spark.read.schema(versions.schema).parquet(out)

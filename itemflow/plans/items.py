@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from itemflow.functions.variants import (
-    canonical_object,
+    canonical_members,
+    canonical_text,
     family_of,
     json_value_text,
     member,
@@ -173,6 +174,7 @@ INGEST_SCHEMA = T.StructType([
     T.StructField("policy_id", T.StringType()),
     T.StructField("age_of_car", T.StringType()),
     T.StructField("item", T.VariantType()),
+    T.StructField("text", T.StringType()),
     T.StructField("status", T.StringType()),
 ])
 
@@ -194,11 +196,12 @@ def _registered_order(spark: SparkSession, tables_dir: str) -> list[str]:
 
 def ingest(spark: SparkSession, lines: DataFrame, output_dir: str) -> tuple[DataFrame, DataFrame]:
     """Write valid lines to ``<output_dir>/valid`` and the others, with their reason, to
-    ``<output_dir>/quarantine``; return both as read back.  Together they are the distinct lines."""
-    tagged = ingest_lines(lines)
+    ``<output_dir>/quarantine``; return both as read back.  Together they are the distinct lines.
+    Rejected lines keep their text in the quarantine."""
+    tagged = ingest_lines(lines, keep=("text",))
     tagged.write.partitionBy("status").parquet(f"{output_dir}/lines")
-    written = spark.read.schema(INGEST_SCHEMA).parquet(f"{output_dir}/lines").select(*INGEST_COLUMNS)
-    valid = written.filter(F.col("status") == VALID)
+    written = spark.read.schema(INGEST_SCHEMA).parquet(f"{output_dir}/lines").select(*INGEST_COLUMNS, "text")
+    valid = written.filter(F.col("status") == VALID).drop("text")
     quarantine = written.filter(F.col("status") != VALID)
     return valid, quarantine
 
@@ -211,7 +214,7 @@ def policy_item_ingest(spark: SparkSession, tables_dir: str, *, output_dir: str
     """
     out = output_dir or new_run_dir(spark, "policy_item_ingest")
     valid, quarantine = ingest(spark, _lines(spark, tables_dir), out)
-    return valid.unionByName(quarantine)
+    return valid.unionByName(quarantine.drop("text"))
 
 
 def ingest_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -524,8 +527,8 @@ def export_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     items = keyed_items(_lines(spark, tables_dir))
     per_file = (items.groupBy(*ITEM_KEY, "export_file")
-                .agg(F.max_by(F.struct("line_no", "item"), F.col("line_no")).alias("w"))
-                .select(*ITEM_KEY, "export_file", canonical_object(F.col("w.item")).alias("canon")))
+                .agg(F.max_by(F.struct("line_no", "text"), F.col("line_no")).alias("w"))
+                .select(*ITEM_KEY, "export_file", canonical_text(F.col("w.text")).alias("canon")))
     first_file = _lines(spark, tables_dir).agg(F.min("export_file")).first()[0]
     w = Window.partitionBy(*ITEM_KEY).orderBy("export_file")
     prev = per_file.withColumn("prev", F.lag("canon").over(w))
@@ -534,3 +537,23 @@ def export_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
               .otherwise(F.lit("updated")))
     return (prev.filter(F.col("export_file") != F.lit(first_file))
             .select("export_file", *ITEM_KEY, change.alias("change")))
+
+
+def item_key_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per policy key, its exported versions in file order, with the members that changed at each step.
+
+    A key has at most one row per export file, so the window per key is bounded by the number of exports.
+    A member that is null differs from an absent one.
+    """
+    items = keyed_items(_lines(spark, tables_dir))
+    line = F.max_by(F.struct("line_no", "exported_at", "item", "text"), F.col("line_no")).alias("w")
+    per_file = (items.groupBy(*ITEM_KEY, "export_file").agg(line).select(*ITEM_KEY, "export_file", "w.*")
+                .withColumn("now", canonical_members(F.col("text"))).drop("text"))
+    in_order = Window.partitionBy(*ITEM_KEY).orderBy("export_file")
+    steps = per_file.withColumns({"step": F.row_number().over(in_order).cast("long"), "before": F.lag("now").over(in_order)})
+    now, before = F.col("now"), F.coalesce("before", F.create_map().cast("map<string,string>"))
+    differs = F.filter(F.array_union(F.map_keys(now), F.map_keys(before)),
+                       lambda k: ~F.try_element_at(now, k).eqNullSafe(F.try_element_at(before, k)))
+    steps = steps.withColumn("changed_fields", F.array_sort(differs))
+    change = (F.when(F.col("step") == 1, "inserted").when(F.size("changed_fields") == 0, "unchanged").otherwise("updated"))
+    return steps.select(*ITEM_KEY, "step", "export_file", "line_no", "exported_at", change.alias("change"), "changed_fields", "item")

@@ -6,7 +6,7 @@ key is ``(policy_id, age_of_car)`` as exact text, and ``seq`` orders changes - n
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from itemflow.functions.variants import member, parse_object, variant_to_string
@@ -45,6 +45,28 @@ def latest_change(changes: DataFrame, columns: tuple[str, ...] = ("seq", "op", "
             .select(*CHANGE_KEY, *[F.col(f"_latest.{c}").alias(c) for c in columns]))
 
 
+def in_key_order(changes: DataFrame, *columns: str) -> DataFrame:
+    """Distinct changes with their neighbours in their key's seq order.
+
+    Adds ``previous`` and ``following`` (structs of seq and ``columns``, NULL at the ends) and ``version``, the
+    number of the key's changes up to this one that are not REMOVEs.  A key's changes are dealt out by
+    stretches of 2^20 seqs, whose last and first changes and counts are then linked, so that a key with very
+    many changes does not land in one task.
+    """
+    step, stretch = F.struct("seq", *columns), [*CHANGE_KEY, "_stretch"]
+    kept = F.when(~F.col("op").eqNullSafe(F.lit("REMOVE")), 1)
+    once = changes.dropDuplicates(["seq"]).withColumn("_stretch", F.shiftright("seq", 20))
+    inner, outer = Window.partitionBy(*stretch).orderBy("seq"), Window.partitionBy(*CHANGE_KEY).orderBy("_stretch")
+    ends = (once.groupBy(*stretch).agg(F.min_by(step, "seq").alias("first"), F.max_by(step, "seq").alias("last"), F.count(kept).alias("n"))
+            .select(*stretch, F.lag("last").over(outer).alias("_last"), F.lead("first").over(outer).alias("_first"),
+                    (F.sum("n").over(outer) - F.col("n")).alias("_n")))
+    return (once.withColumns({"previous": F.lag(step).over(inner), "following": F.lead(step).over(inner), "version": F.count(kept).over(inner)})
+            .join(ends, stretch)
+            .withColumns({"previous": F.coalesce("previous", "_last"), "following": F.coalesce("following", "_first"),
+                          "version": F.col("version") + F.col("_n")})
+            .drop("_stretch", "_last", "_first", "_n"))
+
+
 def current_items(latest: DataFrame) -> DataFrame:
     """Keys whose latest change is not a REMOVE."""
     return latest.filter(F.col("op") != "REMOVE")

@@ -53,12 +53,14 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 def ingest_lines(lines: DataFrame, *, keep: tuple[str, ...] = (), already_distinct: bool = False) -> DataFrame:
     """Distinct lines with ``policy_id``, ``age_of_car``, ``item`` and ``status``.
 
-    ``keep`` names extra columns to carry (``text``, ``exported_at``, ``copies``); pass
+    ``keep`` names extra columns to carry (``text`` of rejected lines, ``exported_at``, ``copies``); pass
     ``already_distinct`` when copies were collapsed before (e.g. by :func:`distinct_lines`).
     """
     # Lines are parsed before copies collapse, so the parse runs on the map side of one shuffle
     # that both sides of the key check share.
-    parsed = parse_lines(lines) if already_distinct else parse_lines(lines).dropDuplicates(LINE_ID)
+    parsed = parse_lines(lines).withColumn("text", F.when(F.col("item").isNull(), F.col("text")))
+    if not already_distinct:
+        parsed = parsed.dropDuplicates(LINE_ID)
     prior = F.when(F.col("item").isNull(), F.lit(REJECTED))
     tagged = tag_keys(parsed, ITEM_KEY, within=["export_file"], prior_status=prior)
     return tagged.select(*INGEST_COLUMNS, *keep)

@@ -127,3 +127,20 @@ def test_compact_in_two_parts_equals_once(spark, each_tables, scratch):
     two = C.merge_changes(spark, changes.filter(F.col("loaded_at") > middle), table)
     once = C.merge_changes(spark, changes, VersionedTable(spark, os.path.join(scratch, "one"), C.COMPACT_SCHEMA))
     assert rows_of(two) == rows_of(once)
+
+
+def test_gaps_and_history_match_reference_sql(spark, each_tables, scratch):
+    assert rows_of(C.change_feed_gaps(spark, each_tables)) == duck_rows(
+        each_tables, f"SELECT seq, policy_id, age_of_car, op, previous_seq, problem FROM ({C.CHANGE_FEED_GAPS_SQL})", ["policy_changes"])
+    assert rows_of(C.policy_history(spark, each_tables, output_dir=os.path.join(scratch, "history"))) == duck_rows(
+        each_tables, C.POLICY_HISTORY_SQL, ["policy_changes"])
+
+
+def test_changes_of_a_key_are_linked_across_stretches(spark):
+    from itemflow.sources.changes import in_key_order
+    # Made-up changes far apart in seq, one of them delivered twice.
+    rows = [(1, "A", "1", "INSERT"), (2, "A", "1", "MODIFY"), (2, "A", "1", "MODIFY"), (3 << 20, "A", "1", "REMOVE"),
+            (9 << 20, "A", "1", "INSERT"), (5, "B", "1", "INSERT")]
+    got = in_key_order(spark.createDataFrame(rows, "seq long, policy_id string, age_of_car string, op string"), "op")
+    assert {r.seq: (r.previous and r.previous.seq, r.following and r.following.seq, r.version) for r in got.collect()} == {
+        1: (None, 2, 1), 2: (1, 3 << 20, 2), 3 << 20: (2, 9 << 20, 2), 9 << 20: (3 << 20, None, 3), 5: (None, None, 1)}

@@ -32,5 +32,8 @@ def test_holdout_rows_are_not_trained_on(spark):
         claim = (i % 2) if holdout else int(i % 7 == 0)
         rows.append((pid, "0.5", float(i % 13), i % 5 + 1, "M1", claim, "A"))
     df = spark.createDataFrame(rows, P.POLICY_SCHEMA)
-    scored = M.score_claims(M.claim_features(df))
-    assert scored.count() == 400
+    turned = df.withColumn("is_claim", F.when(M.is_holdout(), 1 - F.col("is_claim")).otherwise(F.col("is_claim")).cast("int"))
+    scores = [{r.policy_id: round(r.claim_probability, 6) for r in M.score_claims(M.claim_features(d)).collect()}
+              for d in (df, turned.to(df.schema))]
+    assert len(scores[0]) == 400
+    assert scores[0] == scores[1]  # the holdout's labels make no difference

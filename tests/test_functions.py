@@ -11,7 +11,7 @@ from itemflow.functions import (
     variant_to_double,
     variant_to_long,
 )
-from itemflow.functions.variants import canonical_object, json_value_text, member
+from itemflow.functions.variants import canonical_members, canonical_text, json_value_text, member
 
 
 def col_values(spark, values, expr, dtype="string"):
@@ -71,25 +71,33 @@ def test_parse_object_and_families(spark):
     assert list(texts) == ["7", "7", "[1]", '{"y":1}']
 
 
-def test_canonical_object(spark):
+def test_canonical_text(spark):
     # Made-up items: same members in another order and spacing are equal; 3, 3.0 and "3" differ.
     rows = ['{"a":3,"b":"x"}', '{ "b" : "x", "a" : 3 }', '{"a":3.0,"b":"x"}', '{"a":"3","b":"x"}',
             '{"a":3,"b":"x","c":null}', '{"a":7.5}', '{"a":7.50}']
-    canon = col_values(spark, rows, lambda c: canonical_object(parse_object(c)))
+    canon = col_values(spark, rows, canonical_text)
     assert canon[0] == canon[1]
     assert len({canon[0], canon[2], canon[3], canon[4]}) == 4
     assert canon[5] == canon[6]
+    nested = col_values(spark, ['{"a":[{"n":3}]}', '{"a":[{"n":3.0}]}', '{"a":[{"n":30e-1}]}', '{"a":[{"n":"3"}]}', '{"a":[{"n":"l3"}]}',
+                                r'{"a":"say \"3\" \\"}', r'{"a":"say \"3.0\" \\"}', r'{"\u0061":"say \u00223\" \\"}'], canonical_text)
+    assert nested[1] == nested[2] and nested[5] == nested[7]
+    assert len(set(nested)) == 6
+    members = col_values(spark, ['{"b":null,"a":-0}'], canonical_members)
+    assert set(members[0]) == {"a", "b"} and members[0]["b"] == "null"
 
 
 def test_datetime_with_explicit_format(spark):
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
-        df = spark.createDataFrame([("01/02/2026 03:04",), ("13/45/2026 03:04",), (None,)], "v string")
+        # the second is an hour that New York's clocks skip
+        df = spark.createDataFrame([("01/02/2026 03:04",), ("03/08/2026 02:30",), ("13/45/2026 03:04",), (None,)], "v string")
         got = [r[0] for r in df.select(F.unix_timestamp(parse_datetime_utc(F.col("v"), "MM/dd/yyyy HH:mm")))
                .collect()]
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
-    assert got == [int(dt.datetime(2026, 1, 2, 3, 4, tzinfo=dt.timezone.utc).timestamp()), None, None]
+    want = [dt.datetime(2026, 1, 2, 3, 4, tzinfo=dt.timezone.utc), dt.datetime(2026, 3, 8, 2, 30, tzinfo=dt.timezone.utc)]
+    assert got == [*(int(t.timestamp()) for t in want), None, None]
 
 
 def test_select_fields_and_apply_mapping(spark):
@@ -107,3 +115,8 @@ def test_select_fields_and_apply_mapping(spark):
                                 ("gone", "string", "gone", "bigint")])
     assert mapped.columns == ["b_num", "a_text", "gone"]
     assert tuple(mapped.first()) == (2.5, "1", None)
+    with pytest.raises(ValueError):
+        apply_mapping(df, [("b", "long", "b_num", "double")])
+    deep = spark.sql("SELECT named_struct('p', named_struct('q', 1, 'r', 2), 'x', 3) AS s")
+    assert select_fields(deep, ["s.p.q"]).schema.simpleString() == "struct<s:struct<p:struct<q:int>>>"
+    assert select_fields(deep, ["s.p.q", "s"]).schema == deep.select("s").schema

@@ -88,11 +88,9 @@ def test_item_scan_and_make_struct(spark, tables):
     made = I.item_make_struct(spark, tables)
     assert [c for c in made.columns if c not in ("export_file", "line_no")] == ["policy_tenure", "make", "is_claim"]
     make = made.select("make.*")
-    set_count = sum(F.col(c).isNotNull().cast("int") for c in make.columns)
     counts = made.filter(F.col("make").isNotNull()).select(sum(
         F.col(f"make.{c}").isNotNull().cast("int") for c in make.columns).alias("n")).distinct().collect()
     assert [r["n"] for r in counts] == [1]
-    assert set_count is not None
 
 
 def test_match_catalog_conversions(spark, scratch):
@@ -331,3 +329,28 @@ def test_export_upsert_in_two_steps_equals_one(spark, each_tables, scratch):
     two_steps = I.upsert_exports(spark, late, stepwise).select(*I.ITEM_KEY, "export_file", "line_no")
     at_once = I.upsert_exports(spark, lines, VersionedTable(spark, os.path.join(scratch, "once"), I.UPSERT_SCHEMA))
     assert rows_of(two_steps) == rows_of(at_once.select(*I.ITEM_KEY, "export_file", "line_no"))
+
+
+def test_quarantine_keeps_the_text_of_rejected_lines(spark, scratch):
+    # Made-up lines: one item and one broken line.
+    lines_folder(spark, scratch, ['{"policy_id":"A","age_of_car":"1"}', '{"policy_id":'])
+    valid, quarantine = I.ingest(spark, spark.read.parquet(f"{scratch}/policy_items.parquet"), f"{scratch}/out")
+    assert valid.count() == 1
+    assert [(r["status"], r["text"]) for r in quarantine.collect()] == [("rejected", '{"policy_id":')]
+
+
+def test_item_key_history_matches_brute_force(spark, each_tables):
+    last = {}
+    for (file, line), (pid, age, obj, status) in sorted(brute.ingest(each_tables).items()):
+        if status not in ("rejected", "missing_key"):
+            last[pid, age, file] = (line, obj)
+    want, before = {}, {}
+    for (pid, age, file), (line, obj) in sorted(last.items()):
+        now = {k: brute.canon(v) for k, v in obj.items()}
+        step, old = before.get((pid, age), (0, {}))
+        changed = sorted(k for k in now.keys() | old.keys() if k not in now or k not in old or now[k] != old[k])
+        want[pid, age, file] = (step + 1, line, "inserted" if not step else "updated" if changed else "unchanged", changed)
+        before[pid, age] = (step + 1, now)
+    got = I.item_key_history(spark, each_tables).drop("item").collect()
+    assert {(r.policy_id, r.age_of_car, r.export_file): (r.step, r.line_no, r.change, r.changed_fields) for r in got} == want
+    assert len(got) == len(want)
