@@ -11,6 +11,9 @@ import os
 import zlib
 from array import array
 from collections.abc import Iterator
+from functools import cache
+from string import punctuation
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -21,8 +24,10 @@ from itemflow.llm.common import running_total, save
 
 #: Part of a sequence that may stay unused in a class before a piece is cut to fit.
 SLACK = 1 / 64
-#: Tokens of words seen by a worker; when so many words are known, it starts anew.
+#: Words whose tokens a worker remembers; when it knows so many, it starts anew.
 KNOWN_WORDS = 700_000
+#: Byte-level vocabularies write each byte as a character: these bytes, which don't print, as later ones.
+BYTE_CHARACTERS = {byte: byte + 162 for byte in range(127, 161)} | {173: 323}
 _PIECES = "row long, doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
@@ -40,51 +45,55 @@ def cut(tokens: int, capacity: int) -> list[int]:
     return lengths
 
 
-class WordTokenizer:
+class WordTokenizer(dict):
     """Token ids of texts, word by word: this kind of vocabulary never joins text across white space.
 
-    It ignores case and splits letters from signs, so words are looked up in lower case and without the full
-    stops and commas after them where that surely gives the same ids.
+    It ignores case and splits letters from signs.  Words of letters, with or without signs after them, are
+    therefore looked up in lower case and go straight to the vocabulary's merges; the others, where that
+    might give other ids, go through all its steps.  As a dictionary it holds the ids of the words it met.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # each task has one core; idle threads would spin
         from tokenizers import Tokenizer
 
-        self.model, self.known, self.plain = Tokenizer.from_file(path), {}, {}
-
-    def _learn(self, words: set[str]) -> None:
-        parts = []
-        for word in words:
-            core = word.rstrip(".,")
-            if core.isalpha() and "\u03a3" not in core:  # a capital sigma's lower case depends on its place
-                parts.append((word, core.lower(), word[len(core):]))
-            else:
-                parts.append((word, word, ""))
-        new = list({x for _, core, tail in parts for x in (core, tail) if x not in self.plain})
-        for word, got in zip(new, self.model.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.plain[word] = array("I", got.ids).tobytes()
-        self.known.update((word, self.plain[core] + self.plain[tail]) for word, core, tail in parts)
-
-    def __call__(self, texts: list[str]) -> Iterator[np.ndarray]:
-        for k in range(0, len(texts), 200):  # new words of many texts are encoded together
-            split = [text.replace("\n", " ").split(" ") for text in texts[k:k + 200]]
-            words = set().union(*split)
-            missing = {w for w in words if w not in self.known}
-            if missing and len(self.known) > KNOWN_WORDS:
-                self.known, self.plain, missing = {}, {}, words
-            self._learn(missing)
-            for text in split:
-                yield np.frombuffer(b"".join(map(self.known.__getitem__, text)), "<u4")
+        self.whole = Tokenizer.from_file(path)
+        self.merges = self.whole.model
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= KNOWN_WORDS:
+            self.clear()
+        core = word.rstrip(punctuation)
+        lower = core.lower()
+        # A capital sigma's lower case depends on its place; some letters turn into a letter and a mark.
+        if not (core.isalpha() and lower.isalpha() and "\u03a3" not in core and is_normalized("NFC", core)):
+            ids = array("I", self.whole.encode(word, add_special_tokens=False).ids).tobytes()
+        elif word != lower:
+            ids = self[lower] + (self[word[len(core):]] if len(core) < len(word) else b"")
+        else:
+            found = self.merges.tokenize(word.encode().decode("latin-1").translate(BYTE_CHARACTERS))
+            ids = array("I", [token.id for token in found]).tobytes()
+        self[word] = ids
+        return ids
+
+    def encode(self, text: str) -> np.ndarray:
+        return np.frombuffer(b"".join(map(self.__getitem__, text.replace("\n", " ").split(" "))), "<u4")
+
+
+@cache
+def word_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer for all tasks of a worker process, so that each finds the words of those before it."""
+    return WordTokenizer(path)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> DataFrame:
     """Tokenise each row of ``docs(doc_id, text)``, add ``end_id`` and cut it: one row per piece."""
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = WordTokenizer(tokenizer)
+        words = word_tokenizer(tokenizer)
         for batch in batches:
             out = []
-            for row, doc, ids in zip(batch["row"], batch["doc_id"], encode(batch["text"].tolist()), strict=True):
+            for row, doc, text in zip(batch["row"], batch["doc_id"], batch["text"], strict=True):
+                ids = words.encode(text)
                 data, start, doc = ids.tobytes() + np.uint32(end_id).tobytes(), 0, None if pd.isna(doc) else int(doc)
                 for length in cut(len(ids) + 1, capacity):
                     out.append((row, doc, start, length, zlib.crc32(data[4 * start:4 * (start + length)]), len(ids) + 1))
