@@ -31,3 +31,8 @@ def parse_datetime_utc(c: Column, fmt: str | None = None) -> Column:
     iso = F.when(c.rlike(r"(Z|[+-][0-9]{2}:[0-9]{2})$"), c).otherwise(F.concat(c, F.lit("Z")))
     text = F.when(c.rlike(SPACE_LAYOUT), space).when(c.rlike(ISO_LAYOUT), iso)
     return text.try_cast("timestamp")
+
+
+def utc_date(c: Column) -> Column:
+    """The UTC calendar day of an instant, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(c) / 86400).cast("int"))

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from itemflow.functions.numbers import decimal_text_to_double, integer_text_to_long
 from itemflow.functions.variants import (
     canonical_members,
     canonical_text,
@@ -18,18 +19,30 @@ from itemflow.functions.variants import (
     variant_to_long,
     variant_to_string,
 )
+from itemflow.operators.conform import conform, convert
 from itemflow.operators.keys import VALID
+from itemflow.operators.ordering import text_desc
+from itemflow.operators.projection import below, select_fields
 from itemflow.operators.schema import (
+    FAMILY_TYPE,
     discovered_schema,
     family_summary,
     member_families,
     schema_from_summary,
     type_summary,
 )
-from itemflow.runtime import new_run_dir
+from itemflow.plans.policies import AGE_BOUND, EXPORT_COLUMNS, EXPORT_SCHEMA
+from itemflow.runtime import files_written, new_run_dir
 from itemflow.sinks.files import read_csv, write_csv
 from itemflow.sinks.versioned import VersionedTable
-from itemflow.sources.catalog import FieldRegistry, registered_fields, registered_schema
+from itemflow.sources.catalog import (
+    FieldRegistry,
+    create_table,
+    registered_fields,
+    registered_schema,
+    spark_type,
+    table_detail,
+)
 from itemflow.sources.items import (
     INGEST_COLUMNS,
     ITEM_KEY,
@@ -39,7 +52,7 @@ from itemflow.sources.items import (
     ingest_lines,
     parse_lines,
 )
-from itemflow.sources.tables import read_table
+from itemflow.sources.tables import bind_tables, create_database, read_table
 
 POLICY_SOURCE = "demo_policy_source"
 # Documented members of a policy item, in the layout the store exports them; discovered fields
@@ -168,6 +181,38 @@ objs AS (SELECT export_file, line_no, item FROM lines WHERE {_duck_is_object("it
     _duck_failures("is_claim", "bigint", _duck_long("item", "is_claim")),
 ])
 
+# Reference SQL (DuckDB): items loaded through the default mapping; a value of another family than its source type is NULL.
+ITEM_MAPPING_LOAD_SQL = f"""
+WITH lines AS (SELECT DISTINCT export_file, line_no, item FROM policy_items),
+objs AS (SELECT export_file, line_no, item FROM lines WHERE {_duck_is_object("item")}),
+texts AS (SELECT *, {_duck_text_member("item", "age_of_car")} AS age FROM objs)
+SELECT export_file, line_no, {_duck_text_member("item", "policy_id")} AS policy_id,
+       CASE WHEN regexp_full_match(age, '\\s*[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*')
+            THEN TRY_CAST(trim(age) AS DOUBLE) END AS age_of_car,
+       CASE WHEN json_type(item, '$.policy_tenure') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+            THEN CAST(json_extract(item, '$.policy_tenure') AS DOUBLE) END AS policy_tenure,
+       CASE WHEN json_type(item, '$.make') IN ('BIGINT', 'UBIGINT')
+            THEN TRY_CAST(json_extract(item, '$.make') AS BIGINT) END AS make,
+       {_duck_text_member("item", "make")} AS make_text, {_duck_text_member("item", "model")} AS model,
+       CASE WHEN json_type(item, '$.is_claim') IN ('BIGINT', 'UBIGINT')
+            THEN TRY_CAST(json_extract(item, '$.is_claim') AS BIGINT) END AS is_claim
+FROM texts
+"""
+
+# Reference SQL (DuckDB): current items of young cars, in registered types.
+STORE_EXPORT_SQL = f"""
+WITH objs AS (SELECT export_file, line_no, item, {_duck_text_member("item", "policy_id")} AS policy_id,
+                     {_duck_text_member("item", "age_of_car")} AS age_of_car
+              FROM policy_items WHERE {_duck_is_object("item")}),
+latest AS (SELECT * FROM objs WHERE policy_id <> '' AND age_of_car <> ''
+           QUALIFY row_number() OVER (PARTITION BY policy_id, age_of_car ORDER BY export_file DESC, line_no DESC) = 1)
+SELECT policy_id, {_duck_double("item", "policy_tenure")} AS policy_tenure, {_duck_long("item", "make")} AS make,
+       {_duck_text_member("item", "model")} AS model, age_of_car, {_duck_long("item", "is_claim")} AS is_claim
+FROM latest
+WHERE regexp_full_match(age_of_car, '\\s*[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*')
+  AND TRY_CAST(trim(age_of_car) AS DOUBLE) < 0.7
+"""
+
 INGEST_SCHEMA = T.StructType([
     T.StructField("export_file", T.StringType()),
     T.StructField("line_no", T.LongType()),
@@ -461,6 +506,55 @@ def item_conversion_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return conversion_failures(counted_objects(_lines(spark, tables_dir)), schema)
 
 
+#: What a load takes from policy items: member, source type, column, target type.
+ITEM_MAPPING = [
+    ("policy_id", "string", "policy_id", "string"),
+    ("age_of_car", "string", "age_of_car", "double"),
+    ("policy_tenure", "double", "policy_tenure", "double"),
+    ("make", "long", "make", "long"),
+    ("make", "string", "make_text", "string"),
+    ("model", "string", "model", "string"),
+    ("is_claim", "long", "is_claim", "long"),
+]
+
+
+def map_items(objects: DataFrame, mapping: list[tuple[str, str, str, str]]) -> DataFrame:
+    """Columns picked from items by member and source type, then converted to their target types.
+
+    A value of another family than the source type is NULL, never converted; ``double`` also takes integers.
+    """
+    cols = []
+    for name, source, column, target in mapping:
+        source_type, target_type = spark_type(FAMILY_TYPE.get(source, source)), spark_type(FAMILY_TYPE.get(target, target))
+        v = member_or_null(F.col("item"), name)
+        fits = family_of(v).isin(["double", "long"] if source == "double" else [source])
+        value = F.when(fits, F.try_variant_get(v, "$", source_type.simpleString()))
+        if source == "string" and target == "double":
+            value = decimal_text_to_double(value)
+        elif source == "string" and target == "long":
+            value = integer_text_to_long(value)
+        else:
+            value = convert(value, source_type, target_type)
+        cols.append(value.alias(column))
+    return objects.select(*LINE_ID, *cols)
+
+
+def item_mapping_load(spark: SparkSession, tables_dir: str, *, mapping: list[tuple[str, str, str, str]] | None = None,
+                      database: str | None = None, table: str = "policy_item_values") -> DataFrame:
+    """Append exported items to a typed table through a mapping; returns the rows that this run loaded.
+
+    The table is created if it is absent.  Columns are matched by name.
+    """
+    rows = map_items(counted_objects(_lines(spark, tables_dir)), mapping or ITEM_MAPPING)
+    database = database or create_database(spark, "load")
+    name = f"`{database}`.`{table}`"
+    if not spark.catalog.tableExists(name):
+        create_table(spark, database, table, rows.schema, new_run_dir(spark, table))
+    files = files_written(spark, table_detail(spark, name, "Location"),
+                          lambda: conform(rows, spark.table(name).schema).write.insertInto(name))
+    return spark.read.schema(spark.table(name).schema).parquet(*files) if files else spark.table(name).limit(0)
+
+
 def item_csv_export(spark: SparkSession, tables_dir: str, *, output_path: str | None = None,
                     schema: T.StructType | None = None) -> DataFrame:
     """Export valid items as one CSV file; non-string and nested values as JSON text."""
@@ -518,6 +612,25 @@ def item_export_upsert(spark: SparkSession, tables_dir: str, *, table_dir: str |
     return upsert_exports(spark, _lines(spark, tables_dir), table)
 
 
+def export_store(spark: SparkSession, database: str, table: str, output_path: str, *,
+                 registrations: str = "catalog_fields", source: str = POLICY_SOURCE) -> list[str]:
+    """Write the store's current items of young cars as one CSV file; returns the files written.
+
+    ``table`` holds the exported lines and ``registrations`` the field types, both in ``database``.
+    """
+    schema = registered_schema(spark.table(f"`{database}`.`{registrations}`"), source)
+    current = match_catalog(latest_per_key(keyed_items(spark.table(f"`{database}`.`{table}`"))), schema)
+    rows = below(select_fields(current, EXPORT_COLUMNS), "age_of_car", AGE_BOUND)
+    return write_csv(rows, output_path, single_file=True, order=text_desc("age_of_car", ["policy_id"]))
+
+
+def store_export(spark: SparkSession, tables_dir: str, *, output_path: str | None = None) -> DataFrame:
+    """The whole export from the raw store: merge exported items, type them, write young cars as one CSV file."""
+    database = bind_tables(spark, tables_dir, ["policy_items", "catalog_fields"])
+    files = export_store(spark, database, "policy_items", output_path or new_run_dir(spark, "store_export"))
+    return read_csv(spark, files, EXPORT_SCHEMA)
+
+
 def export_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each export after the first, classify every key it writes against earlier exports.
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from itemflow.operators.keys import tag_keys
@@ -29,6 +31,17 @@ SELECT orderId, itemId, line_no, flag,
 FROM order_items
 """
 
+# Reference SQL (DuckDB): the ten items most often ordered together with each item.
+ORDER_ITEM_COMPANIONS_SQL = """
+WITH held AS (SELECT DISTINCT orderId, translate(trim(itemId, ' '), 'abcdefghijklmnopqrstuvwxyz',
+                                                 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS item
+              FROM order_items WHERE orderId <> '' AND trim(itemId, ' ') <> ''),
+pairs AS (SELECT a.item, b.item AS companion, count(*) AS n_orders
+          FROM held a JOIN held b ON a.orderId = b.orderId AND a.item <> b.item GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY item ORDER BY n_orders DESC, companion) AS rank FROM pairs)
+SELECT item, rank, companion, n_orders, n_orders / (SELECT count(*) FROM held h WHERE h.item = ranked.item) AS share
+FROM ranked WHERE rank <= 10
+"""
 
 # The export's field mapping: (source, source type, target, target type), names keep their case.
 ID_MAPPING = [("orderId", "string", "orderId", "string"), ("itemId", "string", "itemId", "string")]
@@ -58,3 +71,28 @@ def order_item_partitioned_export(spark: SparkSession, tables_dir: str, *,
 def order_item_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tag each order line whose key (orderId, line_no) is missing or repeated."""
     return tag_keys(read_table(spark, tables_dir, "order_items"), ["orderId", "line_no"])
+
+
+def companions(lines: DataFrame, k: int = 10) -> DataFrame:
+    """Per item, the ``k`` items that most orders hold beside it, ties in code-point order.
+
+    An order's items are paired in one direction only and the counts mirrored afterwards, which halves the
+    rows that are counted.  An item ordered very often meets many orders but each of them is small, and
+    its pairs are summed before they are shuffled.
+    """
+    item = F.translate(F.trim("itemId"), ascii_lowercase, ascii_uppercase)
+    held = lines.select("orderId", item.alias("item")).where("orderId <> '' and item <> ''").distinct()
+    pairs = (held.join(held.withColumnRenamed("item", "companion"), "orderId").where("item < companion")
+             .groupBy("item", "companion").agg(F.count("*").alias("n_orders")))
+    both = F.explode(F.array(F.struct("item", "companion"), F.struct(F.col("companion").alias("item"), F.col("item").alias("companion"))))
+    first = Window.partitionBy("item").orderBy(F.desc("n_orders"), "companion")
+    top = (pairs.select(both.alias("pair"), "n_orders").select("pair.*", "n_orders")
+           .withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= k))
+    orders = held.groupBy("item").agg(F.count("*").alias("all_orders"))
+    return top.join(orders, "item").select("item", F.col("rank").cast("long").alias("rank"), "companion", "n_orders",
+                                           (F.col("n_orders") / F.col("all_orders")).alias("share"))
+
+
+def order_item_companions(spark: SparkSession, tables_dir: str, *, k: int = 10) -> DataFrame:
+    """For every item, the items most often ordered together with it."""
+    return companions(read_table(spark, tables_dir, "order_items"), k)
