@@ -8,9 +8,10 @@ need pass through.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from itemflow.llm import exact_dedup, mixing, packing, quality, simhash
-from itemflow.llm.common import keep_documents, save
+from itemflow.llm.common import keep_one_each, number_rows, save
 
 #: Near duplicates: words of a shingle, and bits in which fingerprints may differ.
 SHINGLE_WORDS, MOST_BITS = 3, 2
@@ -23,14 +24,18 @@ def drop_poor(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group that is equal apart from white space."""
-    return keep_documents(docs, save(exact_dedup.find_copies(docs), "verdicts"))
+    """Keep one document of each group that is equal apart from white space: the longest, then the smallest id."""
+    rows = number_rows(docs)
+    copies = exact_dedup.find_copies(rows.select(F.col("_row").alias("doc_id"), "text"))
+    length = F.char_length(F.coalesce("text", F.lit("")))
+    return keep_one_each(rows, copies.selectExpr("doc_id as _row", "keep_id as group"), -length).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group."""
-    groups = simhash.near_duplicates(docs, SHINGLE_WORDS, MOST_BITS)
-    return keep_documents(docs, save(groups.selectExpr("doc_id", "doc_id <=> component_id as kept"), "verdicts"))
+    rows = number_rows(docs)
+    alike = simhash.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), SHINGLE_WORDS, MOST_BITS)
+    return keep_one_each(rows, alike.selectExpr("doc_id as _row", "component_id as group")).select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

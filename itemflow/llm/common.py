@@ -60,24 +60,21 @@ def running_total(rows: DataFrame, within: str, group: str, order: list[Column],
             .withColumn(name, F.col("_before") + F.col("_inner")).drop("_before", "_inner"))
 
 
-def one_row_each(docs: DataFrame, ids: DataFrame | None = None) -> DataFrame:
-    """Rows of ``docs`` with one row for each ``doc_id``, the one with the greatest text; rows without an id all stay.
-
-    ``ids`` may hold the same ids in a smaller table.
-    """
-    repeated = (docs if ids is None else ids).where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    if repeated.isEmpty():
-        return docs
-    others = [c for c in docs.columns if c != "doc_id"]
-    one = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.max(F.struct("text", *(c for c in others if c != "text"))).alias("_row"))
-    return docs.join(repeated, "doc_id", "left_anti").select(*docs.columns).union(
-        one.select(*(F.col("doc_id") if c == "doc_id" else F.col(f"_row.{c}") for c in docs.columns)))
+def number_rows(docs: DataFrame) -> DataFrame:
+    """Save ``docs`` with a number for each row in ``_row``; ids may be missing or stand for several texts."""
+    return save(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
 
 
-def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Drop the documents that ``verdicts(doc_id, kept)`` keeps no row of; see ``one_row_each`` for repeated ids.
+def keep_one_each(rows: DataFrame, groups: DataFrame, *first: Column) -> DataFrame:
+    """Keep one of the ``rows`` of each group: the one that comes first by ``first``, then by its id.
 
-    Only the ids of dropped documents travel where they are few.
+    ``rows`` are numbered by ``number_rows``, and ``groups(_row, group)`` has the group of each.  Only the numbers of
+    dropped rows travel where they are few.
     """
-    dropped = verdicts.groupBy("doc_id").agg(F.max("kept").alias("kept")).where("not kept").select("doc_id")
-    return one_row_each(docs, verdicts).join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    groups = save(groups.select("_row", "group"), "groups")
+    repeated = groups.groupBy("group").count().where("count > 1").select("group")
+    place = F.struct(*first, F.col("doc_id").isNull(), "doc_id", "_row").alias("place")
+    members = save(rows.select("_row", place).join(groups.join(repeated, "group", "left_semi"), "_row"), "members")
+    best = members.groupBy("group").agg(F.min("place").getField("_row").alias("best"))
+    dropped = members.join(best, "group").where("_row <> best").select("_row")
+    return rows.join(dropped, "_row", "left_anti").drop("_row")

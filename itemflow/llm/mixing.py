@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from itemflow.llm.common import one_row_each, running_total, save
+from itemflow.llm.common import number_rows, running_total, save
 
 #: How often a source may be repeated.
 MOST_REPEATS = 3
@@ -72,23 +72,24 @@ def schedule_slots(targets: DataFrame, slots: int, block: int) -> DataFrame:
         "slot", "source_no", F.floor(F.col("rank") / F.col("blocks")).alias("pass"), (F.col("rank") % F.col("blocks")).alias("block_no"))
 
 
-def mix_sources(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+def mix_sources(docs: DataFrame, row: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Return the documents with sizes and targets, and the pieces of them that the mix takes.
 
     Needs ``doc_id``, ``text`` and ``source``; other columns are ignored.  Pieces are
-    ``(row, slot, pass, first_word, words)``, where ``row`` numbers the documents of the first result.
+    ``(row, slot, pass, first_word, words)``, where ``row`` numbers the documents of the first result; ``row``
+    names a column of ``docs`` that holds such numbers already.
     A document is taken at most three times whole.  Documents without words are never taken.  The
-    order within a source depends only on ids, so a rerun gives the same mix.
+    order within a source depends only on ids, or on the texts of those without one, so a rerun gives the same mix.
     """
-    sized = save(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
-                 .withColumn("row", F.monotonically_increasing_id()), "sizes")
+    number = F.col(row) if row else F.monotonically_increasing_id()
+    place = F.xxhash64(F.coalesce("doc_id", F.xxhash64("text")), F.lit("mix"))
+    sized = save(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), place.alias("place"), number.alias("row")), "sizes")
     rows, words = sized.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
     block = max(64, min(4096, words >> 20))
     targets = save(source_targets(sized), "targets")
     stretches = max(1, int(rows ** 0.5))
     sized = sized.join(targets, sized.source.eqNullSafe(targets.source)).drop(targets.source)
-    shuffled = (sized.where("size > 0").withColumn("place", F.xxhash64("doc_id", F.lit("mix")))
-                .withColumn("stretch", F.pmod(F.col("place"), F.lit(stretches))))
+    shuffled = sized.where("size > 0").withColumn("stretch", F.pmod(F.col("place"), F.lit(stretches)))
     laid = running_total(shuffled, "source_no", "stretch", [F.col("place"), F.col("doc_id"), F.col("row")], "size", "start")
     pieces = (laid.withColumn("block_no", F.explode(F.sequence(F.floor(F.col("start") / block),
                                                                F.floor((F.col("start") + F.col("size") - 1) / block))))
@@ -112,13 +113,15 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     """The texts that the mix takes, in the columns of ``docs``: a row for each pass over a document.
 
     A pass that takes a document in part keeps those words, joined by single spaces.  Rows without an id
-    cannot be scheduled and are left out; of rows that repeat an id one counts.
+    cannot be scheduled and are left out.
     """
-    docs = one_row_each(docs.where("doc_id is not null"))
-    sized, pieces = mix_sources(docs)
+    rows = number_rows(docs.where("doc_id is not null"))
+    sized, pieces = mix_sources(rows, "_row")
     takes = pieces.groupBy("row", "pass").agg(F.min("first_word").alias("first_word"), F.sum("words").alias("words"))
-    takes = save(takes.join(sized.select("row", "doc_id", "size"), "row").select("doc_id", "size", "first_word", "words"), "takes")
+    takes = save(takes.join(sized.select("row", "size"), "row").select(
+        F.col("row").alias("_row"), F.struct("size", "first_word", "words").alias("_take")), "takes")
+    size, first_word, taken = (F.col(f"_take.{c}") for c in ("size", "first_word", "words"))
     words = F.filter(F.split("text", r"[\x20\x09-\x0D]+"), lambda w: w != "")
-    part = F.array_join(F.slice(words, (F.col("first_word") + 1).cast("int"), F.col("words").cast("int")), " ")
-    text = F.when(F.col("words") == F.col("size"), F.col("text")).otherwise(part)
-    return docs.join(takes, "doc_id").withColumn("text", text).select(*docs.columns)
+    part = F.array_join(F.slice(words, (first_word + 1).cast("int"), taken.cast("int")), " ")
+    text = F.when(taken == size, F.col("text")).otherwise(part)
+    return rows.join(takes, "_row").withColumn("text", text).select(*docs.columns)

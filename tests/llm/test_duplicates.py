@@ -5,7 +5,6 @@ import numpy as np
 import xxhash
 
 from itemflow.llm import exact_dedup, fuse_filter, neighbours, passages, simhash
-from itemflow.llm.common import keep_documents
 from itemflow.llm.components import connected_components
 
 
@@ -44,10 +43,7 @@ def test_equal_texts_keep_the_longest_then_the_first(invented, nothing, unkeyed)
         keep = min(same, key=lambda j: (-len(texts[j]), j))
         assert r[1:] == (keep, len(same), keep == i, hashlib.sha256(bare[i].encode()).hexdigest())
     assert exact_dedup.find_copies(nothing).count() == 0
-    verdicts = exact_dedup.find_copies(unkeyed)
-    assert verdicts.count() == 5
-    kept = keep_documents(unkeyed, verdicts)
-    assert kept.columns == unkeyed.columns and sorted(str(r.doc_id) for r in kept.collect()) == ["7", "8", "None", "None"]
+    assert exact_dedup.find_copies(unkeyed).count() == 5
 
 
 def _simhash(text):

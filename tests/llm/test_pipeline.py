@@ -20,3 +20,17 @@ def test_every_stage_takes_odd_and_missing_rows(spark, unkeyed, nothing):
         for name, stage in corpus_pipeline.STAGES:
             got = stage(spark, docs, tables)
             assert got.count() >= 0, name
+
+
+def test_only_copies_are_dropped_where_ids_are_missing_or_shared(spark, unkeyed):
+    tables = ""
+    kept = corpus_pipeline.drop_copies(spark, unkeyed, tables)
+    assert kept.columns == unkeyed.columns and sorted(str(r.doc_id) for r in kept.collect()) == ["7", "8", "None"]
+    # Made-up texts of two sources that both count from 1.
+    texts = [(1, "a cat sat on the mat", "a"), (1, "rain fell all over the town", "b"), (2, "a cat  sat on the mat", "a"),
+             (2, "nobody came to the old harbour", "b"), (2, "nobody came to the old harbour", "b")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, source string")
+    exact = {(r.doc_id, r.text) for r in corpus_pipeline.drop_copies(spark, docs, tables).collect()}
+    assert exact == {(1, texts[1][1]), (2, texts[2][1]), (2, texts[3][1])}
+    near = sorted((r.doc_id, r.text) for r in corpus_pipeline.drop_near_copies(spark, docs, tables).collect())
+    assert near == sorted([texts[0][:2], texts[1][:2], texts[3][:2]])
