@@ -112,10 +112,9 @@ def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The texts that the mix takes, in the columns of ``docs``: a row for each pass over a document.
 
-    A pass that takes a document in part keeps those words, joined by single spaces.  Rows without an id
-    cannot be scheduled and are left out.
+    A pass that takes a document in part keeps those words, joined by single spaces.
     """
-    rows = number_rows(docs.where("doc_id is not null"))
+    rows = number_rows(docs)
     sized, pieces = mix_sources(rows, "_row")
     takes = pieces.groupBy("row", "pass").agg(F.min("first_word").alias("first_word"), F.sum("words").alias("words"))
     takes = save(takes.join(sized.select("row", "size"), "row").select(
