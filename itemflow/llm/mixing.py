@@ -1,9 +1,10 @@
 """Mix sources to target weights with a low-discrepancy schedule.
 
-The mix is a sequence of slots of equally many words.  Points of the golden-ratio sequence, mapped
+The mix is a sequence of slots of about equally many words.  Points of the golden-ratio sequence, mapped
 through the cumulative target shares, give each slot a source, so every stretch of the mix holds
-the sources in nearly their target shares.  A source's documents, shuffled and laid end to end, are
-cut into blocks of one slot's length; its k-th slot takes its k-th block, starting anew after the last.
+the sources in nearly their target shares.  A source's documents, shuffled and laid end to end as often
+as its target asks, are cut at the target and dealt evenly to its slots in order.  So each source gives
+its target at any size of the corpus; one too small to get a slot shares that of another.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ MOST_REPEATS = 3
 GOLDEN_STEP = 1327217885
 #: The unit interval is cut into so many cells to join slots with the sources' shares by key.
 CELLS = 4096
+#: Words of a slot: it grows with the corpus between these.
+SHORTEST_SLOT, LONGEST_SLOT = 64, 4096
 
 
 def word_count(text):
@@ -51,25 +54,45 @@ def source_targets(sized: DataFrame, most_repeats: int = MOST_REPEATS) -> DataFr
         F.least(F.col("most").cast("double"), F.col("weight") * level), F.col("most").cast("double")).alias("target"))
 
 
-def schedule_slots(targets: DataFrame, slots: int, block: int) -> DataFrame:
-    """The mix as ``(slot, source_no, pass, block_no)``: which block of which source fills each slot."""
+def schedule_slots(targets: DataFrame, slots: int) -> DataFrame:
+    """The mix as ``(slot, source_no, block_no)``: which block of which source fills each slot.
+
+    Every source with a target gets at least one block.
+    """
     spark = targets.sparkSession
     by_no = Window.orderBy("source_no").rowsBetween(Window.unboundedPreceding, 0)
     all_words = F.sum("target").over(Window.partitionBy())
-    shares = (targets.withColumn("high", F.sum("target").over(by_no) / all_words)
-              .withColumn("low", F.coalesce(F.lag("high").over(Window.orderBy("source_no")), F.lit(0.0)))
-              .where("high > low")
-              .withColumn("blocks", F.ceil(F.col("source_size") / block))
-              .withColumn("cell", F.explode(F.sequence(F.floor(F.col("low") * CELLS), F.floor(F.col("high") * CELLS)))))
+    shares = (targets.where("target > 0").withColumn("high", F.sum("target").over(by_no) / all_words)
+              .withColumn("low", F.coalesce(F.lag("high").over(Window.orderBy("source_no")), F.lit(0.0))))
+    cells = shares.withColumn("cell", F.explode(F.sequence(F.floor(F.col("low") * CELLS), F.floor(F.col("high") * CELLS))))
     step = max(1, int(slots ** 0.5))
     points = (spark.range(slots).withColumnRenamed("id", "slot")
               .withColumn("point", F.col("slot") % 2**31 * GOLDEN_STEP % 2**31 / 2**31)
               .withColumn("cell", F.floor(F.col("point") * CELLS)))
-    placed = (points.join(shares, "cell").where("point >= low and point < high")
-              .select("slot", "source_no", "blocks", F.floor(F.col("slot") / step).alias("stretch"), F.lit(1).alias("one")))
-    ranked = running_total(placed, "source_no", "stretch", [F.col("slot")], "one", "rank")
-    return ranked.where(F.col("rank") < F.col("blocks") * MOST_REPEATS).select(
-        "slot", "source_no", F.floor(F.col("rank") / F.col("blocks")).alias("pass"), (F.col("rank") % F.col("blocks")).alias("block_no"))
+    placed = (points.join(cells, "cell").where("point >= low and point < high")
+              .select("slot", "source_no", F.floor(F.col("slot") / step).alias("stretch"), F.lit(1).alias("one")))
+    ranked = save(running_total(placed, "source_no", "stretch", [F.col("slot")], "one", "block_no")
+                  .select("slot", "source_no", "block_no"), "slots")
+    without = shares.join(ranked.select("source_no").distinct(), "source_no", "left_anti")
+    return ranked.union(without.select(F.floor(F.col("low") * slots).alias("slot"), "source_no", F.lit(0).cast("long")))
+
+
+def _cut_into_blocks(laid: DataFrame) -> DataFrame:
+    """Pieces ``(row, pass, source_no, block_no, first_word, words)`` of documents that start at word ``start`` of their source.
+
+    The first ``goal`` words of the repeated source are cut into ``blocks`` blocks, whose lengths differ by one word at most.
+    """
+    passes = (laid.where("start < goal").withColumn("pass", F.explode(F.expr("sequence(0L, (goal - start - 1) div source_size)")))
+              .withColumn("begin", F.expr("pass * source_size + start"))
+              .withColumn("stop", F.expr("least(begin + size, goal)"))
+              .withColumn("short", F.expr("goal div blocks"))  # length of a block; the first `longer` ones hold a word more
+              .withColumn("longer", F.expr("goal % blocks")))
+    block_of = ("if({0} < longer * (short + 1), {0} div (short + 1), longer + ({0} - longer * (short + 1)) div greatest(short, 1L))").format
+    start_of = "({0} * short + least({0}, longer))".format
+    return (passes.withColumn("block_no", F.explode(F.expr(f"sequence({block_of('begin')}, {block_of('(stop - 1)')})")))
+            .withColumn("from", F.expr(f"greatest(begin, {start_of('block_no')})"))
+            .withColumn("to", F.expr(f"least(stop, {start_of('(block_no + 1)')})"))
+            .selectExpr("row", "pass", "source_no", "block_no", "`from` - begin as first_word", "`to` - `from` as words"))
 
 
 def mix_sources(docs: DataFrame, row: str | None = None) -> tuple[DataFrame, DataFrame]:
@@ -85,19 +108,16 @@ def mix_sources(docs: DataFrame, row: str | None = None) -> tuple[DataFrame, Dat
     place = F.xxhash64(F.coalesce("doc_id", F.xxhash64("text")), F.lit("mix"))
     sized = save(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), place.alias("place"), number.alias("row")), "sizes")
     rows, words = sized.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
-    block = max(64, min(4096, words >> 20))
+    block = max(SHORTEST_SLOT, min(LONGEST_SLOT, words >> 20))
     targets = save(source_targets(sized), "targets")
+    slots = schedule_slots(targets, -(-words // block))
+    goals = save(targets.join(slots.groupBy("source_no").agg(F.count("*").alias("blocks")), "source_no")
+                 .select("source_no", "blocks", F.greatest(F.round("target").cast("long"), F.lit(1)).alias("goal")), "goals")
     stretches = max(1, int(rows ** 0.5))
     sized = sized.join(targets, sized.source.eqNullSafe(targets.source)).drop(targets.source)
     shuffled = sized.where("size > 0").withColumn("stretch", F.pmod(F.col("place"), F.lit(stretches)))
     laid = running_total(shuffled, "source_no", "stretch", [F.col("place"), F.col("doc_id"), F.col("row")], "size", "start")
-    pieces = (laid.withColumn("block_no", F.explode(F.sequence(F.floor(F.col("start") / block),
-                                                               F.floor((F.col("start") + F.col("size") - 1) / block))))
-              .withColumn("from", F.greatest("start", F.col("block_no") * block))
-              .withColumn("to", F.least(F.col("start") + F.col("size"), (F.col("block_no") + 1) * block))
-              .select("row", "source_no", "block_no", (F.col("from") - F.col("start")).alias("first_word"),
-                      (F.col("to") - F.col("from")).alias("words")))
-    slots = schedule_slots(targets, -(-words // block), block)
+    pieces = _cut_into_blocks(laid.join(goals, "source_no"))
     return sized, pieces.join(slots, ["source_no", "block_no"]).select("row", "slot", "pass", "first_word", "words")
 
 
