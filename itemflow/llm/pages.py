@@ -7,6 +7,7 @@ votes of a host's pages are counted in Spark, and each page is then read again a
 
 from __future__ import annotations
 
+import os.path
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -57,6 +58,7 @@ class PageReader(HTMLParser):
         self.blocks: list[Block] = []
         self.open: list[tuple[str, str, bool]] = []  # tag, name in paths, whether its content is left out
         self.left_out = self.links = 0
+        self.title = False  # a page's title is its own text, also as a link
         self.block: Block | None = None
 
     def _leaves_out(self, tag: str, attrs: dict[str, str | None]) -> bool:
@@ -73,7 +75,7 @@ class PageReader(HTMLParser):
         if tag == "a":
             self.links = 1
         if tag not in INLINE:
-            self.block = None
+            self.block, self.title = None, tag == "h1"
         if tag in VOID or tag in INLINE:
             return
         named = dict(attrs)
@@ -92,7 +94,7 @@ class PageReader(HTMLParser):
         if tag == "a":
             self.links = 0
         if tag not in INLINE:
-            self.block = None
+            self.block, self.title = None, False
         if any(t == tag for t, _, _ in self.open):
             while self.open:  # elements left open inside end here too
                 closed, _, out = self.open.pop()
@@ -109,7 +111,8 @@ class PageReader(HTMLParser):
             self.block = Block(tuple(name for _, name, _ in self.open))
             self.blocks.append(self.block)
         self.block.parts.append(data)
-        self.block.linked += len(data) * self.links
+        if not self.title:
+            self.block.linked += len(data) * self.links
 
 
 def read_blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
@@ -134,8 +137,30 @@ def score_paths(blocks: list[tuple[tuple[str, ...], str, int]]) -> dict[str, flo
             for path, n in held.items()} if total else {}
 
 
-def best_path(scores: dict[str, float]) -> str:
-    return max(scores, key=lambda p: (scores[p], p))
+def _article_depth(path: list[str]) -> int:
+    """How many names of a path lead to its outermost article or main container; 0 if there is none."""
+    return next((k for k, name in enumerate(path, 1) if name.split(".")[0] in ARTICLE), 0)
+
+
+def best_path(blocks: list[tuple[tuple[str, ...], str, int]]) -> str | None:
+    """The container with the best score, or the outermost article or main around it.
+
+    Inside an article a deeper container is taken only if nothing but link text is left outside.
+    """
+    scores = score_paths(blocks)
+    if not scores:
+        return None
+    best = max(scores, key=lambda p: (scores[p], p))
+    depth = _article_depth(best.split(" "))
+    if not depth:
+        return best
+    outer = tuple(best.split(" ")[:depth])
+    inside = [(path, max(0, len(text) - 2 * linked)) for path, text, linked in blocks if text and path[:depth] == outer]
+    running = [path for path, n in inside if n]
+    shared = os.path.commonprefix(running)
+    if not running or all(path[:len(shared)] == shared for path, _ in inside):
+        return " ".join(outer)
+    return " ".join(shared)
 
 
 def _text_at(blocks: list[tuple[tuple[str, ...], str, int]], path: str) -> str:
@@ -143,11 +168,16 @@ def _text_at(blocks: list[tuple[tuple[str, ...], str, int]], path: str) -> str:
 
 
 def main_text(html: str, path: str | None) -> str:
-    """Text of the containers at ``path``; if the page has none there, that of its own best container."""
+    """Text of the containers at ``path``; if the page has none there, that of its own best container.
+
+    If ``path`` lies inside an article and this page has text of its own around it, that text is taken too.
+    """
     blocks = read_blocks(html)
     text = _text_at(blocks, path) if path else ""
-    if not text and (scores := score_paths(blocks)):
-        text = _text_at(blocks, best_path(scores))
+    if not text or _article_depth(path.split(" ")) not in (0, path.count(" ") + 1):
+        own = best_path(blocks)
+        if own and (not text or f"{path} ".startswith(f"{own} ")):
+            text = _text_at(blocks, own)
     return text or " ".join(t for _, t, _ in blocks if t)
 
 
@@ -157,8 +187,8 @@ def host_paths(pages: DataFrame) -> DataFrame:
         for batch in batches:
             told: Counter[tuple[str, str]] = Counter()
             for host, html in zip(batch["host"], batch["html"], strict=True):
-                if scores := score_paths(read_blocks(html)):
-                    told[host, best_path(scores)] += 1
+                if path := best_path(read_blocks(html)):
+                    told[host, path] += 1
             yield pd.DataFrame([(*k, v) for k, v in told.items()], columns=["host", "path", "votes"])
 
     cast = pages.where("host is not null").select("host", "html").mapInPandas(votes, "host string, path string, votes long")
