@@ -102,14 +102,13 @@ def unit_vectors(vectors: pd.Series) -> np.ndarray:
 def link_entries(rows: pd.DataFrame, least: float) -> pd.DataFrame:
     """Compare the vectors that share a bucket: ``(node, links, root)`` for those with a link.
 
-    A pair that meets in several buckets counts only in the first of them, so that ``links`` (copies
+    A pair that meets in several buckets, its own or looked into, counts only in the first of them, so that ``links`` (copies
     linked) can be summed over all buckets.
     """
     rows = rows.sort_values("bucket", kind="stable")
     unit = unit_vectors(rows["v"])
     codes = np.stack(rows["codes"].to_numpy())
     codes = codes.reshape(len(rows), -1, rows["probes"].iloc[0])
-    own, seen = codes[:, :, 0], codes
     node, copies, side = (rows[c].to_numpy() for c in ("node", "copies", "side"))
     bucket, code = rows["bucket"].to_numpy(), rows["code"].to_numpy()
     starts = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]])
@@ -120,14 +119,12 @@ def link_entries(rows: pd.DataFrame, least: float) -> pd.DataFrame:
             i, j = a[near[k:k + 50_000]], b[near[k:k + 50_000]]
             fits = (side[i] == 0) | (side[i] != side[j])  # of a split bucket, only pairs across its two parts
             i, j = i[fits], j[fits]
-            in_j, in_i = (seen[j] == own[i][:, :, None]).any(axis=2), (seen[i] == own[j][:, :, None]).any(axis=2)
-            meets = np.flatnonzero((in_i | in_j).any(axis=1))
-            i, j, in_i, in_j = i[meets], j[meets], in_i[meets], in_j[meets]
-            table = (in_i | in_j).argmax(axis=1)
-            at = np.arange(len(i)), table
-            low = np.iinfo(np.int64).max
-            first = np.minimum(np.where(in_j[at], own[i, table], low), np.where(in_i[at], own[j, table], low))
-            once = first == code[i]
+            low = np.full(len(i), np.iinfo(np.int64).max)
+            for probe in range(codes.shape[2]):  # the smallest code that both list
+                own = codes[i, :, probe]
+                shared = (codes[j] == own[:, :, None]).any(axis=2)
+                low = np.minimum(low, np.where(shared, own, np.iinfo(np.int64).max).min(axis=1))
+            once = low == code[i]
             links += np.bincount(i[once], copies[j[once]], len(rows)).astype(np.int64)
             links += np.bincount(j[once], copies[i[once]], len(rows)).astype(np.int64)
             edges.append((i, j))

@@ -2,6 +2,7 @@ import hashlib
 import re
 
 import numpy as np
+import pandas as pd
 import xxhash
 
 from itemflow.llm import exact_dedup, fuse_filter, neighbours, passages, simhash
@@ -94,6 +95,14 @@ def test_embedding_links_match_all_pairs(spark, monkeypatch):
     assert neighbours.near_neighbours(table.where("vec_id < 0")).count() == 0
 
 
+def test_vectors_that_share_only_looked_into_buckets_are_linked_once():
+    # Two tables of an own bucket and two others; the vectors share 12 and 22, which are neither's own.
+    codes = [np.array([10, 11, 12, 20, 21, 22]), np.array([13, 12, 14, 23, 22, 24])]
+    rows = pd.DataFrame([{"bucket": c, "code": c, "side": 0, "node": k, "copies": 1, "codes": codes[k], "v": [1.0, 0.1 * k], "probes": 3}
+                         for c in (12, 22) for k in (0, 1)])
+    assert neighbours.link_entries(rows, 0.9).to_numpy().tolist() == [[0, 1, 0], [1, 1, 0]]
+
+
 def test_repeated_strings_are_removed_byte_by_byte(invented, nothing, unkeyed, monkeypatch):
     want, seen = {}, set()
     for r in sorted(invented.collect(), key=lambda r: r.doc_id):
