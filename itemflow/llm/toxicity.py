@@ -9,7 +9,8 @@ is then scored by a logistic regression on its words and their beginnings.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -25,11 +26,11 @@ from itemflow.llm.common import save
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "gb", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s",
               "!": "i", "|": "il", "+": "t", "€": "e", "£": "l", "¡": "i", "(": "c"}
 _SIGNS = re.escape("".join(LOOKALIKES))
-#: Words that may be disguised: a sign beside a letter, a letter three times in a row, or single letters
-#: kept apart by the same signs or single spaces.
-DISGUISED = re.compile(
-    rf"(?<![^\s])(?:[^\W\d_](?P<gap>[ .*_~-])(?:[^\W\d_{_SIGNS}]|[{_SIGNS}])(?:(?P=gap)(?:[^\W\d_]|[{_SIGNS}])(?![^\W_]))+"
-    rf"|[^\s]*(?:[{_SIGNS}][^\W\d_]|([^\W\d_])\2\2)[^\s]*)")
+#: Words that may be disguised: a sign beside a letter, or a letter twice in a row.
+DISGUISED = re.compile(rf"[{_SIGNS}][^\W\d_]|[^\W\d_][{_SIGNS}]|([^\W\d_])\1")
+#: Words whose single letters are kept apart by the same signs or single spaces.
+SPACED = re.compile(
+    rf"(?<![^\s])[^\W\d_](?P<gap>[ .*_~-])(?:[^\W\d_{_SIGNS}]|[{_SIGNS}])(?:(?P=gap)(?:[^\W\d_]|[{_SIGNS}])(?![^\W_]))+")
 #: Hashed features of words, and how many of them the classifier weighs: those that differ most with the label.
 WIDTH, WEIGHED = 1 << 24, 4096
 #: Symbols of the character model: 0 for anything but letters, a to z, the accented Latin letters, 59 for others.
@@ -92,40 +93,63 @@ def _steps(word: str) -> list[list[tuple[str, float]]]:
     return steps
 
 
-def restore(word: str, model: np.ndarray) -> str:
-    """The likeliest plain word behind a disguised one: the best path through its lattice."""
-    word = word.lower().strip(".,;:?\"'")
-    body = word.rstrip("!|()+*$")
+@cache
+def _letter_symbols(letters: str) -> tuple[int, ...]:
+    return tuple(symbols(letters).tolist())
+
+
+def _likeliest(word: str, model: np.ndarray) -> str:
+    """The best path through the lattice of a word."""
     paths = {(0, 0): (0.0, "")}  # by the last two symbols
-    for options in _steps(body or word):
+    for options in _steps(word):
         new: dict[tuple[int, int], tuple[float, str]] = {}
         for (a, b), (score, text) in paths.items():
             for letters, cost in options:
                 x, y, total = a, b, score + cost
-                for s in symbols(letters).tolist():
-                    total += float(model[x, y, s])
+                for s in _letter_symbols(letters):
+                    total += model.item(x, y, s)
                     x, y = y, s
                 if (x, y) not in new or total > new[x, y][0]:
                     new[x, y] = (total, text + letters)
         paths = new
-    return max((score + float(model[a, b, 0]), text) for (a, b), (score, text) in paths.items())[1]
+    return max((score + model.item(a, b, 0), text) for (a, b), (score, text) in paths.items())[1]
+
+
+def restore(word: str, model: np.ndarray) -> set[str]:
+    """The likeliest plain words behind a disguised one.
+
+    Signs at its end may be letters or punctuation.  A character model favours the shorter word whichever is
+    meant, so both readings are given.
+    """
+    word = word.lower().strip(".,;:?\"'")
+    return {_likeliest(w, model) for w in {word, word.rstrip("!|()+*$") or word}}
 
 
 class RestoredWords:
-    """Distinct plain words of a text, with disguised ones restored beside their own spelling."""
+    """Distinct plain words of a text, with disguised ones restored beside their own spelling.
+
+    With ``of``, what that function gives for each of these words.
+    """
+
+    def __init__(self, model: np.ndarray, of: Callable[[str], Iterable] = lambda word: (word,)):
+        self.model, self.of, self.known = model, of, {}
 
-    def __init__(self, model: np.ndarray):
-        self.model, self.known = model, {}
+    def _read(self, word: str, spaced: bool) -> tuple:
+        plain = restore(word, self.model) if spaced or DISGUISED.search(word) else set()
+        return tuple({x for w in (plain if " " in word else plain | {word}) for x in self.of(w)})
 
-    def __call__(self, text: str) -> set[str]:
-        words = set(text.lower().split())
-        for found in {m[0] for m in DISGUISED.finditer(text)}:
-            if found not in self.known:
+    def __call__(self, text: str) -> set:
+        spaced = {m[0].lower() for m in SPACED.finditer(text)}
+        found: set = set()
+        for word in spaced.union(text.lower().split()):
+            kept = self.known.get(word)
+            if kept is None:
                 if len(self.known) > _KNOWN:
                     self.known.clear()
-                self.known[found] = restore(found, self.model)
-            words.add(self.known[found])
-        return words
+                kept = self.known[word] = self._read(word, word in spaced)
+            if kept:
+                found.update(kept)
+        return found
 
 
 def word_features(word: str) -> tuple[int, ...]:
@@ -138,19 +162,9 @@ def text_features(text: Column, model: np.ndarray) -> Column:
     """Sorted, distinct feature numbers of the restored text."""
     @F.pandas_udf("array<int>")
     def features(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        restored, known = RestoredWords(model), {}
+        restored = RestoredWords(model, word_features)
         for batch in texts:
-            out = []
-            for t in batch:
-                found: set[int] = set()
-                for word in restored(t or ""):
-                    if word not in known:
-                        if len(known) > _KNOWN:
-                            known.clear()
-                        known[word] = word_features(word)
-                    found.update(known[word])
-                out.append(np.array(sorted(found), np.int32))
-            yield pd.Series(out, dtype=object)
+            yield pd.Series([np.array(sorted(restored(t or "")), np.int32) for t in batch], dtype=object)
 
     return features(text)
 
@@ -189,19 +203,10 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
 
     @F.pandas_udf("double")
     def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        restored, known = RestoredWords(model), {}
+        restored = RestoredWords(model, lambda word: [i for i in word_features(word) if i in weights])
         for batch in texts:
-            out = []
-            for t in batch:
-                found: set[int] = set()
-                for word in restored(t or ""):
-                    if word not in known:
-                        if len(known) > _KNOWN:
-                            known.clear()
-                        known[word] = tuple(i for i in word_features(word) if i in weights)
-                    found.update(known[word])
-                out.append(1 / (1 + np.exp(-np.clip(bias + sum(weights[i] for i in found), -500, 500))))
-            yield pd.Series(out, dtype="float64")
+            yield pd.Series([1 / (1 + np.exp(-np.clip(bias + sum(weights[i] for i in restored(t or "")), -500, 500))) for t in batch],
+                            dtype="float64")
 
     return docs.withColumn("score", score("text"))
 
