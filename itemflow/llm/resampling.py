@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import math
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -27,40 +28,76 @@ BUCKETS = 10_000
 LEAST_WORDS, PERCENT = 20, 25
 SEED = 7
 #: Bytes of text that share one table.
-BLOCK = 1 << 20
+BLOCK = 1 << 18
 #: Each byte of a text: A to Z as a to z, digits, small letters and all beyond ASCII as they are, others as a space.
 _FOLD = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c > 127 else 32 for c in range(256))
 
 
+def intern(keys: np.ndarray, equal: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Number equal occurrences alike: the number of each one, and the first occurrence behind each number.
+
+    An open-addressed table, filled by all occurrences at once.  ``keys`` give the places where they look first, and
+    ``equal`` tells, pair by pair, whether two occurrences are the same.
+    """
+    size = 1 << max(4, (2 * len(keys)).bit_length())
+    slot = (keys & np.uint64(size - 1)).astype(np.int32)
+    owner = np.full(size, -1, np.int32)
+    left = np.arange(len(keys), dtype=np.int32)
+    while len(left):
+        at = slot[left]
+        free = np.flatnonzero(owner[at] < 0)[::-1]
+        owner[at[free]] = left[free]  # the first of several that want a slot is written last
+        left = left[~equal(left, owner[at])]
+        slot[left] = (slot[left] + 1) & (size - 1)
+    used = np.flatnonzero(owner >= 0)
+    number = np.empty(size, np.int32)
+    number[used] = np.arange(len(used))
+    return number[slot], owner[used]
+
+
+@lru_cache(maxsize=4096)
+def _zeros_after(n: int) -> np.ndarray:
+    """What ``n`` zero bytes make of a checksum, for each value of each of its four bytes; the parts are XORed."""
+    bits = [zlib.crc32(bytes(n), 1 << k ^ 0xFFFFFFFF) ^ 0xFFFFFFFF for k in range(32)]
+    made = np.zeros((4, 256), np.uint32)
+    for k, changed in enumerate(bits):
+        made[k // 8, np.arange(256) >> k % 8 & 1 == 1] ^= np.uint32(changed)
+    return made
+
+
 class SlotTable:
-    """Distinct strings ``data[start:end]`` in an open-addressed table.
+    """The distinct words of a block and its distinct pairs of neighbours, each with a ``bucket`` and a ``count``.
 
-    ``slot`` has the slot of each occurrence.  ``bucket`` and ``count`` belong to the slots.  Strings share a slot only
-    if all their bytes agree, not just their 64-bit keys.
+    ``slot`` has the place of each occurrence: first those of the words ``single``, then those of the pairs that begin
+    with the words ``pair``.  Word ``k`` is ``data[starts[k]:ends[k]]``.  Words share a place only if all their bytes agree,
+    not just their 64-bit keys, and pairs only if both their words do.
     """
 
-    def __init__(self, data: bytes, starts: np.ndarray, ends: np.ndarray):
-        n = len(starts)
-        size = 1 << max(4, (2 * n).bit_length())
-        spans = list(zip(starts.tolist(), ends.tolist(), strict=True))
+    def __init__(self, data: bytes, starts: np.ndarray, ends: np.ndarray, single: np.ndarray, pair: np.ndarray):
+        spans = zip(starts.tolist(), ends.tolist(), strict=True)
         self._bytes, self._starts, self._lengths = np.frombuffer(data, np.uint8), starts, ends - starts
-        self._keys = np.fromiter((xxhash.xxh64_intdigest(data[a:b]) for a, b in spans), np.uint64, n)
-        self.slot = (self._keys & np.uint64(size - 1)).astype(np.int64)
-        owner = np.full(size, -1)  # the first occurrence of the string in each slot
-        left = np.arange(n)
-        while len(left):
-            at = self.slot[left]
-            free = np.flatnonzero(owner[at] < 0)[::-1]
-            owner[at[free]] = left[free]
-            left = left[~self._equal(left, owner[at])]
-            self.slot[left] = (self.slot[left] + 1) % size
-        used = np.flatnonzero(owner >= 0)
-        self.count = np.bincount(self.slot, minlength=size)
-        self.bucket = np.zeros(size, np.int64)
-        self.bucket[used] = [zlib.crc32(data[a:b]) % BUCKETS for a, b in (spans[k] for k in owner[used].tolist())]
+        self._keys = np.fromiter((xxhash.xxh64_intdigest(data[a:b]) for a, b in spans), np.uint64, len(starts))
+        word, known = intern(self._keys, self._equal)
+        texts = [data[a:b] for a, b in zip(starts[known].tolist(), ends[known].tolist(), strict=True)]
+        own = np.array([zlib.crc32(t) for t in texts], np.uint32)
+        spaced = np.array([zlib.crc32(t + b" ") for t in texts], np.uint32)
+
+        both = word[pair].astype(np.uint64) << np.uint64(32) | word[pair + 1].astype(np.uint64)
+        mixed = both * np.uint64(0x9E3779B97F4A7C15)
+        couple, seen = intern(mixed >> np.uint64(24), lambda a, b: both[a] == both[b])
+        before, after = word[pair[seen]], word[pair[seen] + 1]
+        lengths, kind = np.unique(self._lengths[known][after], return_inverse=True)
+        shifted = np.stack([_zeros_after(n) for n in lengths.tolist()]) if len(lengths) else np.zeros((0, 4, 256), np.uint32)
+        joined = own[after]  # the checksum of a text and another after it follows from both of theirs
+        for k in range(4):
+            joined ^= shifted[kind, k, spaced[before] >> np.uint32(8 * k) & np.uint32(255)]
+
+        self.slot = np.r_[word[single], couple + len(known)]
+        self.bucket = np.r_[own, joined].astype(np.int64) % BUCKETS
+        self.count = np.bincount(self.slot, minlength=len(self.bucket))
 
     def _equal(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """Whether occurrences ``a`` and ``b`` hold the same bytes, pair by pair."""
+        """Whether words ``a`` and ``b`` hold the same bytes, pair by pair."""
         same = (self._keys[a] == self._keys[b]) & (self._lengths[a] == self._lengths[b])
         check = np.flatnonzero(same & (a != b))
         if len(check):
@@ -117,7 +154,7 @@ def _read(held: list[tuple[int, bytes, bool]]) -> tuple[SlotTable, np.ndarray, i
     starts = np.r_[0, ends[:-1] + 1]
     pair = np.flatnonzero(piece_of[1:] == piece_of[:-1])
     single = np.flatnonzero(~np.array([joint for _, _, joint in held])[piece_of])
-    table = SlotTable(data.tobytes(), np.r_[starts[single], starts[pair]], np.r_[ends[single], ends[pair + 1]])
+    table = SlotTable(data.tobytes(), starts, ends, single, pair)
     number = np.array([number for number, _, _ in held])
     return table, number[piece_of[np.r_[single, pair]]], len(single)
 

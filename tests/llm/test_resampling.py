@@ -63,6 +63,7 @@ def test_blocks_of_any_size_hold_the_same_features():
 
 def test_equal_keys_with_other_bytes_get_their_own_slots(monkeypatch):
     monkeypatch.setattr(resampling.xxhash, "xxh64_intdigest", lambda _: 11)
-    table = resampling.SlotTable(b"ab cd ab ef", np.array([0, 3, 6, 9]), np.array([2, 5, 8, 11]))
+    none = np.zeros(0, np.int64)
+    table = resampling.SlotTable(b"ab cd ab ef", np.array([0, 3, 6, 9]), np.array([2, 5, 8, 11]), np.arange(4), none)
     assert len(set(table.slot.tolist())) == 3 and table.slot[0] == table.slot[2]
     assert table.count[table.slot].tolist() == [2, 1, 2, 1]
