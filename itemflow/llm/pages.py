@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 from itemflow.llm.common import save
 
 #: Elements whose content is never running text.
-SKIPPED = frozenset("script style noscript template head title nav footer aside form button select textarea option iframe "
-                    "object svg canvas math audio video dialog menu datalist".split())
+SKIPPED = frozenset("script style noscript template head title button select textarea option iframe object svg canvas math "
+                    "audio video datalist".split())
+#: Elements that hold other parts of a page than its own text.
+APART = frozenset("nav footer aside form dialog menu".split())
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements that hold parts of a page; text belongs to the innermost of them.
@@ -36,40 +38,67 @@ ASIDE = frozenset("ad ads adv advert adverts advertisement advertising sponsor s
                   "widget widgets nav navbar navigation menu menus breadcrumb breadcrumbs pagination pager footer masthead "
                   "topbar toolbar comment comments respond reply replies disqus discussion share sharing social related recommended "
                   "recommendations search skip complementary contentinfo".split())
+#: Those of them that mark what readers wrote, however long it is.
+READERS = frozenset("comment comments respond reply replies disqus discussion".split())
+#: Words by which a class tells a state of the page, as in no-sidebar or has-comments; it then marks no part.
+STATE = frozenset("no not non has have with without open opened closed enabled disabled allowed".split())
 #: Page headers are left out; a header inside an article holds its title and stays.
 ARTICLE = frozenset(("article", "main"))
+#: A marked part is the page's own text after all if it has so many characters and less than this share lies elsewhere.
+LEAST_OWN, ELSEWHERE = 200, 0.1
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _CUT_TAG = re.compile(r"<[a-zA-Z/!?][^<>]*\Z")
 
 
+@dataclass(eq=False)
+class Mark:
+    """An element that seems to hold no text of the page's own: by its class, or by its tag if that is closed."""
+    by_class: bool
+    sure: bool = False
+    closed: bool = False
+    wrong: bool = False
+
+
 @dataclass
 class Block:
-    """A run of text between block borders: its container's path, and how much of it is link text."""
+    """A run of text between block borders: its container's path, and how much of it is link text.
+
+    ``marks`` has the marks around it, and whether an article begins in between.
+    """
     path: tuple[str, ...]
+    marks: tuple[tuple[Mark, bool], ...]
     parts: list[str] = field(default_factory=list)
     linked: int = 0
 
+    def is_own(self) -> bool:
+        """Whether no mark holds.  An article inside an element that never ends shows that the end was forgotten."""
+        return not any(not m.wrong and (m.by_class or m.closed or not article) for m, article in self.marks)
+
+    def running(self) -> int:
+        """Characters of running text."""
+        return max(0, sum(map(len, self.parts)) - 2 * self.linked)
+
 
 class PageReader(HTMLParser):
-    """Split a page into blocks of text, leaving out parts that are not its own text."""
+    """Split a page into blocks of text, marking parts that are not its own text."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, str, bool]] = []  # tag, name in paths, whether its content is left out
-        self.left_out = self.links = 0
+        self.open: list[tuple[str, str, Mark | None]] = []  # tag, name in paths, its mark
+        self.skipped = self.links = 0
         self.title = False  # a page's title is its own text, also as a link
         self.block: Block | None = None
 
-    def _leaves_out(self, tag: str, attrs: dict[str, str | None]) -> bool:
-        if tag in SKIPPED or "hidden" in attrs or attrs.get("aria-hidden") == "true":
-            return True
-        if tag == "header":
-            return not any(t in ARTICLE for t, _, _ in self.open)
-        if tag in ("html", "body", "main") or tag in INLINE:
-            return False
-        marks = " ".join(attrs.get(k) or "" for k in ("class", "id", "role"))
-        return any(w.lower() in ASIDE for w in _WORD.findall(marks))
+    def _mark(self, tag: str, attrs: dict[str, str | None]) -> Mark | None:
+        if tag in APART or tag == "header" and not any(t in ARTICLE for t, _, _ in self.open):
+            return Mark(by_class=False)
+        if tag in ("html", "body", "main", "header") or tag in INLINE:
+            return None
+        marks = " ".join(attrs.get(k) or "" for k in ("class", "id", "role")).split()
+        words = [{w.lower() for w in _WORD.findall(m)} for m in marks]
+        told = set().union(*(w & ASIDE for w in words if not w & STATE))
+        return Mark(by_class=True, sure=bool(told & READERS)) if told else None
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "a":
@@ -79,11 +108,12 @@ class PageReader(HTMLParser):
         if tag in VOID or tag in INLINE:
             return
         named = dict(attrs)
-        out = self._leaves_out(tag, named)
-        if out or tag in CONTAINERS:
+        skip = tag in SKIPPED or "hidden" in named or named.get("aria-hidden") == "true"
+        mark = None if skip else self._mark(tag, named)
+        if skip or mark or tag in CONTAINERS:
             classes = sorted({re.sub(r"\d+", "", c) for c in (named.get("class") or "").split()} - {""})
-            self.open.append((tag, ".".join([tag, *classes]), out))
-            self.left_out += out
+            self.open.append((tag, "" if skip else ".".join([tag, *classes]), mark))
+            self.skipped += skip
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -97,33 +127,55 @@ class PageReader(HTMLParser):
             self.block, self.title = None, False
         if any(t == tag for t, _, _ in self.open):
             while self.open:  # elements left open inside end here too
-                closed, _, out = self.open.pop()
-                self.left_out -= out
+                closed, name, mark = self.open.pop()
+                self.skipped -= not name
                 if closed == tag:
+                    if mark:
+                        mark.closed = True
                     break
 
     def handle_data(self, data: str) -> None:
-        if self.left_out:
+        if self.skipped:
             return
         if self.block is None:
             if not data.strip():
                 return
-            self.block = Block(tuple(name for _, name, _ in self.open))
+            tags = [t for t, _, _ in self.open]
+            article = max((k for k, t in enumerate(tags) if t in ARTICLE), default=-1)
+            marks = tuple((m, k < article) for k, (_, _, m) in enumerate(self.open) if m)
+            self.block = Block(tuple(name for _, name, _ in self.open), marks)
             self.blocks.append(self.block)
         self.block.parts.append(data)
         if not self.title:
             self.block.linked += len(data) * self.links
 
 
+def _restore_wrongly_marked(blocks: list[Block]) -> None:
+    """Take back marks by class around nearly all running text, from the outside in, until enough is the page's own."""
+    blocks = [b for b in blocks if not any(m.sure for m, _ in b.marks)]
+    everything = sum(b.running() for b in blocks)
+    while sum(b.running() for b in blocks if b.is_own()) < ELSEWHERE * everything:
+        held: dict[Mark, int] = {}
+        for b in blocks:
+            for mark, _ in b.marks:
+                if mark.by_class and not mark.wrong:
+                    held[mark] = held.get(mark, 0) + b.running()
+        most = max(held, key=held.get, default=None)
+        if most is None or held[most] < max(LEAST_OWN, everything / 2):
+            break
+        most.wrong = True
+
+
 def read_blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
-    """Blocks of a page as (path of the container, text, characters of link text).
+    """Blocks of a page's own text as (path of the container, text, characters of link text).
 
     A tag cut off by the end of the page is dropped.
     """
     reader = PageReader()
     reader.feed(_CUT_TAG.sub("", html))
     reader.close()
-    return [(b.path, " ".join("".join(b.parts).split()), b.linked) for b in reader.blocks]
+    _restore_wrongly_marked(reader.blocks)
+    return [(b.path, " ".join("".join(b.parts).split()), b.linked) for b in reader.blocks if b.is_own()]
 
 
 def score_paths(blocks: list[tuple[tuple[str, ...], str, int]]) -> dict[str, float]:
