@@ -9,8 +9,9 @@ stands within reach in the same document, as the parts of one credential do.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,10 +43,13 @@ KINDS = [*CERTAIN, *WEAK]
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 
 
-def _near(spans: list[tuple[int, int]], start: int, end: int, reach: int) -> bool:
-    """Whether one of the sorted, disjoint spans lies within ``reach`` characters of [start, end)."""
-    k = bisect_left(spans, (start, end))
-    return any(s != (start, end) and s[0] - end <= reach and start - s[1] <= reach for s in spans[max(0, k - 1):k + 2])
+def _near(starts: list[int], furthest: list[int], start: int, end: int, reach: int) -> bool:
+    """Whether a span lies within ``reach`` characters of [start, end).
+
+    ``starts`` are those of the spans in order, and ``furthest`` the greatest end up to each; spans may overlap.
+    """
+    k = bisect_right(starts, end + reach)
+    return k > 0 and furthest[k - 1] >= start - reach
 
 
 def find_spans(text: str, reach: int) -> list[tuple[str, int, int]]:
@@ -60,9 +64,11 @@ def find_spans(text: str, reach: int) -> list[tuple[str, int, int]]:
         parts: dict[str, list[tuple[int, int]]] = {"secret": [], "identity": [], "endpoint": []}
         for kind, start, end in [*found, *weak]:
             parts[ROLE[kind]].append((start, end))
-        for spans in parts.values():
+        in_order = {}
+        for role, spans in parts.items():
             spans.sort()
-        found += [w for w in weak if all(_near(parts[r], w[1], w[2], reach) for r in NEEDS[ROLE[w[0]]])]
+            in_order[role] = [s for s, _ in spans], list(accumulate((e for _, e in spans), max))
+        found += [w for w in weak if all(_near(*in_order[r], w[1], w[2], reach) for r in NEEDS[ROLE[w[0]]])]
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
