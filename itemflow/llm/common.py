@@ -9,6 +9,8 @@ from itemflow.runtime import _fs, new_run_dir
 
 #: The ASCII white space characters: space, tab, line feed, vertical tab, form feed, return.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
+#: Characters of the longest words that workers remember: text without spaces is one long word after another.
+LONGEST_KNOWN = 40
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -76,5 +78,6 @@ def keep_one_each(rows: DataFrame, groups: DataFrame, *first: Column) -> DataFra
     place = F.struct(*first, F.col("doc_id").isNull(), "doc_id", "_row").alias("place")
     members = save(rows.select("_row", place).join(groups.join(repeated, "group", "left_semi"), "_row"), "members")
     best = members.groupBy("group").agg(F.min("place").getField("_row").alias("best"))
-    dropped = members.join(best, "group").where("_row <> best").select("_row")
+    dropped = save(members.join(best, "group").where("_row <> best").select("_row"), "dropped")
+    discard(groups, members)
     return rows.join(dropped, "_row", "left_anti").drop("_row")

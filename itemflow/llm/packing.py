@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from itemflow.llm.common import running_total, save
+from itemflow.llm.common import LONGEST_KNOWN, running_total, save
 
 #: Part of a sequence that may stay unused in a class before a piece is cut to fit.
 SLACK = 1 / 64
@@ -73,7 +73,8 @@ class WordTokenizer(dict):
         else:
             found = self.merges.tokenize(word.encode().decode("latin-1").translate(BYTE_CHARACTERS))
             ids = array("I", [token.id for token in found]).tobytes()
-        self[word] = ids
+        if len(word) <= LONGEST_KNOWN:
+            self[word] = ids
         return ids
 
     def encode(self, text: str) -> np.ndarray:

@@ -18,6 +18,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from itemflow.llm.common import LONGEST_KNOWN
+
 #: Hashed features.
 WIDTH = 1 << 14
 #: Rated rows that the model is fitted on at most: a fixed sample, so that the driver holds a bounded table.
@@ -42,12 +44,14 @@ class TextFeatures:
         self.known: dict[str, tuple[int, int]] = {}
 
     def _ids(self, word: str) -> tuple[int, int]:
-        if word not in self.known:
-            if len(self.known) > _KNOWN:
-                self.known.clear()
-            self.known[word] = tuple(xxhash.xxh32_intdigest(x) % (WIDTH - 2) + 2
-                                     for x in (f"w {word.lower().strip('.,;:!?')}", f"s {_shape(word)}"))
-        return self.known[word]
+        ids = self.known.get(word)
+        if ids is None:
+            ids = tuple(xxhash.xxh32_intdigest(x) % (WIDTH - 2) + 2 for x in (f"w {word.lower().strip('.,;:!?')}", f"s {_shape(word)}"))
+            if len(word) <= LONGEST_KNOWN:
+                if len(self.known) > _KNOWN:
+                    self.known.clear()
+                self.known[word] = ids
+        return ids
 
     def __call__(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Feature numbers and values: roots of the features' shares of all words."""

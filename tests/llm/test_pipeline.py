@@ -1,5 +1,7 @@
 import os
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -34,3 +36,14 @@ def test_only_copies_are_dropped_where_ids_are_missing_or_shared(spark, unkeyed)
     assert exact == {(1, texts[1][1]), (2, texts[2][1]), (2, texts[3][1])}
     near = sorted((r.doc_id, r.text) for r in corpus_pipeline.drop_near_copies(spark, docs, tables).collect())
     assert near == sorted([texts[0][:2], texts[1][:2], texts[3][:2]])
+
+
+def test_columns_with_the_names_of_verdicts_pass_through(spark):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    docs = spark.read.parquet(f"{tables}/documents.parquet").limit(60)
+    own = ["accepted", "tail", "expected_grade", "_row", "_take", "group", "size"]
+    docs = docs.withColumns({c: F.concat(F.lit(f"{c} of "), "doc_id") for c in own})
+    for name, stage in corpus_pipeline.STAGES[:4]:
+        kept = stage(spark, docs, tables)
+        assert kept.columns == docs.columns, name
+        assert all(r[c] == f"{c} of {r.doc_id}" for r in kept.collect() for c in own), name
