@@ -12,7 +12,7 @@ import uuid
 from collections.abc import Callable
 from fnmatch import fnmatch
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CONF = "spark.checkpoint.dir"
 
@@ -100,3 +100,10 @@ def mark_owner(spark: SparkSession, folder: str, owner: str) -> None:
         raise ValueError(f"{folder} is written by another stream; {owner} would repeat its batch numbers")
     fs, p = _fs(spark, f"{folder}/_owner/{name}")
     fs.mkdirs(p)
+
+
+def written(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to a fresh folder and read it back, so that several steps share one result."""
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
