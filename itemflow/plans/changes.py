@@ -4,8 +4,9 @@ snapshots, differences between two instants, validation and image schema discove
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,12 +16,15 @@ from itemflow.sinks.versioned import VersionedTable
 from itemflow.sources.changes import CHANGE_KEY, OPS, current_items, image_status, in_key_order, latest_change
 from itemflow.functions.variants import parse_object
 from itemflow.plans.items import _DUCK_FAMILY, _duck_is_object, _duck_text_member
-from itemflow.sources.tables import read_table
+from itemflow.plans.snapshots import refresh_table
+from itemflow.sources.tables import create_database, read_table
 
 UTC = dt.timezone.utc
 SNAPSHOT_AT = dt.datetime(2026, 2, 15, tzinfo=UTC)
 BETWEEN = (dt.datetime(2026, 2, 1, tzinfo=UTC), dt.datetime(2026, 3, 1, tzinfo=UTC))
 
+PURGE_AT = dt.datetime(2026, 4, 1, tzinfo=UTC)
+
 CURRENT_COLUMNS = ["policy_id", "age_of_car", "seq", "new_image", "event_time"]
 COMPACT_SCHEMA = T.StructType([
     T.StructField("policy_id", T.StringType()),
@@ -121,6 +125,17 @@ SELECT * FROM (
   FROM paired) WHERE problem IS NOT NULL
 """
 
+# Reference SQL (DuckDB): the feed after erasing keys removed by 2026-03-02.
+CHANGE_FEED_PURGE_SQL = """
+WITH once AS (SELECT DISTINCT ON (seq) * FROM policy_changes),
+last AS (SELECT *, max(seq) OVER (PARTITION BY policy_id, age_of_car) AS last_seq FROM once),
+due AS (SELECT policy_id, age_of_car FROM last
+        WHERE seq = last_seq AND op = 'REMOVE' AND event_time <= TIMESTAMPTZ '2026-03-02 00:00:00+00'),
+marked AS (SELECT last.*, due.policy_id IS NOT NULL AS due FROM last LEFT JOIN due USING (policy_id, age_of_car))
+SELECT seq, policy_id, age_of_car, op, CASE WHEN NOT due THEN new_image END AS new_image, event_time, loaded_at
+FROM marked WHERE NOT due OR seq = last_seq
+"""
+
 # Reference SQL (DuckDB): every version of every item with the time span in which it held.
 POLICY_HISTORY_SQL = """
 WITH once AS (SELECT DISTINCT seq, policy_id, age_of_car, op, new_image, event_time FROM policy_changes),
@@ -253,17 +268,56 @@ def change_feed_lag(spark: SparkSession, tables_dir: str, *, late_after_seconds:
     return feed_lag(_changes(spark, tables_dir), late_after_seconds)
 
 
-def change_feed_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Changes that cannot follow their key's previous change, a sign that the feed has lost records."""
-    known = _changes(spark, tables_dir).where(F.col("op").isin(*OPS)).select("seq", *CHANGE_KEY, "op")
-    op, previous = F.col("op"), F.col("previous.op")
-    problem = (F.when(previous.isNull() & (op != "INSERT"), "starts_midway")
-               .when((op == "INSERT") & previous.isin("INSERT", "MODIFY"), "insert_on_existing")
-               .when((op != "INSERT") & (previous == "REMOVE"), "change_on_removed"))
+def change_problem(op: Column, previous_op: Column) -> Column:
+    """Why a change cannot follow its key's previous one (null if there is none); NULL if it can."""
+    return (F.when(previous_op.isNull() & (op != "INSERT"), "starts_midway")
+            .when((op == "INSERT") & previous_op.isin("INSERT", "MODIFY"), "insert_on_existing")
+            .when((op != "INSERT") & (previous_op == "REMOVE"), "change_on_removed"))
+
+
+def feed_gaps(changes: DataFrame) -> DataFrame:
+    """Changes that cannot follow their key's previous change."""
+    known = changes.where(F.col("op").isin(*OPS)).select("seq", *CHANGE_KEY, "op")
+    problem = change_problem(F.col("op"), F.col("previous.op"))
     return (in_key_order(known, "op").select("seq", *CHANGE_KEY, "op", F.col("previous.seq").alias("previous_seq"), problem.alias("problem"))
             .where("problem is not null"))
 
 
+def change_feed_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Changes that cannot follow their key's previous change, a sign that the feed has lost records."""
+    return feed_gaps(_changes(spark, tables_dir))
+
+
+def purge_removed(changes: DataFrame, now: dt.datetime, keep_days: float) -> DataFrame:
+    """The feed without the contents of keys that were removed at least ``keep_days`` before ``now``.
+
+    Of such a key only its last change stays, a REMOVE without an image; every other key keeps all its changes.
+    Copies of a change count once.
+    """
+    last = latest_change(changes, columns=("seq", "op", "event_time"))
+    due = (last.where((F.col("op") == "REMOVE") & (F.col("event_time") <= F.lit(now - dt.timedelta(days=keep_days))))
+           .select(*(F.col(c).alias(f"_{c}") for c in [*CHANGE_KEY, "seq"])))
+    same_key = reduce(Column.__and__, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in CHANGE_KEY))
+    joined = changes.dropDuplicates(["seq"]).join(due, same_key, "left").where("_seq is null or seq = _seq")
+    return joined.withColumn("new_image", F.when(F.col("_seq").isNull(), F.col("new_image"))).select(*changes.columns)
+
+
+def change_feed_purge(spark: SparkSession, tables_dir: str, *, now: dt.datetime = PURGE_AT, keep_days: float = 30,
+                      database: str | None = None, table: str = "retained_changes") -> DataFrame:
+    """Erase the contents of long-removed policies from the retained feed, the catalog table that readers use.
+
+    The purged feed is written in full to a new folder before the table is pointed there, so a failed run leaves the old
+    one readable.  The folder it had before is no longer part of the feed and can be deleted by its owner.
+    """
+    database = database or create_database(spark, "feed")
+    name = f"`{database}`.`{table}`"
+    landed = _changes(spark, tables_dir)
+    if spark.catalog.tableExists(name):
+        landed = spark.table(name).unionByName(landed)
+    refresh_table(spark, purge_removed(landed, now, keep_days), database, table, new_run_dir(spark, "purged"))
+    return spark.table(name)
+
+
 def policy_history(spark: SparkSession, tables_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Write every version of every policy item, with the time span in which it held, to ``output_dir``."""
     changes = _changes(spark, tables_dir).select("seq", *CHANGE_KEY, "op", "new_image", "event_time")

@@ -7,8 +7,9 @@
 from __future__ import annotations
 
 import logging
+from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,6 +56,18 @@ SELECT policy_id, age_of_car, policy_tenure, make, model, is_claim, segment,
 FROM car_policies
 """
 
+# Reference SQL (DuckDB): claim rates for every choice among three attributes.
+CLAIM_RATE_SQL = """
+WITH cars AS (SELECT DISTINCT * FROM car_policies),
+named AS (SELECT segment, make, translate(trim(model, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS model, is_claim
+          FROM cars WHERE is_claim IS NOT NULL)
+SELECT concat_ws(',', CASE WHEN grouping(segment) = 0 THEN 'segment' END, CASE WHEN grouping(make) = 0 THEN 'make' END,
+                 CASE WHEN grouping(model) = 0 THEN 'model' END) AS level,
+       segment, make, model, count(*) AS n_cars, count(*) FILTER (WHERE is_claim = 1) AS n_claims,
+       count(*) FILTER (WHERE is_claim = 1) / count(*) AS claim_rate
+FROM named GROUP BY CUBE (segment, make, model) HAVING count(*) > 0
+"""
+
 # Reference SQL (DuckDB) for the repeatable preview.
 POLICY_PREVIEW_SQL = """
 SELECT * FROM car_policies
@@ -158,3 +171,41 @@ def policy_segment_json_export(spark: SparkSession, tables_dir: str, *,
     out = output_path or new_run_dir(spark, "policy_segment_json_export")
     files = write_json(read_table(spark, tables_dir, "car_policies"), out, partition_by=["segment"])
     return read_json(spark, out, POLICY_SCHEMA, files)
+
+
+def claim_rate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Claim rates by segment, make and model with all subtotals; ``level`` lists the attributes that a row is for.
+
+    Repeated rows count once.  Models are compared without outer spaces and in capitals.
+    """
+    chosen = ["segment", "make", "model"]
+    cars = read_table(spark, tables_dir, "car_policies").distinct().where("is_claim is not null")
+    level = F.concat_ws(",", *(F.when(F.grouping(c) == 0, c) for c in chosen))
+    claims = F.count_if(F.col("is_claim") == 1)
+    return (cars.withColumn("model", F.translate(F.trim("model"), ascii_lowercase, ascii_uppercase)).cube(*chosen)
+            .agg(level.alias("level"), F.count("*").alias("n_cars"), claims.alias("n_claims"), (claims / F.count("*")).alias("claim_rate"))
+            .where("n_cars > 0").select("level", *chosen, "n_cars", "n_claims", "claim_rate"))
+
+
+def weighted_sample(rows: DataFrame, weight: str, within: str, k: int, seed: int) -> DataFrame:
+    """Draw ``k`` distinct rows for each value of ``within``, likelier with a greater ``weight``; adds ``estimate``.
+
+    Priority sampling: a row's priority is its weight divided by a number between 0 and 1 that depends only on the row and
+    the seed, and the highest priorities are drawn.  With the next priority as a least weight, sums of ``estimate`` are
+    unbiased for any group of rows.  Each task passes on its own highest rows only.  Rows without a positive,
+    finite weight are never drawn.
+    """
+    cells = [F.col(f"`{c}`") for c in rows.columns]
+    own = F.xxhash64(F.lit(seed), *cells, *(c.isNull() for c in cells))
+    chance = (F.shiftrightunsigned(own, 11) + F.lit(0.5)) / F.lit(2.0**53)
+    w = F.col(weight)
+    able = rows.where((w > 0) & (w < float("inf"))).distinct().withColumn("_priority", w / chance)
+    first = Window.partitionBy(within).orderBy(F.desc("_priority"), *cells)
+    top = able.withColumn("_place", F.row_number().over(first)).where(F.col("_place") <= k + 1)
+    next_best = F.max(F.when(F.col("_place") == k + 1, F.col("_priority"))).over(Window.partitionBy(within))
+    return (top.withColumn("estimate", F.greatest(w, next_best)).where(F.col("_place") <= k).select(*cells, "estimate"))
+
+
+def policy_segment_sample(spark: SparkSession, tables_dir: str, *, k: int = 200, seed: int = 1) -> DataFrame:
+    """A repeatable sample of policies per segment, weighted by tenure, from which totals can be estimated."""
+    return weighted_sample(read_table(spark, tables_dir, "car_policies").select(*POLICY_COLUMNS), "policy_tenure", "segment", k, seed)

@@ -47,6 +47,21 @@ FROM days d LEFT JOIN held h ON h.pickup_day = d.pickup_day AND h.landed_day <=
 GROUP BY d.pickup_day, d.landed_day
 """
 
+# Reference SQL (DuckDB): trips under way at each moment when one starts, and at the start of each day.
+TRIP_FLEET_PEAK_SQL = f"""
+WITH latest AS (SELECT * FROM trip_feed QUALIFY row_number() OVER (PARTITION BY tripid ORDER BY feed_seq DESC) = 1),
+trips AS (SELECT timezone('UTC', {duck_timestamp_sql("lpep_pickup_datetime")}) AS a, timezone('UTC', {duck_timestamp_sql("lpep_dropoff_datetime")}) AS b
+          FROM latest),
+sound AS (SELECT * FROM trips WHERE b > a),
+days AS (SELECT DISTINCT unnest(generate_series(date_trunc('day', a), b - INTERVAL 1 MICROSECOND, INTERVAL 1 DAY)) AS day FROM sound),
+moments AS (SELECT day AS t FROM days UNION SELECT a FROM sound),
+counted AS (SELECT t, count(*) AS n FROM moments JOIN sound ON a <= t AND b > t GROUP BY t),
+peaks AS (SELECT date_trunc('day', t) AS day, max(n) AS peak, arg_min(t, (-n, t)) AS peak_at FROM counted GROUP BY ALL)
+SELECT CAST(day AS DATE) AS day, (SELECT count(*) FROM sound WHERE a < day + INTERVAL 1 DAY AND b > day) AS n_trips, peak,
+       timezone('UTC', peak_at) AS peak_at
+FROM peaks
+"""
+
 
 def feed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The feed's records, copies once, with ``pickup`` as an instant and the UTC ``landed_day``."""
@@ -120,3 +135,34 @@ def trip_day_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per_day.select("pickup_day", "landed_day", F.row_number().over(day).cast("long").alias("revision"),
                           F.sum("n").over(so_far).alias("n_trips"),
                           F.sum("amount").over(so_far).cast("double").alias("total_amount"))
+
+
+def trip_fleet_peak(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each UTC day, the most trips under way at one moment, and when that was first so.
+
+    Starts and ends are summed per moment, and days carry over what is under way at their end, so a task sees the moments
+    of one day, or one row a day.
+    """
+    times = F.struct(*(parse_datetime_utc(F.col(f"lpep_{c}_datetime")).alias(c) for c in ("pickup", "dropoff")))
+    trips = (read_table(spark, tables_dir, "trip_feed").groupBy("tripid").agg(F.max_by(times, "feed_seq").alias("t"))
+             .select("t.*").where("dropoff > pickup"))
+    steps = trips.select(F.explode(F.array(F.struct(F.col("pickup").alias("at"), F.lit(1).alias("n")),
+                                           F.struct(F.col("dropoff").alias("at"), F.lit(-1).alias("n")))).alias("s")).select("s.*")
+    midnight = lambda day: F.timestamp_seconds(F.unix_date(day).cast("long") * 86400)
+    moments = (steps.groupBy("at").agg(F.sum("n").alias("n"), F.count_if(F.col("n") > 0).alias("started"), F.count_if(F.col("n") < 0).alias("ended"))
+               .withColumn("day", utc_date(F.col("at"))))
+    at_midnight = F.col("at") == midnight(F.col("day"))
+    sums = moments.groupBy("day").agg(F.sum("n").alias("n"), F.sum("started").alias("started"),
+                                      F.coalesce(F.sum(F.when(at_midnight, F.col("ended"))), F.lit(0)).alias("ended_at_start"))
+    every_day = sums.agg(F.explode(F.sequence(F.min("day"), F.max("day"))).alias("day"))
+    before = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    none = F.lit(0)
+    days = every_day.join(sums, "day", "left").select(
+        "day", F.coalesce(F.sum("n").over(before), none).alias("carried"), F.coalesce("started", none).alias("started"),
+        F.coalesce("ended_at_start", none).alias("ended_at_start"))
+    days = days.withColumn("n_trips", F.col("carried") - F.col("ended_at_start") + F.col("started")).where("n_trips > 0")
+    starts = days.select("day", midnight(F.col("day")).alias("at"), none.cast("long").alias("n"))
+    so_far = Window.partitionBy("day").orderBy("at")  # moments that are equal count together
+    under_way = moments.select("day", "at", "n").union(starts).withColumn("within", F.sum("n").over(so_far))
+    peaks = under_way.groupBy("day").agg(F.max("within").alias("within"), F.min_by("at", F.struct(-F.col("within"), "at")).alias("peak_at"))
+    return days.join(peaks, "day").select("day", "n_trips", (F.col("carried") + F.col("within")).alias("peak"), "peak_at")

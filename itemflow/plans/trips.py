@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from itemflow.functions.times import parse_datetime_utc
 from itemflow.operators.conform import conform, failed_conversions, schema_actions
 from itemflow.operators.profile import column_profile, repeated_ids
 from itemflow.runtime import data_files, new_run_dir, run_token
@@ -162,6 +165,47 @@ def trip_json_export_by_zone(spark: SparkSession, tables_dir: str, *, output_pat
     return read_json(spark, out, trips.schema, files)
 
 
+#: Levels of zones and of times that the curve tells apart, as a power of two.
+CURVE_BITS = 5
+
+
+def _level(value: Column, bounds: list) -> Column:
+    """How many of the bounds, which hold equal shares of the rows between them, lie below the value; 0 for null."""
+    return reduce(Column.__add__, (F.coalesce((value > b).cast("int"), F.lit(0)) for b in bounds), F.lit(0))
+
+
+def along_curve(rows: DataFrame, across: Column, along: Column, files: int, *ties: Column) -> DataFrame:
+    """Deal rows to ``files`` partitions of about equal size that each cover few values of both columns.
+
+    The values' levels are taken bit by bit in turns, which gives a row's place on a curve that fills the plane in
+    ever smaller squares.  A frequent value is split by the other column, then by ``ties``.
+    """
+    shares = [k / 2**CURVE_BITS for k in range(1, 2**CURVE_BITS)]
+    bounds = rows.agg(*(F.percentile_approx(c, shares, 10_000) for c in (across, along))).first()
+    x, y = (_level(c, b or []) for c, b in zip((across, along), bounds, strict=True))
+    bit = lambda level, k: F.shiftleft(F.shiftright(level, k).bitwiseAND(F.lit(1)), k)
+    placed = rows.withColumns({"_x": x, "_y": y})
+    place = reduce(Column.__add__, (bit(F.col("_x"), k) * 2 ** (k + 1) + bit(F.col("_y"), k) * 2**k for k in range(CURVE_BITS)))
+    return placed.withColumn("_place", place).repartitionByRange(files, "_place", *ties).select(*rows.columns)
+
+
+def trip_range_export(spark: SparkSession, tables_dir: str, *, output_path: str | None = None, files: int = 64) -> DataFrame:
+    """Every trip as CSV files that each cover few pick-up zones and a short time; adds the ``file_name`` of each row.
+
+    ``<output_path>/_coverage`` lists the files of each run with the zones and pick-up times in them, so that readers can
+    choose what to open.  Trips without a zone or a readable time lie with the lowest.
+    """
+    trips = _trips(spark, tables_dir)
+    out = output_path or new_run_dir(spark, "trip_range_export")
+    pickup = parse_datetime_utc(F.col("lpep_pickup_datetime"))
+    dealt = along_curve(trips, F.col("pulocationid"), F.unix_seconds(pickup), files, F.xxhash64("tripid"))
+    exported = read_csv(spark, write_csv(dealt, out), trips.schema).select("*", F.col("_metadata.file_name").alias("file_name"))
+    (exported.groupBy("file_name").agg(F.count("*").alias("n_rows"), F.array_sort(F.collect_set("pulocationid")).alias("zones"),
+                                       F.min(pickup).alias("first_pickup"), F.max(pickup).alias("last_pickup"))
+     .write.mode("append").json(f"{out}/_coverage"))
+    return exported
+
+
 # ---------------------------------------------------------------------------------------------
 # incremental load
 
