@@ -143,4 +143,5 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     words = F.filter(F.split("text", r"[\x20\x09-\x0D]+"), lambda w: w != "")
     part = F.array_join(F.slice(words, (first_word + 1).cast("int"), taken.cast("int")), " ")
     text = F.when(taken == size, F.col("text")).otherwise(part)
-    return rows.join(takes, "_row").withColumn("text", text).select(*docs.columns)
+    # Takes grow with the texts, so both are sorted by row at every size.
+    return rows.hint("merge").join(takes, "_row").withColumn("text", text).select(*docs.columns)
