@@ -17,6 +17,8 @@ from itemflow.functions.numbers import decimal_text_to_double, integer_text_to_l
 # white space around (two anchored checks; one pattern spanning the whole text was slower).
 OBJECT_START = r"^\s*\{"
 OBJECT_END = r"\}\s*$"
+#: The type of an integer of 19 to 38 digits that doesn't fit 64 bits.
+WIDE_INTEGER = r"^DECIMAL\((19|[23][0-9]), ?0\)$"
 
 
 def parse_object(text: Column) -> Column:
@@ -34,10 +36,13 @@ def parse_object(text: Column) -> Column:
 
 
 def family_of(v: Column) -> Column:
-    """Family name of a VARIANT value; NULL for JSON null or SQL NULL."""
+    """Family name of a VARIANT value; NULL for JSON null or SQL NULL.
+
+    A VARIANT holds an integer beyond 64 bits as a decimal without fraction digits, and shorter ones as integers.
+    """
     s = F.schema_of_variant(v)
     return (
-        F.when(s.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.lit("long"))
+        F.when(s.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | s.rlike(WIDE_INTEGER), F.lit("long"))
         .when(s.startswith("DECIMAL") | s.isin("DOUBLE", "FLOAT"), F.lit("double"))
         .when(s == "STRING", F.lit("string"))
         .when(s == "BOOLEAN", F.lit("boolean"))

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from itemflow.operators.schema import discovered_schema, member_families
-from itemflow.plans.items import POLICY_ITEM_MEMBERS, scan_items
-from itemflow.plans.snapshots import point_table, refresh_table
+from itemflow.plans.items import POLICY_ITEM_MEMBERS, register_items
+from itemflow.plans.snapshots import point_table
 from itemflow.runtime import new_run_dir
 from itemflow.sources.catalog import FieldRegistry
 from itemflow.sources.items import LINE_ID, counted_objects
@@ -32,8 +32,7 @@ def catalog_refresh(spark: SparkSession, tables_dir: str, *, live: dict[str, str
         rows = read_table(spark, tables_dir, source)
         if {*LINE_ID, "item"} <= set(rows.columns):
             schemas[table], _ = discovered_schema(member_families(counted_objects(rows)), first=POLICY_ITEM_MEMBERS)
-            items, _ = scan_items(spark, rows, schemas[table])
-            refresh_table(spark, items.drop(*LINE_ID), database, table, new_run_dir(spark, "items"))
+            register_items(spark, rows, schemas[table], database, table)
             of_items.append(table)
         else:
             schemas[table] = rows.schema
@@ -43,6 +42,6 @@ def catalog_refresh(spark: SparkSession, tables_dir: str, *, live: dict[str, str
     if registry.table.current_version() is None:
         registry.seed(read_table(spark, tables_dir, "catalog_fields"))
     names = registry.fields().where(F.col("table_name").startswith(prefix)).select("table_name").distinct()
-    registry.update(replace=schemas, deprecate=[r[0] for r in names.collect() if r[0] not in live])
+    registry.update(replace={t: s for t, s in schemas.items() if s.fields}, deprecate=[r[0] for r in names.collect() if r[0] not in live])
     kind = F.when(F.col("table_name").isin(of_items), F.regexp_extract("data_type", "^[^<]*", 0)).otherwise(F.col("data_type"))
     return registry.fields().select("table_name", "field", kind.alias("data_type"), "status")

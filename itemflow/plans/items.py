@@ -32,6 +32,7 @@ from itemflow.operators.schema import (
     type_summary,
 )
 from itemflow.plans.policies import AGE_BOUND, EXPORT_COLUMNS, EXPORT_SCHEMA
+from itemflow.plans.snapshots import refresh_table
 from itemflow.runtime import files_written, new_run_dir
 from itemflow.sinks.files import read_csv, write_csv
 from itemflow.sinks.versioned import VersionedTable
@@ -42,6 +43,7 @@ from itemflow.sources.catalog import (
     registered_schema,
     spark_type,
     table_detail,
+    unique_names,
 )
 from itemflow.sources.items import (
     INGEST_COLUMNS,
@@ -289,21 +291,35 @@ def crawl(lines: DataFrame) -> DataFrame:
 SUMMARY_DDL = "field string, type string, n_rows bigint"
 
 
+def register_items(spark: SparkSession, lines: DataFrame, schema: T.StructType, database: str, table: str) -> None:
+    """Make ``database.table`` a typed copy of the items, so that later jobs read them by name.
+
+    Fields whose names differ only in case get a number, since tables ignore case.  Without fields nothing changes.
+    """
+    if schema.fields:
+        rows = scan_items(spark, lines, schema)[0].drop(*LINE_ID)
+        refresh_table(spark, rows.toDF(*unique_names(rows.columns)), database, table, new_run_dir(spark, "items"))
+
+
 def schema_crawl(spark: SparkSession, tables_dir: str, *, registry_dir: str | None = None,
-                 table_name: str = POLICY_SOURCE) -> DataFrame:
-    """Discover each item field's families and register the table's schema.
+                 table_name: str = POLICY_SOURCE, database: str | None = None) -> DataFrame:
+    """Discover each item field's families, register the table's schema and make the table readable by name.
 
     One pass over the lines yields a small (field, family) summary; it gives both the returned
     type summary and the schema that replaces the table's registration (one family -> that
-    type, several -> variant).  The registry starts from the catalog's registrations.
+    type, several -> variant).  The registry starts from the catalog's registrations.  A source without
+    items gives no rows and leaves the registration as it was.
     """
-    members = member_families(counted_objects(_lines(spark, tables_dir)))
+    lines = _lines(spark, tables_dir)
+    members = member_families(counted_objects(lines))
     summary = family_summary(members)
     schema, _ = schema_from_summary(summary, first=_registered_order(spark, tables_dir))
     registry = FieldRegistry(spark, registry_dir or new_run_dir(spark, "catalog"))
     if registry.table.current_version() is None:
         registry.seed(read_table(spark, tables_dir, "catalog_fields"))
-    registry.update(replace={table_name: schema})
+    if summary:
+        registry.update(replace={table_name: schema})
+        register_items(spark, lines, schema, database or create_database(spark, "crawl"), table_name)
     return spark.createDataFrame([(r["field"], r["type"], r["n_rows"]) for r in summary], SUMMARY_DDL)
 
 
@@ -351,15 +367,18 @@ def schema_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return grown.select("export_file", "field", "families", change.alias("change"))
 
 
-def schema_drift_update(spark: SparkSession, tables_dir: str, *, registry_dir: str | None = None) -> DataFrame:
+def schema_drift_update(spark: SparkSession, tables_dir: str, *, registry_dir: str | None = None,
+                        database: str | None = None) -> DataFrame:
     """Compare the crawled policy source with its registration, record each change, update the
     registry and deprecate the order-items table whose source is gone.
 
     The registry update validates the new schema and writes one new version; if anything
-    fails before that commit, the previous registrations stay current.
+    fails before that commit, the previous registrations stay current.  A changed schema also replaces that of
+    the catalog table.  A source without items tells nothing of its fields, which then stay as they were.
     """
     catalog = read_table(spark, tables_dir, "catalog_fields")
-    members = member_families(counted_objects(_lines(spark, tables_dir)))
+    lines = _lines(spark, tables_dir)
+    members = member_families(counted_objects(lines))
     schema, families = schema_from_summary(family_summary(members), first=_registered_order(spark, tables_dir))
     discovered = spark.createDataFrame(
         [(f, fams[0] if len(fams) == 1 else "variant") for f, fams in families.items()],
@@ -377,12 +396,13 @@ def schema_drift_update(spark: SparkSession, tables_dir: str, *, registry_dir: s
     gone = registered_fields(catalog, "demo_order_items").select(
         "table_name", "field", F.col("data_type").alias("old_type"), F.lit(None).cast("string").alias("new_type"),
         F.lit("deprecated").alias("change"))
-    result = policy_rows.unionByName(gone)
+    result = policy_rows.unionByName(gone) if families else gone
 
     registry = FieldRegistry(spark, registry_dir or new_run_dir(spark, "catalog"))
     if registry.table.current_version() is None:
         registry.seed(catalog)
-    registry.update(replace={POLICY_SOURCE: schema}, deprecate=["demo_order_items"])
+    registry.update(replace={POLICY_SOURCE: schema} if families else {}, deprecate=["demo_order_items"])
+    register_items(spark, lines, schema, database or create_database(spark, "drift"), POLICY_SOURCE)
     return result
 
 
@@ -409,23 +429,27 @@ def typed_columns(schema: T.StructType) -> list:
 
 def scan_items(spark: SparkSession, lines: DataFrame, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
     """(typed rows, rejected lines with their text) for the distinct lines."""
-    from itemflow.sources.items import parse_lines
     parsed = parse_lines(distinct_lines(lines))
     rows = parsed.filter(F.col("item").isNotNull()).select(*[F.col(c) for c in LINE_ID], *typed_columns(schema))
     rejects = parsed.filter(F.col("item").isNull()).select(*LINE_ID, "text")
     return rows, rejects
 
 
-def item_scan(spark: SparkSession, tables_dir: str, *, schema: T.StructType | None = None) -> DataFrame:
+def item_scan(spark: SparkSession, tables_dir: str, *, schema: T.StructType | None = None,
+              rejects_dir: str | None = None) -> DataFrame:
     """Read exported item lines as typed columns; mixed-family fields stay VARIANT.
 
+    Lines that are not one JSON object are written to ``rejects_dir`` with their text.  An integer beyond 64 bits
+    is NULL in a column of integers.
+
     Without ``schema`` the columns come from a discovery pass over the lines; a caller that
     already knows the schema (e.g. from the registry) skips that pass.
     """
     lines = _lines(spark, tables_dir)
     if schema is None:
         schema, _ = _scan_schema(spark, tables_dir, counted_objects(lines))
-    rows, _rejects = scan_items(spark, lines, schema)
+    rows, rejects = scan_items(spark, lines, schema)
+    rejects.write.parquet(rejects_dir or new_run_dir(spark, "rejected_items"))
     return rows
 
 
@@ -434,7 +458,7 @@ def item_make_struct(spark: SparkSession, tables_dir: str, *,
     """Each mixed-family field as a struct with one member per family; exactly one is set.
 
     ``families`` (field -> families seen) may come from an earlier crawl; otherwise a
-    discovery pass over the same lines finds them.
+    discovery pass over the same lines finds them.  Of an integer beyond 64 bits the ``long`` member is NULL.
     """
     lines = _lines(spark, tables_dir)
     objects = counted_objects(lines)
@@ -584,8 +608,14 @@ UPSERT_SCHEMA = T.StructType([
 
 
 def keyed_items(lines: DataFrame) -> DataFrame:
-    """Parsed lines that carry a whole key.  Copies of a line may remain: merging by key removes them."""
-    return parse_lines(lines).filter(F.col("item").isNotNull() & (F.col(ITEM_KEY[0]) != "") & (F.col(ITEM_KEY[1]) != ""))
+    """Parsed lines that carry a whole key.  Copies of a line may remain: merging by key removes them.
+
+    A random number from 0 up to 1 is always less than 1 and never less than 0.  It keeps the optimizer from moving the
+    filter below the parse, which would then run once more for each of its conditions.
+    """
+    whole = F.col("item").isNotNull() & (F.col(ITEM_KEY[0]) != "") & (F.col(ITEM_KEY[1]) != "")
+    kept = F.coalesce(whole, F.lit(False)).cast("double") > F.col("_chance")
+    return parse_lines(lines).withColumn("_chance", F.rand(0)).filter(kept).drop("_chance")
 
 
 def latest_per_key(items: DataFrame) -> DataFrame:

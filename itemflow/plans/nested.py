@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from itemflow.functions.variants import family_of, json_value_text
 from itemflow.operators.schema import FAMILY_TYPE
 from itemflow.runtime import new_run_dir, written
+from itemflow.sources.catalog import unique_names
 from itemflow.sources.items import LINE_ID, counted_objects
 from itemflow.sources.tables import read_table
 
@@ -92,20 +93,6 @@ def remaining_values(levels: list[DataFrame], *keys: str) -> DataFrame:
     return reduce(DataFrame.union, map(leaves, levels))
 
 
-def _column_names(paths: list[str], list_path: str, taken: list[str]) -> dict[str, str]:
-    """A column name for each path: what follows the list's own path, made unique without regard to case."""
-    names: dict[str, str] = {}
-    used = {t.lower() for t in taken}
-    for path in paths:
-        name = base = path[len(list_path):].lstrip(".") or "value"
-        k = 2
-        while name.lower() in used:
-            name, k = f"{base}_{k}", k + 1
-        used.add(name.lower())
-        names[path] = name
-    return names
-
-
 def write_flat_tables(values: DataFrame, output_dir: str, *keys: str) -> dict[str, str]:
     """Write one Parquet table for the items and one for each nested list; returns their folders by list path.
 
@@ -117,7 +104,8 @@ def write_flat_tables(values: DataFrame, output_dir: str, *keys: str) -> dict[st
         fields.setdefault(r.list_path, {})[r.path] = r.types
     folders: dict[str, str] = {}
     for k, (list_path, types) in enumerate(sorted(fields.items())):
-        names = _column_names(list(types), list_path, [*keys, "positions"])
+        fields_of = [path[len(list_path):].lstrip(".") or "value" for path in types]
+        names = dict(zip(types, unique_names(fields_of, [*keys, "positions"]), strict=True))
         value, columns = F.col("value"), []
         for path, kinds in types.items():
             typed = F.try_variant_get(value, "$", FAMILY_TYPE[kinds[0]]) if len(kinds) == 1 and kinds[0] in FAMILY_TYPE else json_value_text(value)

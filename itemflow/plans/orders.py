@@ -59,7 +59,7 @@ def order_item_export(spark: SparkSession, tables_dir: str, *, output_path: str
     out = output_path or new_run_dir(spark, "order_item_export")
     files = export_ids(read_table(spark, tables_dir, "order_items"), out, partition_keys)
     schema = T.StructType([*ID_SCHEMA.fields, *[T.StructField(k, T.StringType()) for k in partition_keys]])
-    return read_json(spark, out, schema, files)
+    return read_json(spark, out, schema, files, partition_keys)
 
 
 def order_item_partitioned_export(spark: SparkSession, tables_dir: str, *,

@@ -170,7 +170,7 @@ def policy_segment_json_export(spark: SparkSession, tables_dir: str, *,
     """Export all policy rows as JSON Lines, one folder per segment; returns the rows read back."""
     out = output_path or new_run_dir(spark, "policy_segment_json_export")
     files = write_json(read_table(spark, tables_dir, "car_policies"), out, partition_by=["segment"])
-    return read_json(spark, out, POLICY_SCHEMA, files)
+    return read_json(spark, out, POLICY_SCHEMA, files, ["segment"])
 
 
 def claim_rate_report(spark: SparkSession, tables_dir: str) -> DataFrame:

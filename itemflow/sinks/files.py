@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from itemflow.runtime import files_written
@@ -74,6 +75,10 @@ def read_csv(spark: SparkSession, path: str | list[str], schema: T.StructType) -
     return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
 
 
+#: Names the folder of the empty text, which would otherwise share that of NULL.
+EMPTY_FOLDER = "\u0001"
+
+
 def write_json(df: DataFrame, path: str, *, mode: str = "append", partition_by: Sequence[str] = ()) -> list[str]:
     """Write JSON Lines under ``path``, optionally one folder per value of ``partition_by``; returns the files written.
 
@@ -83,19 +88,22 @@ def write_json(df: DataFrame, path: str, *, mode: str = "append", partition_by:
     """
     out = df
     if partition_by:
-        out = df.hint("rebalance", *partition_by)
+        texts = [c for c in partition_by if isinstance(df.schema[c].dataType, T.StringType)]
+        out = df.withColumns({c: F.when(F.col(c) == "", EMPTY_FOLDER).otherwise(F.col(c)) for c in texts}).hint("rebalance", *partition_by)
     writer = out.write.mode(mode).option("ignoreNullFields", "true")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     return files_written(df.sparkSession, path, lambda: writer.json(path))
 
 
-def read_json(spark: SparkSession, path: str, schema: T.StructType, files: list[str] | None = None) -> DataFrame:
+def read_json(spark: SparkSession, path: str, schema: T.StructType, files: list[str] | None = None,
+              partition_by: Sequence[str] = ()) -> DataFrame:
     """Read JSON Lines (and partition folders) with an explicit schema, columns in schema order.
 
-    ``files`` limits the read to some of the files under ``path``.
+    ``files`` limits the read to some of the files under ``path``; ``partition_by`` is as in the write.
     """
     if files == []:
         return spark.createDataFrame([], schema)
     df = spark.read.schema(schema).option("mode", "FAILFAST").option("basePath", path).json(files or path)
-    return df.select(*[f.name for f in schema.fields])
+    texts = [c for c in partition_by if isinstance(schema[c].dataType, T.StringType)]
+    return df.withColumns({c: F.when(F.col(c) == EMPTY_FOLDER, "").otherwise(F.col(c)) for c in texts}).select(*schema.fieldNames())

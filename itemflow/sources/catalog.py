@@ -8,6 +8,7 @@ table's fields into a ``StructType`` on the driver is cheap and bounded by the c
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,6 +62,18 @@ def schema_ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {type_ddl(f.dataType)}" for f in schema.fields)
 
 
+def unique_names(names: list[str], taken: Sequence[str] = ()) -> list[str]:
+    """The names with a number after those that repeat an earlier or ``taken`` one, compared without case as tables do."""
+    used, out = {t.lower() for t in taken}, []
+    for name in names:
+        new, k = name, 2
+        while new.lower() in used:
+            new, k = f"{name}_{k}", k + 1
+        used.add(new.lower())
+        out.append(new)
+    return out
+
+
 def create_table(spark: SparkSession, database: str, table: str, schema: T.StructType, location: str,
                  properties: dict[str, str] | None = None) -> str:
     """Register an external Parquet table with the given schema at ``location``."""
