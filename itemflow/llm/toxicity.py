@@ -20,7 +20,7 @@ from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from itemflow.llm.common import save
+from itemflow.llm.common import LONGEST_KNOWN, save
 
 #: Letters that a sign may stand for.
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "gb", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s",
@@ -31,8 +31,14 @@ DISGUISED = re.compile(rf"[{_SIGNS}][^\W\d_]|[^\W\d_][{_SIGNS}]|([^\W\d_])\1")
 #: Words whose single letters are kept apart by the same signs or single spaces.
 SPACED = re.compile(
     rf"(?<![^\s])[^\W\d_](?P<gap>[ .*_~-])(?:[^\W\d_{_SIGNS}]|[{_SIGNS}])(?:(?P=gap)(?:[^\W\d_]|[{_SIGNS}])(?![^\W_]))+")
-#: Hashed features of words, and how many of them the classifier weighs: those that differ most with the label.
-WIDTH, WEIGHED = 1 << 24, 4096
+#: Hashed features of words.
+WIDTH = 1 << 24
+#: The classifier weighs features whose toxic share lies at least so many standard errors from the overall share.
+SIGNIFICANT = 1.5
+#: How much a toxic text counts against a clean one: with equal weight, many of the rarer kind score below a half.
+TOXIC_WEIGHT = 3.0
+#: Labelled rows that the classifier is fitted on at most: a fixed sample by id.
+LABELLED_ROWS = 30_000
 #: Symbols of the character model: 0 for anything but letters, a to z, the accented Latin letters, 59 for others.
 SYMBOLS = 64
 _SYMBOL = np.zeros(0x10000, np.uint8)
@@ -144,9 +150,11 @@ class RestoredWords:
         for word in spaced.union(text.lower().split()):
             kept = self.known.get(word)
             if kept is None:
-                if len(self.known) > _KNOWN:
-                    self.known.clear()
-                kept = self.known[word] = self._read(word, word in spaced)
+                kept = self._read(word, word in spaced)
+                if len(word) <= LONGEST_KNOWN:
+                    if len(self.known) > _KNOWN:
+                        self.known.clear()
+                    self.known[word] = kept
             if kept:
                 found.update(kept)
         return found
@@ -170,10 +178,13 @@ def text_features(text: Column, model: np.ndarray) -> Column:
 
 
 def _telling_features(rows: DataFrame, share: float) -> list[int]:
-    """The features whose share of toxic texts lies most standard errors from the overall share."""
+    """The features whose share of toxic texts differs significantly from the overall share.
+
+    Labelled rows are bounded, and so is what they can tell apart.
+    """
     seen = rows.select("label", F.explode("ids").alias("id")).groupBy("id").agg(F.count("*").alias("n"), F.sum("label").alias("toxic"))
     far = F.abs(F.col("toxic") - F.col("n") * share) / F.sqrt(F.col("n") * share * (1 - share) + 1)
-    return [r.id for r in seen.where("n > 1").orderBy(far.desc(), "id").limit(WEIGHED).select("id").collect()]
+    return sorted(r.id for r in seen.where(far >= SIGNIFICANT).select("id").collect())
 
 
 def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
@@ -196,8 +207,8 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
         own = sorted(place[i] for i in ids if i in place)
         return SparseVector(len(place), own, [1.0] * len(own))
 
-    fitted = LogisticRegression(regParam=5e-5, elasticNetParam=1.0, maxIter=40, standardization=False).fit(
-        save(rows.select("label", vector("ids").alias("features")), "vectors"))
+    fitted = LogisticRegression(regParam=5e-5, elasticNetParam=1.0, maxIter=40, standardization=False, weightCol="weight").fit(
+        save(rows.select("label", F.when(F.col("label") > 0, TOXIC_WEIGHT).otherwise(1.0).alias("weight"), vector("ids").alias("features")), "vectors"))
     weights = {f: float(w) for f, w in zip(telling, fitted.coefficients, strict=True) if w}
     bias = float(fitted.intercept)
 
@@ -211,10 +222,18 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     return docs.withColumn("score", score("text"))
 
 
+def some_labels(labels: DataFrame, most: int = LABELLED_ROWS) -> DataFrame:
+    """The rows of ``labels`` that tell toxicity, or a fixed sample by id of about ``most`` of them."""
+    told = labels.select("doc_id", "toxic").where("toxic is not null")
+    n = told.count()
+    return told.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * most / n)) if n > most else told
+
+
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document.  A fifth of the ids is held out: their labels are never learned from."""
     docs, labels = (spark.read.parquet(f"{tables_dir.rstrip('/')}/{t}.parquet") for t in ("documents", "labels"))
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
-    labelled = docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id").where(~held_out)
+    # The labels are few, so the texts stay where they are.
+    labelled = docs.select("doc_id", "text").join(F.broadcast(some_labels(labels.where(~held_out))), "doc_id")
     return score_toxicity(docs.select("doc_id", "text"), labelled).select(
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
