@@ -17,15 +17,16 @@ from itemflow.sources.tables import read_table
 # ---------------------------------------------------------------------------------------------
 # keys
 
-#: Column sets whose distinct rows are estimated in one pass, and how far an estimate may fall short of the truth.
-SETS_PER_PASS, ESTIMATE_ERROR, SHORTFALL = 64, 0.02, 0.12
+#: Column sets whose distinct rows are estimated in one pass, and how far an estimate (off by 2% on average) may fall short.
+SETS_PER_PASS, SHORTFALL = 64, 0.12
 
 
 def smallest_keys(table: DataFrame) -> list[tuple[str, ...]]:
     """Every smallest set of columns in which no two different rows of ``table`` agree.
 
-    The lattice of column sets is searched by size.  Sets that contain a key are skipped.  One pass estimates the
-    distinct rows of many sets at once, and only sets that come close to the number of rows are counted exactly.
+    The lattice of column sets is searched by size.  Sets that contain a key are skipped, and so are those in which two
+    rows are known to agree: each set that fails shows such rows, which often agree in more columns.  One pass
+    estimates the distinct rows of many sets at once, and only sets that come close to the number of rows are checked.
     A table with fewer than two different rows is identified by no columns at all.
     """
     rows = written(table.distinct(), "distinct")
@@ -33,12 +34,20 @@ def smallest_keys(table: DataFrame) -> list[tuple[str, ...]]:
     if n < 2:
         return [()]
     keys: list[tuple[str, ...]] = []
+    agreeing: list[set[str]] = []
+    for column in rows.columns:
+        agreeing += _agreeing_columns(rows, [c for c in rows.columns if c != column])
+    known = lambda s: any(set(k) <= set(s) for k in keys) or any(set(s) <= a for a in agreeing)
     for size in range(1, len(rows.columns) + 1):
-        sets = [s for s in combinations(sorted(rows.columns), size) if not any(set(k) <= set(s) for k in keys)]
+        sets = [s for s in combinations(sorted(rows.columns), size) if not known(s)]
         for start in range(0, len(sets), SETS_PER_PASS):
             some = sets[start:start + SETS_PER_PASS]
-            about = rows.agg(*(F.approx_count_distinct(_together(s), ESTIMATE_ERROR) for s in some)).first()
-            keys += [s for s, estimate in zip(some, about, strict=True) if estimate >= n * (1 - SHORTFALL) and _identifies(rows, s)]
+            about = rows.agg(*(F.hll_sketch_estimate(F.hll_sketch_agg(_together(s), 12)) for s in some)).first()
+            for s, estimate in zip(some, about, strict=True):
+                if estimate >= n * (1 - SHORTFALL) and not known(s):
+                    found = _agreeing_columns(rows, s)
+                    agreeing += found
+                    keys += [] if found else [s]
     return keys
 
 
@@ -47,8 +56,15 @@ def _together(columns: Sequence[str]) -> Column:
     return F.xxhash64(*(F.col(f"`{c}`") for c in columns), *(F.col(f"`{c}`").isNull() for c in columns))
 
 
-def _identifies(rows: DataFrame, columns: Sequence[str]) -> bool:
-    return rows.groupBy(*(f"`{c}`" for c in columns)).count().where("count > 1").isEmpty()
+def _agreeing_columns(rows: DataFrame, columns: Sequence[str], most: int = 100) -> list[set[str]]:
+    """The columns in which different rows agree that agree in ``columns``, for up to ``most`` kinds of pairs; none if these identify the rows."""
+    if not columns:
+        return []
+    row = F.struct(*(F.col(f"`{c}`").alias(str(k)) for k, c in enumerate(rows.columns)))
+    pairs = rows.groupBy(*(f"`{c}`" for c in columns)).agg(F.min(row).alias("a"), F.max(row).alias("b"), F.count("*").alias("n")).where("n > 1")
+    equal = F.array_compact(F.array(*(F.when(F.col(f"a.{k}").eqNullSafe(F.col(f"b.{k}")), F.lit(k)) for k in range(len(rows.columns)))))
+    kinds = pairs.select(equal.alias("equal")).distinct().orderBy(F.size("equal").desc()).limit(most).collect()
+    return [{rows.columns[k] for k in r.equal} for r in kinds]
 
 
 def key_candidates(spark: SparkSession, tables_dir: str, *, tables: Sequence[str] = ("car_policies", "order_items")) -> DataFrame:
