@@ -11,6 +11,8 @@ from itemflow.runtime import _fs, new_run_dir
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 #: Characters of the longest words that workers remember: text without spaces is one long word after another.
 LONGEST_KNOWN = 40
+#: Tasks over which the members of one group are spread when they meet its best one.
+SPREAD = 16
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -71,13 +73,13 @@ def keep_one_each(rows: DataFrame, groups: DataFrame, *first: Column) -> DataFra
     """Keep one of the ``rows`` of each group: the one that comes first by ``first``, then by its id.
 
     ``rows`` are numbered by ``number_rows``, and ``groups(_row, group)`` has the group of each.  Only the numbers of
-    dropped rows travel where they are few.
+    dropped rows travel where they are few.  A very large group is met in parts, each with a copy of its best row's number.
     """
-    groups = save(groups.select("_row", "group"), "groups")
-    repeated = groups.groupBy("group").count().where("count > 1").select("group")
     place = F.struct(*first, F.col("doc_id").isNull(), "doc_id", "_row").alias("place")
-    members = save(rows.select("_row", place).join(groups.join(repeated, "group", "left_semi"), "_row"), "members")
-    best = members.groupBy("group").agg(F.min("place").getField("_row").alias("best"))
-    dropped = save(members.join(best, "group").where("_row <> best").select("_row"), "dropped")
-    discard(groups, members)
+    members = save(rows.select("_row", place).join(groups.select("_row", "group"), "_row"), "members")
+    best = (members.groupBy("group").agg(F.min("place").getField("_row").alias("best"), F.count("*").alias("n")).where("n > 1")
+            .select("group", "best", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part")))
+    in_parts = members.select("_row", "group", F.pmod(F.xxhash64("_row"), F.lit(SPREAD)).cast("int").alias("part"))
+    dropped = save(in_parts.join(best, ["group", "part"]).where("_row <> best").select("_row"), "dropped")
+    discard(members)
     return rows.join(dropped, "_row", "left_anti").drop("_row")

@@ -70,7 +70,7 @@ def add_batch(snapshot: DataFrame, batch: DataFrame) -> DataFrame:
 
     Texts count as equal when the full SHA-256 digest and the byte length agree.
     """
-    parts = snapshot.count() // KEYS_PER_FILTER + 1
+    parts = max(snapshot.count(), batch.count()) // KEYS_PER_FILTER + 1  # a part holds few digests of either
     parts = max(parts, snapshot.sparkSession.sparkContext.defaultParallelism)
     screened = save(screen(batch, save(build_filters(snapshot, parts), "filters"), parts), "screened")
     key = ["digest", "n_bytes"]
@@ -90,7 +90,7 @@ def find_copies(docs: DataFrame) -> DataFrame:
     and its text share one verdict.
     """
     digests = save(text_digests(docs), "digests")
-    middle = digests.agg(F.avg("doc_id")).first()[0]
+    middle = digests.agg(F.percentile_approx("doc_id", 0.5)).first()[0]
     early = F.coalesce(F.col("doc_id") <= F.lit(middle), F.lit(False))
     groups = add_batch(save(group_copies(digests.where(early)), "snapshot"), group_copies(digests.where(~early)))
     return digests.join(groups, ["digest", "n_bytes"]).select(

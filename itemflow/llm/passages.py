@@ -21,6 +21,8 @@ from itemflow.llm.common import discard, save
 
 #: Bytes of an anchor.
 ANCHOR = 16
+#: Two hashes that together name a stretch: 64 bits are too few for those of a very large corpus.
+STRETCH_ID = ["id_a", "id_b"]
 #: Stretches that one task puts in order; an anchor with more of them is resolved string by string.
 ROWS_PER_TASK = 30_000
 _U = np.uint64
@@ -109,7 +111,7 @@ def _finer(order: np.ndarray, column: np.ndarray) -> np.ndarray:
 
 
 def first_holders(rows: pd.DataFrame, length: int) -> pd.DataFrame:
-    """For each stretch, the smallest doc_id that holds each of its strings, as runs ``(stretch_id, from, to, first)``.
+    """For each stretch, the smallest doc_id that holds each of its strings, as runs ``(id_a, id_b, from, to, first)``.
 
     Runs that no document with a larger id can use are left out.
     """
@@ -139,7 +141,8 @@ def first_holders(rows: pd.DataFrame, length: int) -> pd.DataFrame:
     row, start = np.nonzero(new)
     end = np.where(np.r_[row[1:] == row[:-1], False], np.r_[start[1:], 0], strings[row])
     useful = first[row, start] < rows["last_doc"].to_numpy()[row]
-    return pd.DataFrame({"stretch_id": rows["stretch_id"].to_numpy()[row], "from": start, "to": end, "first": first[row, start]})[useful]
+    ids = {name: rows[name].to_numpy()[row] for name in STRETCH_ID}
+    return pd.DataFrame({**ids, "from": start, "to": end, "first": first[row, start]})[useful]
 
 
 def _string_by_string(stretches: DataFrame, length: int) -> DataFrame:
@@ -148,30 +151,31 @@ def _string_by_string(stretches: DataFrame, length: int) -> DataFrame:
                .withColumn("string", F.md5(F.expr(f"substring(stretch, from + 1, {length})"))))
     first = strings.groupBy("string").agg(F.min("doc_id").alias("first"))
     return strings.join(first, "string").where("first < last_doc").select(
-        "stretch_id", F.col("from").cast("long"), (F.col("from") + 1).cast("long").alias("to"), "first")
+        *STRETCH_ID, F.col("from").cast("long"), (F.col("from") + 1).cast("long").alias("to"), "first")
 
 
 def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
-    """Byte spans to remove, ``(key, spans array<struct<from,to>>)``, for ``docs(key, doc_id, text)`` with binary texts."""
-    found, stretch_id = shared_stretches(docs, length), F.xxhash64("lead", "stretch").alias("stretch_id")
+    """Byte spans to remove, ``(doc_id, key, spans array<struct<from,to>>)``, for ``docs(key, doc_id, text)`` with binary texts."""
+    found = shared_stretches(docs, length)
+    stretch_id = [F.xxhash64(F.lit(k), "lead", "stretch").alias(name) for k, name in enumerate(STRETCH_ID)]
     written = save(found.groupBy("lead", "stretch").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last_doc")), "distinct")
-    places = save(found.select(stretch_id, "key", "doc_id", "start"), "places")
+    places = save(found.select(*stretch_id, "key", "doc_id", "start"), "places")
     discard(found)
     # hashes don't compress, so they are made anew on each read
-    distinct = written.select("*", stretch_id, F.xxhash64(F.substring("stretch", F.col("lead") + 1, F.lit(ANCHOR))).alias("anchor"))
+    distinct = written.select("*", *stretch_id, F.xxhash64(F.substring("stretch", F.col("lead") + 1, F.lit(ANCHOR))).alias("anchor"))
     crowded = save(distinct.groupBy("anchor").count().where(F.col("count") > ROWS_PER_TASK).select("anchor"), "crowded")
     none_crowded = crowded.isEmpty()  # then the stretches need not be shuffled to tell them apart
     shards = max(docs.sparkSession.sparkContext.defaultParallelism, distinct.count() // ROWS_PER_TASK)
     few = distinct if none_crowded else distinct.join(crowded, "anchor", "left_anti")
     runs = (few.withColumn("shard", F.pmod("anchor", F.lit(shards))).drop("anchor").groupBy("shard")
-            .applyInPandas(lambda rows: first_holders(rows, length), "stretch_id long, from long, to long, first long"))
+            .applyInPandas(lambda rows: first_holders(rows, length), "id_a long, id_b long, from long, to long, first long"))
     if not none_crowded:
         runs = runs.unionByName(_string_by_string(distinct.join(crowded, "anchor", "left_semi"), length))
     runs = save(runs, "runs")
     discard(written)
     span = F.struct((F.col("start") + F.col("from")).alias("from"), (F.col("start") + F.col("to") + length - 1).alias("to"))
-    return (places.join(runs, "stretch_id").where("first < doc_id")
-            .groupBy("key").agg(F.collect_list(span).alias("spans")))
+    return (places.join(runs, STRETCH_ID).where("first < doc_id")
+            .groupBy("doc_id", "key").agg(F.collect_list(span).alias("spans")))
 
 
 def drop_spans(text: bytes, spans: list) -> tuple[bytes, int]:
@@ -201,7 +205,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
         return pd.DataFrame([(t, 0) if s is None else drop_spans(t, s) for t, s in zip(text, spans, strict=True)], columns=["kept", "n_spans"])
 
     spans = save(repeated_spans(docs.where("doc_id is not null"), length), "spans")
-    return (docs.join(spans, "key", "left").withColumn("left", drop("text", "spans"))
+    return (docs.join(spans, ["doc_id", "key"], "left").withColumn("left", drop("text", "spans"))
             .select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "left.kept", "left.n_spans"))
 
 

@@ -4,8 +4,10 @@ import re
 import numpy as np
 import pandas as pd
 import xxhash
+from pyspark.sql import functions as F
 
 from itemflow.llm import exact_dedup, fuse_filter, neighbours, passages, simhash
+from itemflow.llm.common import keep_one_each, number_rows
 from itemflow.llm.components import connected_components
 
 
@@ -120,3 +122,13 @@ def test_repeated_strings_are_removed_byte_by_byte(invented, nothing, unkeyed, m
         assert got == want
     assert passages.remove_repeats(nothing).count() == 0
     assert all(r.n_spans == 0 for r in passages.remove_repeats(unkeyed).collect())
+
+
+def test_one_row_of_each_group_stays_however_large_the_group(spark):
+    # Made-up texts: one group holds most rows, some rows stand alone, and ids repeat or are missing.
+    rows = [(k % 50 if k % 7 else None, "x" * (k % 11), k % 5 if k > 400 else 9) for k in range(600)] + [(k, "y", 100 + k) for k in range(20)]
+    numbered = number_rows(spark.createDataFrame(rows, "doc_id long, text string, mark long"))
+    kept = keep_one_each(numbered, numbered.selectExpr("_row", "mark as group"), -F.char_length("text")).collect()
+    place = lambda r: (-len(r[1]), r[0] is None, r[0] or 0)
+    assert len(kept) == len({r[2] for r in rows})
+    assert {r.mark: place(r) for r in kept} == {m: min(place(r) for r in rows if r[2] == m) for m in {r[2] for r in rows}}
