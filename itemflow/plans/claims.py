@@ -61,13 +61,15 @@ def score_claims(features: DataFrame, seed: int = 7) -> DataFrame:
 
     Fitting makes several passes (imputer, indexers, each regression iteration) and scoring one
     more, so the features are checkpointed once to the session's checkpoint folder instead of
-    re-running the key check for every pass.
+    re-running the key check for every pass.  Without rows to train on, every car scores 0.
     """
     from itemflow.runtime import work_root
     work_root(features.sparkSession)
     features = features.checkpoint(eager=True)
     train = features.filter(~is_holdout() & F.col("is_claim").isin(0, 1)).withColumn(
         "label", F.col("is_claim").cast("double"))
+    if train.isEmpty():
+        return features.select(*POLICY_KEY, F.lit(0.0).alias("claim_probability"), "is_claim")
     model = claim_pipeline(seed).fit(train)
     scored = model.transform(features)
     p = F.coalesce(vector_to_array("probability")[1], F.lit(0.0))

@@ -43,6 +43,9 @@ SELECT item, rank, companion, n_orders, n_orders / (SELECT count(*) FROM held h
 FROM ranked WHERE rank <= 10
 """
 
+#: Items of an order that one task pairs with each other or with as many others of it.
+ITEMS_PER_BLOCK = 1_000
+
 # The export's field mapping: (source, source type, target, target type), names keep their case.
 ID_MAPPING = [("orderId", "string", "orderId", "string"), ("itemId", "string", "itemId", "string")]
 
@@ -73,17 +76,32 @@ def order_item_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tag_keys(read_table(spark, tables_dir, "order_items"), ["orderId", "line_no"])
 
 
+def _pairs_of_orders(held: DataFrame) -> DataFrame:
+    """Every ``(item, companion)`` of each order in ``held(orderId, item)``, the smaller item first."""
+    sizes = held.groupBy("orderId").agg(F.count("*").alias("n"))
+    large = sizes.where(F.col("n") > ITEMS_PER_BLOCK).withColumn("blocks", F.ceil(F.col("n") / ITEMS_PER_BLOCK)).drop("n")
+    block = F.when(F.col("blocks").isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64("item"), "blocks"))
+    placed = held.join(large, "orderId", "left").withColumn("block", block)
+    others = F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("blocks", F.lit(1)) - 1))
+    met = placed.withColumn("other", others).select(
+        "orderId", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "item", "block")
+    facing = met.select("orderId", "low", "high", F.col("item").alias("companion"), F.col("block").alias("facing_block"))
+    # where two different blocks meet, only pairs across them count: those within one have a place of their own
+    return (met.join(facing, ["orderId", "low", "high"]).where("item < companion and (low = high or block <> facing_block)")
+            .select("item", "companion"))
+
+
 def companions(lines: DataFrame, k: int = 10) -> DataFrame:
     """Per item, the ``k`` items that most orders hold beside it, ties in code-point order.
 
     An order's items are paired in one direction only and the counts mirrored afterwards, which halves the
     rows that are counted.  An item ordered very often meets many orders but each of them is small, and
-    its pairs are summed before they are shuffled.
+    its pairs are summed before they are shuffled.  An order of very many items, such as one that stands for a
+    missing id, is cut into blocks of items, and each two blocks meet in a place of their own.
     """
     item = F.translate(F.trim("itemId"), ascii_lowercase, ascii_uppercase)
     held = lines.select("orderId", item.alias("item")).where("orderId <> '' and item <> ''").distinct()
-    pairs = (held.join(held.withColumnRenamed("item", "companion"), "orderId").where("item < companion")
-             .groupBy("item", "companion").agg(F.count("*").alias("n_orders")))
+    pairs = _pairs_of_orders(held).groupBy("item", "companion").agg(F.count("*").alias("n_orders"))
     both = F.explode(F.array(F.struct("item", "companion"), F.struct(F.col("companion").alias("item"), F.col("item").alias("companion"))))
     first = Window.partitionBy("item").orderBy(F.desc("n_orders"), "companion")
     top = (pairs.select(both.alias("pair"), "n_orders").select("pair.*", "n_orders")

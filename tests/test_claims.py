@@ -37,3 +37,17 @@ def test_holdout_rows_are_not_trained_on(spark):
               for d in (df, turned.to(df.schema))]
     assert len(scores[0]) == 400
     assert scores[0] == scores[1]  # the holdout's labels make no difference
+
+
+def test_without_known_claims_every_car_scores_zero(spark):
+    # Made-up policies whose claims are unknown.
+    df = spark.createDataFrame([(f"ID{i}", "0.5", 1.0, 1, "M1", None, "A") for i in range(5)], P.POLICY_SCHEMA)
+    assert [r.claim_probability for r in M.score_claims(M.claim_features(df)).collect()] == [0.0] * 5
+    assert M.score_claims(M.claim_features(df.limit(0))).count() == 0
+
+
+def test_one_kind_of_outcome_is_enough_to_score(spark):
+    # Made-up policies without a claim, one of them with no age or make at all.
+    rows = [(f"ID{i}5", "0.5", 1.0, 1, "M1", 0, "A") for i in range(5)]
+    scores = M.score_claims(M.claim_features(spark.createDataFrame(rows, P.POLICY_SCHEMA))).collect()
+    assert len(scores) == 5 and all(0 <= r.claim_probability < 0.5 for r in scores)

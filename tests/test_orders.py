@@ -1,6 +1,7 @@
 import glob
 import json
 import os
+from collections import Counter
 
 from itemflow.plans import orders as O
 from tests.conftest import duck_rows, rows_of
@@ -26,3 +27,18 @@ def test_key_check(spark, each_tables):
     tables = each_tables
     got = O.order_item_key_check(spark, tables)
     assert rows_of(got) == duck_rows(tables, O.ORDER_ITEM_KEY_CHECK_SQL, ["order_items"])
+
+
+def test_companions_of_a_very_large_order_are_those_of_small_ones(spark, monkeypatch):
+    # Made-up orders: one holds every item, as a placeholder id would.
+    rows = [("all", f"I{k}") for k in range(40)] + [(f"o{k % 9}", f"I{k * 7 % 40}") for k in range(60)]
+    lines = spark.createDataFrame(rows, "orderId string, itemId string")
+    items = {}
+    for order, item in set(rows):
+        items.setdefault(order, set()).add(item)
+    pairs = Counter((a, b) for held in items.values() for a in held for b in held if a < b)
+    for block in (1_000, 6, 1):
+        monkeypatch.setattr(O, "ITEMS_PER_BLOCK", block)
+        held = lines.distinct().withColumnRenamed("itemId", "item")
+        assert Counter(tuple(r) for r in O._pairs_of_orders(held).collect()) == pairs
+    assert rows_of(O.companions(lines)) == rows_of(O.companions(lines.union(lines)))
