@@ -2,14 +2,15 @@
 
 A snapshot holds the texts accepted so far and never changes, so each part of it gets a static
 binary fuse filter once.  Digests of a new batch are first grouped among themselves, then screened by
-the filters; only those that may be known join the snapshot's exact digests.
+the filters; only those that may be known join the snapshot's exact digests.  The texts of each group are
+then compared byte by byte, so that equal digests alone never remove a text.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from itemflow.llm import fuse_filter
@@ -18,21 +19,27 @@ from itemflow.llm.common import WHITE_SPACE, save
 #: Digests for each filter: one filter is some 100 kB and its task holds a few MB.
 KEYS_PER_FILTER = 100_000
 _FILTER = "part int, seed int, segment int, segments int, cells binary"
+_KEY = ["digest", "n_bytes"]
 _GROUP = "digest string, n_bytes long, copies long, best struct<chars:long,no_id:boolean,doc_id:long>"
 
 
+def digest(bare: Column) -> Column:
+    """What texts are grouped by before their bytes are compared: the SHA-256 in hexadecimal digits."""
+    return F.sha2(bare, 256)
+
+
 def text_digests(docs: DataFrame) -> DataFrame:
-    """``doc_id, digest, n_bytes, chars`` of each row: digest and length of the text without white space."""
+    """``doc_id, chars, bare, digest, n_bytes`` of each row: ``bare`` is the text without white space."""
     text = F.coalesce("text", F.lit(""))
     return (docs.select("doc_id", F.char_length(text).cast("long").alias("chars"),
                         F.translate(text, WHITE_SPACE, "").alias("bare"))
-            .select("doc_id", F.sha2("bare", 256).alias("digest"), F.octet_length("bare").cast("long").alias("n_bytes"), "chars"))
+            .select("*", digest(F.col("bare")).alias("digest"), F.octet_length("bare").cast("long").alias("n_bytes")))
 
 
-def group_copies(digests: DataFrame) -> DataFrame:
+def group_copies(digests: DataFrame, key: list[str] = _KEY) -> DataFrame:
     """One row per distinct text: the number of copies and the best one (longest, then smallest id)."""
     best = F.min(F.struct((-F.col("chars")).alias("chars"), F.col("doc_id").isNull().alias("no_id"), "doc_id"))
-    return digests.groupBy("digest", "n_bytes").agg(F.count("*").alias("copies"), best.alias("best"))
+    return digests.groupBy(*key).agg(F.count("*").alias("copies"), best.alias("best"))
 
 
 def _with_part(groups: DataFrame, parts: int) -> DataFrame:
@@ -66,34 +73,49 @@ def screen(groups: DataFrame, filters: DataFrame, parts: int) -> DataFrame:
 
 
 def add_batch(snapshot: DataFrame, batch: DataFrame) -> DataFrame:
-    """Groups of copies after adding a batch's groups to a snapshot's, both as ``group_copies`` gives them.
-
-    Texts count as equal when the full SHA-256 digest and the byte length agree.
-    """
+    """Groups of copies after adding a batch's groups to a snapshot's, both as ``group_copies`` gives them."""
     parts = max(snapshot.count(), batch.count()) // KEYS_PER_FILTER + 1  # a part holds few digests of either
     parts = max(parts, snapshot.sparkSession.sparkContext.defaultParallelism)
     screened = save(screen(batch, save(build_filters(snapshot, parts), "filters"), parts), "screened")
-    key = ["digest", "n_bytes"]
-    maybe = screened.where("known").select(*key, F.col("copies").alias("new_copies"), F.col("best").alias("new_best"))
-    merged = snapshot.join(maybe, key, "left").select(
-        *key, (F.col("copies") + F.coalesce("new_copies", F.lit(0))).alias("copies"), F.least("best", "new_best").alias("best"))
+    maybe = screened.where("known").select(*_KEY, F.col("copies").alias("new_copies"), F.col("best").alias("new_best"))
+    merged = snapshot.join(maybe, _KEY, "left").select(
+        *_KEY, (F.col("copies") + F.coalesce("new_copies", F.lit(0))).alias("copies"), F.least("best", "new_best").alias("best"))
     new = screened.where("not known").drop("known").union(
-        screened.where("known").drop("known").join(snapshot.select(key), key, "left_anti").select(*key, "copies", "best"))
+        screened.where("known").drop("known").join(snapshot.select(_KEY), _KEY, "left_anti").select(*_KEY, "copies", "best"))
     return merged.unionByName(new)
 
 
+def unequal_groups(texts: DataFrame, grouped: DataFrame) -> DataFrame:
+    """Keys of the groups of two or more whose texts are not all the same bytes.
+
+    Texts meet the rows of such groups by their own id, so a large group stays spread; each task then sends only the
+    first and the last text of a group in byte order, which are equal just if all are.
+    """
+    repeated = grouped.where("copies > 1").select(F.col("doc_id").alias("id"), F.col("digest").alias("d")).distinct()
+    met = texts.join(repeated.hint("merge"), F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("digest") == F.col("d")), "left_semi")
+    return (met.groupBy(*_KEY).agg(F.min("bare").alias("first"), F.max("bare").alias("last"))
+            .where("first <> last").select(*_KEY))
+
+
 def find_copies(docs: DataFrame) -> DataFrame:
     """Return ``doc_id, keep_id, group_size, kept, text_sha256`` for each row of ``docs(doc_id, text)``.
 
     The earlier half of the ids is the snapshot and the later half a new batch.  Of equal texts the
     longest original stays, then the smallest id; a null text counts as empty.  Rows that repeat an id
-    and its text share one verdict.
+    and its text share one verdict.  Different texts with one digest are told apart by their bytes.
     """
-    digests = save(text_digests(docs), "digests")
+    texts = text_digests(docs)
+    digests = save(texts.drop("bare"), "digests")
     middle = digests.agg(F.percentile_approx("doc_id", 0.5)).first()[0]
     early = F.coalesce(F.col("doc_id") <= F.lit(middle), F.lit(False))
     groups = add_batch(save(group_copies(digests.where(early)), "snapshot"), group_copies(digests.where(~early)))
-    return digests.join(groups, ["digest", "n_bytes"]).select(
+    grouped = save(digests.join(groups, _KEY), "grouped")
+    unequal = save(unequal_groups(texts, grouped), "unequal")
+    if not unequal.isEmpty():
+        apart, by_text = texts.join(unequal, _KEY, "left_semi"), [*_KEY, "bare"]
+        apart = apart.join(group_copies(apart, by_text), by_text)
+        grouped = grouped.join(unequal, _KEY, "left_anti").unionByName(apart.drop("bare"))
+    return grouped.select(
         "doc_id", F.col("best.doc_id").alias("keep_id"), F.col("copies").alias("group_size"),
         F.col("doc_id").eqNullSafe(F.col("best.doc_id")).alias("kept"), F.col("digest").alias("text_sha256"))
 

@@ -49,6 +49,17 @@ def test_equal_texts_keep_the_longest_then_the_first(invented, nothing, unkeyed)
     assert exact_dedup.find_copies(unkeyed).count() == 5
 
 
+def test_texts_with_one_digest_are_told_apart_by_their_bytes(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "digest", lambda bare: F.lit("0" * 64))
+    texts = ["ab", "a b", "ba", "b a ", "ab", "cd", "abc", "", None, " ", "é"]
+    bare = [re.sub(r"\s", "", t or "") for t in texts]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for i, r in by_id(exact_dedup.find_copies(table)).items():
+        same = [j for j in range(len(texts)) if bare[j] == bare[i]]
+        keep = min(same, key=lambda j: (-len(texts[j] or ""), j))
+        assert r[1:4] == (keep, len(same), keep == i)
+
+
 def _simhash(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
     shingles = [" ".join(words[k:k + 3]) for k in range(len(words) - 2)] or ([" ".join(words)] if words else [])
