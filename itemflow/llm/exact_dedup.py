@@ -92,7 +92,8 @@ def unequal_groups(texts: DataFrame, grouped: DataFrame) -> DataFrame:
     first and the last text of a group in byte order, which are equal just if all are.
     """
     repeated = grouped.where("copies > 1").select(F.col("doc_id").alias("id"), F.col("digest").alias("d")).distinct()
-    met = texts.join(repeated.hint("merge"), F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("digest") == F.col("d")), "left_semi")
+    same_row = F.col("doc_id").eqNullSafe(F.col("id")) & F.col("digest").eqNullSafe(F.col("d"))  # "=" would hash texts twice
+    met = texts.join(repeated.hint("merge"), same_row, "left_semi")
     return (met.groupBy(*_KEY).agg(F.min("bare").alias("first"), F.max("bare").alias("last"))
             .where("first <> last").select(*_KEY))
 
