@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from itemflow.functions.variants import family_of, json_value_text
+from itemflow.functions.variants import family_of_schema, json_value_text
 from itemflow.operators.schema import FAMILY_TYPE
 from itemflow.runtime import new_run_dir, written
 from itemflow.sources.catalog import unique_names
@@ -23,9 +23,11 @@ from itemflow.sources.items import LINE_ID, counted_objects
 from itemflow.sources.tables import read_table
 
 
-def _entry(path: Column, list_path: Column, positions: Column, value: Column) -> Column:
+def _entry(path: Column, list_path: Column, positions: Column, value: Column, family: Column | None = None) -> Column:
+    if family is None:  # as the element of a list, the schema is found once and not again for each family that it is compared with
+        family = F.transform(F.array(F.schema_of_variant(value)), family_of_schema)[0]
     return F.struct(path.alias("path"), list_path.alias("list_path"), positions.alias("positions"),
-                    family_of(value).alias("type"), value.alias("value"))
+                    family.alias("type"), value.alias("value"))
 
 
 def _members(value: Column) -> Column:
@@ -57,11 +59,12 @@ def unfold(objects: DataFrame, *keys: str) -> list[DataFrame]:
     from 0 and joined by dots; ``list_path`` is the path up to the innermost of these lists.
     """
     none, root = F.lit(None).cast("string"), F.col("item")
-    level = objects.select(*keys, F.array(_entry(none, F.lit(""), F.lit(""), root)).alias("found"))
+    level = objects.select(*keys, F.array(_entry(none, F.lit(""), F.lit(""), root, F.lit("struct"))).alias("found"))
     levels: list[DataFrame] = []
     while True:
         inner = F.flatten(F.transform(F.filter("found", _holds_more), _inside))
-        level = written(level.select(*keys, inner.alias("found")).where(F.size("found") > 0), "level")
+        # Rows are dropped after the write: a filter before it would parse and unfold every line again, many times over.
+        level = written(level.select(*keys, inner.alias("found")), "level").where(F.size("found") > 0)
         levels.append(level)
         if level.where(F.exists("found", _holds_more)).isEmpty():
             return levels

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from itemflow.functions.numbers import decimal_text_to_double
 from itemflow.operators.keys import tag_keys
 from itemflow.operators.ordering import numeric_desc, preview, text_desc
 from itemflow.operators.projection import below, select_fields
@@ -91,8 +92,11 @@ def export_young_cars(spark: SparkSession, database: str, table: str, output_pat
     rows = (spark.table(f"`{database}`.`{table}`")
             .transform(lambda df: select_fields(df, EXPORT_COLUMNS))
             .transform(lambda df: below(df, "age_of_car", bound)))
-    order = numeric_desc("age_of_car", ["policy_id"]) if numeric_order else text_desc("age_of_car", ["policy_id"])
-    return write_csv(rows, output_path, mode=mode, single_file=True, order=order)
+    order = text_desc("age_of_car", ["policy_id"])
+    if numeric_order:
+        rows = rows.withColumn("_number", decimal_text_to_double(F.col("age_of_car")))
+        order = numeric_desc("age_of_car", ["policy_id"], number="_number")
+    return write_csv(rows, output_path, mode=mode, single_file=True, order=order, columns=EXPORT_COLUMNS)
 
 
 def _export(spark: SparkSession, tables_dir: str, output_path: str | None, numeric_order: bool) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from itemflow.operators.ordering import text_desc
+from itemflow.operators.ordering import in_one_partition, text_desc
 from itemflow.operators.projection import apply_mapping, below, select_fields, timestamp_columns
 from itemflow.operators.schema import member_families, type_summary
 from itemflow.plans.policies import AGE_BOUND, EXPORT_COLUMNS, POLICY_SCHEMA
@@ -99,7 +99,7 @@ def policies_by_age(spark: SparkSession, tables_dir: str) -> DataFrame:
 def policies_in_one_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole policy table gathered into one partition, ordered, as a one-file sink needs."""
     df = read_table(spark, tables_dir, "car_policies")
-    return df.repartition(1).sortWithinPartitions(*text_desc("age_of_car", ["policy_id"]))
+    return in_one_partition(df, text_desc("age_of_car", ["policy_id"]))
 
 
 def policy_csv_round_trip(spark: SparkSession, tables_dir: str, *, output_path: str | None = None) -> DataFrame:

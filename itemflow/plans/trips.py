@@ -158,10 +158,14 @@ def trip_ordered_export(spark: SparkSession, tables_dir: str, *, output_path: st
 
 
 def trip_json_export_by_zone(spark: SparkSession, tables_dir: str, *, output_path: str | None = None) -> DataFrame:
-    """Every trip as JSON Lines in one folder per pick-up zone (hot zones split over tasks)."""
+    """Every trip as JSON Lines in one folder per pick-up zone (hot zones split over tasks).
+
+    Files are compressed with gzip: each line repeats all member names, which makes plain text some fifteen times as large
+    as the table.
+    """
     trips = _trips(spark, tables_dir)
     out = output_path or new_run_dir(spark, "trip_json_export_by_zone")
-    files = write_json(trips, out, partition_by=["pulocationid"])
+    files = write_json(trips, out, partition_by=["pulocationid"], compression="gzip")
     return read_json(spark, out, trips.schema, files)
 
 

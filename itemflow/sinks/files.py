@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from itemflow.operators.ordering import in_one_partition
 from itemflow.runtime import files_written
 
 CSV_WRITE_OPTIONS = {
@@ -45,25 +46,26 @@ CSV_READ_OPTIONS = {
 
 def write_csv(df: DataFrame, path: str, *, mode: str = "append", single_file: bool = False,
               order: Sequence[Column | str] | None = None, range_ordered: bool = False,
-              max_records_per_file: int | None = None) -> list[str]:
+              max_records_per_file: int | None = None, columns: Sequence[str] | None = None) -> list[str]:
     """Write ``df`` as CSV under ``path``; returns the files written.
 
     * ``single_file`` - gather every row into one file (one writing task; the file's lines follow
-      ``order`` when given).  One shuffle; the sort runs in that single task and spills if needed.
+      ``order`` when given).  One shuffle; many tasks sort, and the writing task only reads what they sorted.
+    * ``columns`` - the columns to write, when ``order`` needs others too.
     * ``range_ordered`` - several files whose names, in order, follow ``order``: a parallel
       range-partitioned sort where each task writes one ordered slice.
     * ``max_records_per_file`` - split a task's output into numbered files (names keep the order).
     """
     if single_file:
-        out = df.repartition(1)
-        if order:
-            out = out.sortWithinPartitions(*order)
+        out = in_one_partition(df, order) if order else df.repartition(1)
     elif range_ordered:
         if not order:
             raise ValueError("range_ordered needs an order")
         out = df.orderBy(*order)
     else:
         out = df
+    if columns:
+        out = out.select(*columns)
     writer = out.write.mode(mode).options(**CSV_WRITE_OPTIONS)
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", str(max_records_per_file))
@@ -79,18 +81,22 @@ def read_csv(spark: SparkSession, path: str | list[str], schema: T.StructType) -
 EMPTY_FOLDER = "\u0001"
 
 
-def write_json(df: DataFrame, path: str, *, mode: str = "append", partition_by: Sequence[str] = ()) -> list[str]:
+def write_json(df: DataFrame, path: str, *, mode: str = "append", partition_by: Sequence[str] = (),
+               compression: str | None = None) -> list[str]:
     """Write JSON Lines under ``path``, optionally one folder per value of ``partition_by``; returns the files written.
 
     A partitioned write first rebalances rows on the partition columns; adaptive execution
     splits an oversized value (a hot key) over several tasks, so a key holding a large share
-    of the rows is still written in parallel and never collected into one task.
+    of the rows is still written in parallel and never collected into one task.  ``compression``
+    is a codec of Spark's text files such as ``gzip``.
     """
     out = df
     if partition_by:
         texts = [c for c in partition_by if isinstance(df.schema[c].dataType, T.StringType)]
         out = df.withColumns({c: F.when(F.col(c) == "", EMPTY_FOLDER).otherwise(F.col(c)) for c in texts}).hint("rebalance", *partition_by)
     writer = out.write.mode(mode).option("ignoreNullFields", "true")
+    if compression:
+        writer = writer.option("compression", compression)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     return files_written(df.sparkSession, path, lambda: writer.json(path))

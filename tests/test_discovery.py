@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from itemflow.plans import discovery, nested
+from itemflow.runtime import written
+from itemflow.sources.items import counted_objects
 from tests import brute
 from tests.conftest import duck_rows, rows_of
 
@@ -64,6 +66,19 @@ def test_items_can_be_rebuilt_from_their_values_and_flat_tables_join(spark, each
     assert flat.where("age is not null").count() == len(ages) > 0 and {"export_file", "line_no", "positions"} <= set(flat.columns)
 
 
+def _times_parsed(df):
+    return df._jdf.queryExecution().optimizedPlan().toString().count("parseJson")
+
+
+def test_unfolding_does_not_repeat_the_parse_for_a_filter(spark, scratch, monkeypatch):
+    steps = []
+    monkeypatch.setattr(nested, "written", lambda df, label: steps.append(df) or written(df, label))
+    objects = counted_objects(_lines(spark, ODD))
+    levels = nested.unfold(objects, "line_no")
+    assert _times_parsed(steps[0]) == _times_parsed(objects)
+    assert [{r.line_no for r in level.collect()} for level in levels[:2]] == [{0, 1}, {0}]
+
+
 def _keys_by_trying_all(rows, columns):
     rows = set(rows)
     unique = lambda s: len({tuple(r[columns.index(c)] for c in s) for r in rows}) == len(rows)
