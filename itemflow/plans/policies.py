@@ -18,7 +18,7 @@ from itemflow.operators.keys import tag_keys
 from itemflow.operators.ordering import numeric_desc, preview, text_desc
 from itemflow.operators.projection import below, select_fields
 from itemflow.runtime import files_written, new_run_dir
-from itemflow.sinks.files import CSV_WRITE_OPTIONS, read_csv, read_json, write_csv, write_json
+from itemflow.sinks.files import CSV_WRITE_OPTIONS, read_csv, read_json, read_one_csv, write_csv, write_json
 from itemflow.sources.tables import bind_tables, read_table
 
 log = logging.getLogger(__name__)
@@ -137,8 +137,8 @@ def table_dump(spark: SparkSession, tables_dir: str, *, output_path: str | None
     """Export the whole policy table as one CSV file, with a 20-row preview on the side."""
     database = bind_tables(spark, tables_dir, ["car_policies"])
     out = output_path or new_run_dir(spark, "table_dump")
-    files = files_written(spark, out, lambda: dump_table(spark, database, "car_policies", out))
-    return read_csv(spark, files, POLICY_SCHEMA)
+    (file,) = files_written(spark, out, lambda: dump_table(spark, database, "car_policies", out))
+    return read_one_csv(spark, file, POLICY_SCHEMA)
 
 
 def policy_preview(spark: SparkSession, tables_dir: str) -> DataFrame:

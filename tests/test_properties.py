@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from itemflow.operators.keys import split_by_status, tag_keys
 from itemflow.plans.policies import pack_items
-from itemflow.sinks.files import read_csv, read_json, write_csv, write_json
+from itemflow.sinks.files import read_csv, read_json, read_one_csv, write_csv, write_json
 
 # Text with separators, quotes, line breaks, padding and non-ASCII characters.
 awkward = st.one_of(st.none(), st.text(alphabet=st.sampled_from(list('ab ,"\n\r\t\\{}é€0')), max_size=8))
@@ -24,6 +24,7 @@ def test_csv_round_trip(spark, tmp_path, rows):
     write_csv(df, out, single_file=True)
     back = read_csv(spark, out, df.schema)
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
+    assert sorted(map(tuple, read_one_csv(spark, out, df.schema).collect()), key=repr) == sorted(rows, key=repr)
 
 
 @SLOW
@@ -61,3 +62,20 @@ def test_pack_items_unpacks_to_the_rows(spark, rows):
     back = pack_items(df).select(F.try_variant_get("item", "$.s", "string"), F.try_variant_get("item", "$.l", "bigint"),
                                  F.try_variant_get("item", "$.d", "double"))
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
+
+
+def test_one_large_csv_file_is_read_in_many_tasks(spark, scratch):
+    # Made-up notes: line breaks, quotes and separators, so that records cross lines and splits of the file.
+    notes = ["plain", "", None, 'a\nb', '"\n"', '\n\n,"', "x\r\ny", " pad ", '"', "\n" * 40, 'é,\n"ü"\n']
+    rows = [(k, notes[k % len(notes)], notes[k // 7 % len(notes)]) for k in range(3000)]
+    schema = "id long, `a b` string, c string"
+    files = write_csv(spark.createDataFrame(rows, schema), f"{scratch}/one", single_file=True)
+    default = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        (file,) = files
+        assert spark.read.text(file).rdd.getNumPartitions() > 20
+        got = read_one_csv(spark, file, spark.createDataFrame([], schema).schema)
+        assert sorted(map(tuple, got.collect())) == rows
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", default)
