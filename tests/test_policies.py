@@ -5,6 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from itemflow.operators import ordering
 from itemflow.operators.keys import split_by_status, tag_keys
 from itemflow.plans import policies as P
 from itemflow.sources.tables import bind_tables, catalog_name
@@ -54,6 +55,14 @@ def test_numeric_order(spark, scratch):
     assert ages == ["0.69", ".6", "0.5", "0.50", " 0.3", "0.05", "5e-2", "0", "-0.1"]
 
 
+def test_many_tasks_sort_what_one_partition_gathers(spark):
+    numbers = spark.range(0, 20_000, 1, 8).select((F.col("id") * 7919 % 20_000).alias("id"))
+    got = ordering.in_one_partition(numbers, ["id"])
+    assert got.rdd.getNumPartitions() == 1
+    assert [r.id for r in got.collect()] == list(range(20_000))
+    assert "Sort" not in got._jdf.queryExecution().executedPlan().toString()  # the gathering task keeps no rows
+
+
 def test_table_dump_keeps_null_and_empty_apart(spark, scratch):
     # Made-up awkward text: separators, quotes, empty, NULL, padding and a line break.
     models = ["a,b", 'say "hi"', "", None, " pad ", "x\ny", "Ünïcødé"]
