@@ -1,5 +1,7 @@
 import datetime as dt
 import glob
+import gzip
+import json
 import os
 import re
 import shutil
@@ -112,6 +114,14 @@ def test_json_by_zone(spark, tables, scratch):
     got = T.trip_json_export_by_zone(spark, tables, output_path=out)
     assert rows_of(got) == duck_rows(tables, T.TRIP_ROWS_SQL, ["taxi_trips"])
     assert os.path.isdir(os.path.join(out, "pulocationid=132"))
+    files = glob.glob(os.path.join(out, "pulocationid=*", "part-*"))
+    plain = 0
+    for f in files:
+        with gzip.open(f, "rt") as fh:
+            lines = fh.readlines()
+        plain += sum(map(len, lines))
+        assert all(v is not None and k != "pulocationid" for line in lines for k, v in json.loads(line).items())
+    assert sum(map(os.path.getsize, files)) < plain / 3
 
 
 def split_trips(spark, tables, folder, parts):
