@@ -1,7 +1,7 @@
 """Jobs over the nested values of exported items: a schema of every path, and flat tables.
 
 Items are unfolded level by level: each step replaces objects and lists by what they hold, until no container is
-left.  A level stays one row per line, so only sums over paths are shuffled.
+left.  Only containers are written between the steps, and only sums over paths and lines are shuffled.
 
 Paths join the member names from the item down with dots; ``[]`` stands for any element of a list, as in
 ``drivers[].age``.  A dot, ``[`` or backslash inside a name is preceded by a backslash.
@@ -23,75 +23,68 @@ from itemflow.sources.items import LINE_ID, counted_objects
 from itemflow.sources.tables import read_table
 
 
-def _entry(path: Column, list_path: Column, positions: Column, value: Column, family: Column | None = None) -> Column:
-    if family is None:  # as the element of a list, the schema is found once and not again for each family that it is compared with
-        family = F.transform(F.array(F.schema_of_variant(value)), family_of_schema)[0]
-    return F.struct(path.alias("path"), list_path.alias("list_path"), positions.alias("positions"),
-                    family.alias("type"), value.alias("value"))
+def _is_container(value: Column) -> Column:
+    """Whether a value is an object or a list; a filter by type would look the schema up once for each type."""
+    return F.schema_of_variant(value).rlike("^(OBJECT|ARRAY)")
 
 
-def _members(value: Column) -> Column:
-    return F.map_entries(F.try_variant_get(value, "$", "map<string,variant>"))
-
-
-def _elements(value: Column) -> Column:
-    return F.try_variant_get(value, "$", "array<variant>")
-
-
-def _inside(x: Column) -> Column:
-    """What an object or list holds, one level down."""
-    name = lambda key: F.regexp_replace(key, r"([.\[\\])", r"\\$1")
-    path = lambda key: F.when(x.path.isNull(), name(key)).otherwise(F.concat(x.path, F.lit("."), name(key)))
-    element = F.concat(x.path, F.lit("[]"))
-    position = lambda i: F.concat(F.when(x.positions == "", "").otherwise(F.concat(x.positions, F.lit("."))), i.cast("string"))
-    return (F.when(x.type == "struct", F.transform(_members(x.value), lambda m: _entry(path(m.key), x.list_path, x.positions, m.value)))
-            .otherwise(F.transform(_elements(x.value), lambda v, i: _entry(element, element, position(i), v))))
-
-
-def _holds_more(x: Column) -> Column:
-    return F.coalesce(x.type.isin("struct", "array"), F.lit(False))
+def _inside(holders: DataFrame, *keys: str) -> DataFrame:
+    """What objects and lists hold, one level down, with a row per value."""
+    inner = holders.lateralJoin(holders.sparkSession.tvf.variant_explode(F.col("holder").outer()))
+    path, positions, listed = F.col("path"), F.col("positions"), F.col("key").isNull()
+    name = reduce(lambda text, c: F.replace(text, F.lit(c), F.lit("\\" + c)), "\\.[", F.col("key"))
+    element, position = F.concat(path, F.lit("[]")), F.col("pos").cast("string")
+    found = inner.select(
+        *keys,
+        F.when(listed, element).when(path.isNull(), name).otherwise(F.concat(path, F.lit("."), name)).alias("path"),
+        F.when(listed, element).otherwise(F.col("list_path")).alias("list_path"),
+        F.when(~listed, positions).when(positions == "", position).otherwise(F.concat(positions, F.lit("."), position)).alias("positions"),
+        F.schema_of_variant("value").alias("schema"), "value")
+    # The schema has a step of its own, so that it is found once and not again for each family that it is compared with.
+    return found.select(*keys, "path", "list_path", "positions", family_of_schema(F.col("schema")).alias("type"), "value")
 
 
 def unfold(objects: DataFrame, *keys: str) -> list[DataFrame]:
-    """The values inside ``item`` by level: ``keys`` and ``found``, a list of path, list_path, positions, type and value.
+    """The values inside ``item`` by level: ``keys``, path, list_path, positions, type and value, a row per value.
 
     There is one table for each level of nesting.  ``positions`` gives the place in each list around a value, counted
     from 0 and joined by dots; ``list_path`` is the path up to the innermost of these lists.
     """
-    none, root = F.lit(None).cast("string"), F.col("item")
-    level = objects.select(*keys, F.array(_entry(none, F.lit(""), F.lit(""), root, F.lit("struct"))).alias("found"))
+    top = {"path": F.lit(None).cast("string"), "list_path": F.lit(""), "positions": F.lit(""), "holder": F.col("item")}
+    holders = written(objects.select(*keys, *[c.alias(name) for name, c in top.items()]), "items")
     levels: list[DataFrame] = []
-    while True:
-        inner = F.flatten(F.transform(F.filter("found", _holds_more), _inside))
-        # Rows are dropped after the write: a filter before it would parse and unfold every line again, many times over.
-        level = written(level.select(*keys, inner.alias("found")), "level").where(F.size("found") > 0)
-        levels.append(level)
-        if level.where(F.exists("found", _holds_more)).isEmpty():
-            return levels
+    while not levels or not holders.isEmpty():
+        levels.append(_inside(holders, *keys))
+        more = levels[-1].where(_is_container(F.col("value")))
+        holders = written(more.select(*keys, "path", "list_path", "positions", F.col("value").alias("holder")), "holders")
+    return levels
+
 
+def path_types(levels: list[DataFrame], *keys: str) -> DataFrame:
+    """(path, type, n_rows, n_values): lines that hold the path with that type, and values of it in all of them.
 
-def path_types(levels: list[DataFrame]) -> DataFrame:
-    """(path, type, n_rows, n_values): rows that hold the path with that type, and values of it in all of them."""
+    ``keys`` tell the lines apart.  Only values inside lists are counted by line: any other path comes once in a line.
+    """
     def count(level: DataFrame) -> DataFrame:
-        kinds = F.transform(F.filter("found", lambda x: x.type.isNotNull()), lambda x: F.struct(x.path.alias("path"), x.type.alias("type")))
-        each = level.select(kinds.alias("kinds")).select("kinds", F.explode(F.array_distinct("kinds")).alias("kind"))
-        return (each.select("kind.*", F.size(F.filter("kinds", lambda k: k == F.col("kind"))).alias("n"))
-                .groupBy("path", "type").agg(F.count("*").alias("n_rows"), F.sum("n").alias("n_values")))
+        line = F.when(F.col("list_path") != "", F.struct(*keys))
+        each = level.groupBy("path", "type", line.alias("line")).agg(F.count("type").alias("n"))
+        return (each.groupBy("path", "type")
+                .agg(F.sum(F.when(F.col("line").isNull(), F.col("n")).otherwise(1)).alias("n_rows"), F.sum("n").alias("n_values"))
+                .where("n_values > 0"))  # JSON nulls have no type
 
     return reduce(DataFrame.union, map(count, levels))
 
 
 def nested_schema_crawl(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The value types at every path inside exported items, with the lines and values that have them."""
-    return path_types(unfold(counted_objects(read_table(spark, tables_dir, "policy_items"))))
+    levels = unfold(counted_objects(read_table(spark, tables_dir, "policy_items")), *LINE_ID)
+    return path_types(levels, *LINE_ID)
 
 
 def remaining_values(levels: list[DataFrame], *keys: str) -> DataFrame:
     """One row per value that holds no other: texts, numbers, booleans, nulls, and empty objects and lists."""
     def leaves(level: DataFrame) -> DataFrame:
-        x = level.select(*keys, F.explode("found").alias("x")).select(*keys, "x.*")
-        held = F.when(F.col("type") == "struct", F.size(_members(F.col("value")))).when(F.col("type") == "array", F.size(_elements(F.col("value"))))
-        return x.where(F.coalesce(held, F.lit(0)) == 0)
+        return level.where(~_is_container(F.col("value")) | F.to_json("value").isin("{}", "[]"))
 
     return reduce(DataFrame.union, map(leaves, levels))
 

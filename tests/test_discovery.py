@@ -79,6 +79,13 @@ def test_unfolding_does_not_repeat_the_parse_for_a_filter(spark, scratch, monkey
     assert [{r.line_no for r in level.collect()} for level in levels[:2]] == [{0, 1}, {0}]
 
 
+def test_only_objects_and_lists_are_written_between_levels(spark, monkeypatch):
+    steps = []
+    monkeypatch.setattr(nested, "written", lambda df, label: steps.append(written(df, label)) or steps[-1])
+    nested.unfold(counted_objects(_lines(spark, ODD)), "line_no")
+    assert [step.count() for step in steps] == [3, 3, 5, 1, 0]
+
+
 def _keys_by_trying_all(rows, columns):
     rows = set(rows)
     unique = lambda s: len({tuple(r[columns.index(c)] for c in s) for r in rows}) == len(rows)
