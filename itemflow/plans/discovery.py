key_candidates: shuffle one hash per row to find rows that agree

Symptom: The search for smallest keys shuffled some 80 times the size of the tables it read.
Evidence: Each check whether rows agree in some columns sent these columns and two copies of the whole row of every row, although most rows agree with no other. On 0.6 million policies and 0.6 million order items this made 498 MB.
Fix: A check groups one hash per row. Only rows of up to 10,000 repeated hashes are then compared in full, so what is broadcast stays small at any table size. Tables with collated text still group by value. The set of all columns needs no check, since no row comes twice.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1460 -> 828 s, shuffle 5.61 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 1.59 -> 1.88 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 218 -> 84 MB; at 6 GB of input CPU 5054 -> 2356 s, shuffle 28.88 -> 7.36 GB, spill 0.00 -> 0.00 GB, read 8.38 -> 11.13 GB, longest task 31 -> 18 s, peak JVM execution memory of a task 638 -> 436 MB; with hot keys, at 1 GB of input CPU 1206 -> 803 s, shuffle 5.45 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 1.81 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 218 -> 84 MB.

@@ -19,6 +19,8 @@ from itemflow.sources.tables import read_table
 
 #: Column sets whose distinct rows are estimated in one pass, and how far an estimate (off by 2% on average) may fall short.
 SETS_PER_PASS, SHORTFALL = 64, 0.12
+#: Repeated hashes whose rows are compared. Different rows share a hash of 64 bits so rarely that this many are never all by chance.
+HASHES_COMPARED = 10_000
 
 
 def smallest_keys(table: DataFrame) -> list[tuple[str, ...]]:
@@ -57,11 +59,19 @@ def _together(columns: Sequence[str]) -> Column:
 
 
 def _agreeing_columns(rows: DataFrame, columns: Sequence[str], most: int = 100) -> list[set[str]]:
-    """The columns in which different rows agree that agree in ``columns``, for up to ``most`` kinds of pairs; none if these identify the rows."""
-    if not columns:
+    """The columns in which different rows agree that agree in ``columns``, for up to ``most`` kinds of pairs; none if these identify the rows.
+
+    No row may come twice.  Rows are shuffled as one hash each; only those whose hash is repeated are then compared in full.
+    """
+    if len(columns) in (0, len(rows.columns)):
         return []
-    row = F.struct(*(F.col(f"`{c}`").alias(str(k)) for k, c in enumerate(rows.columns)))
-    pairs = rows.groupBy(*(f"`{c}`" for c in columns)).agg(F.min(row).alias("a"), F.max(row).alias("b"), F.count("*").alias("n")).where("n > 1")
+    hashed = rows.select(F.struct(*(F.col(f"`{c}`").alias(str(k)) for k, c in enumerate(rows.columns))).alias("row"), _together(columns).alias("hash"))
+    alike = hashed
+    if " collate " not in rows.schema.simpleString():  # else equal texts can have different hashes
+        repeated = hashed.groupBy("hash").count().where("count > 1").select("hash").orderBy("hash").limit(HASHES_COMPARED)
+        alike = hashed.join(F.broadcast(repeated), "hash", "left_semi")
+    pairs = (alike.groupBy(*(F.col(f"row.{rows.columns.index(c)}") for c in columns))
+             .agg(F.min("row").alias("a"), F.max("row").alias("b"), F.count("*").alias("n")).where("n > 1"))
     equal = F.array_compact(F.array(*(F.when(F.col(f"a.{k}").eqNullSafe(F.col(f"b.{k}")), F.lit(k)) for k in range(len(rows.columns)))))
     kinds = pairs.select(equal.alias("equal")).distinct().orderBy(F.size("equal").desc()).limit(most).collect()
     return [{rows.columns[k] for k in r.equal} for r in kinds]

@@ -106,6 +106,28 @@ def test_smallest_keys_equal_trying_all_sets(spark, each_tables):
     assert discovery.smallest_keys(small) == [("x",), ("y",)] and discovery.smallest_keys(small.limit(1)) == [()]
 
 
+def test_keys_are_right_when_different_rows_share_a_hash_and_equal_ones_do_not(spark, monkeypatch):
+    odd = spark.sql("""SELECT * FROM VALUES (0.0D, 'a', 1), (-0.0D, 'b', 1), (double('NaN'), 'a', 2), (double('NaN'), 'c', 2), (1.0D, 'd', NULL),
+                       (1.0D, 'e', NULL), (NULL, 'e', 3), (NULL, 'f', 3), (NULL, 'f', 3) AS t(x, y, z)""")
+    assert discovery.smallest_keys(odd) == [("x", "y"), ("y", "z")]
+    cased = spark.sql("SELECT x COLLATE UTF8_LCASE AS x, y, z FROM VALUES ('a', 1, 1), ('A', 2, 1), ('b', 1, 1), ('b', 1, 2) AS t(x, y, z)")
+    assert discovery.smallest_keys(cased) == [("x", "y", "z")]
+    together = discovery._together
+    monkeypatch.setattr(discovery, "_together", lambda columns: F.pmod(together(columns), F.lit(2)))
+    assert discovery._agreeing_columns(odd.distinct(), ["x", "y"]) == []
+    assert discovery._agreeing_columns(odd.distinct(), ["x"]) == [{"x", "z"}]
+
+
+def test_only_rows_with_repeated_hashes_are_compared_in_full(spark, monkeypatch):
+    plans, frame = [], type(spark.range(0))
+    collect = frame.collect
+    monkeypatch.setattr(frame, "collect", lambda df: (collect(df), plans.append(df._jdf.queryExecution().optimizedPlan().toString()))[0])
+    rows = spark.range(1000).selectExpr("id", "id % 999 as x", "cast(id as string) as y")
+    assert discovery._agreeing_columns(rows, ["x"]) == [{"x"}]
+    compared, _, below = plans[0].partition("Join LeftSemi")
+    assert "min(row" in compared and "min(row" not in below
+
+
 def test_renamed_fields_are_told_by_their_values(spark):
     earlier = spark.range(60_000).selectExpr("id", "id * 3 as code", "id % 5 as make", "cast(id as string) as label", "null as gone")
     later = spark.range(60_000).selectExpr("id", "id * 3.0D as number", "if(id % 7 = 0, -id, id * 3) as other", "id % 5 + 3 as maker",
