time_layout_crawl: read each date once instead of once per text

Symptom: Finding the layouts of times took 1928 CPU seconds per GB of trips.
Evidence: Nearly all of it was in the stage that scans the texts (138 CPU seconds for 7.1 million rows). It worked out for every text whether its date is on the calendar in three orders, with some ten conversions of text to number for each order. Few different dates occur.
Fix: Texts are first counted by layout and by the date that they start with; whether a date is on the calendar is then worked out once for each of these groups.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1759 -> 359 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 58 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 9684 -> 1394 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.45 -> 1.45 GB, longest task 108 -> 22 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 2169 -> 406 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 74 -> 19 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -184,12 +184,14 @@ def text_layouts(texts: DataFrame, *keys: str) -> DataFrame:
     """Layouts of the column ``text`` by ``keys``: digits as 9, ASCII letters as A, and in which order dates are written.
 
     Only dates tell whether day or month comes first: more of a layout's texts are days of the calendar in the right order.
+    Texts are counted by the date they start with before dates are read, since many texts share one.
     """
     layout = F.regexp_replace(F.regexp_replace("text", "[0-9]", "9"), "[A-Za-z]", "A")
     laid = texts.where("text is not null").withColumn("layout", layout)
-    dates = {order: F.count_if(F.col("layout").rlike(pattern) & _is_date(F.col("text"), *at)) for order, (pattern, *at) in _DATES.items()}
-    counts = laid.groupBy(*keys, "layout").agg(F.count("*").alias("n_rows"), *(n.alias(order) for order, n in dates.items()))
     iso, slashed = (F.col("layout").rlike(_DATES[order][0]) for order in ("ymd", "mdy"))
+    by_date = laid.groupBy(*keys, "layout", F.when(iso | slashed, F.substring("text", 1, 10)).alias("_date")).agg(F.count("*").alias("n_rows"))
+    dates = {order: F.sum(F.when(_is_date(F.col("_date"), *at), F.col("n_rows")).otherwise(0)) for order, (_, *at) in _DATES.items()}
+    counts = by_date.groupBy(*keys, "layout").agg(F.sum("n_rows").alias("n_rows"), *(n.alias(order) for order, n in dates.items()))
     order = (F.when(iso, "ymd").when(slashed & (F.col("mdy") > F.col("dmy")), "mdy").when(slashed & (F.col("mdy") < F.col("dmy")), "dmy")
              .when(slashed, "ambiguous"))
     n_dates = F.when(iso, F.col("ymd")).when(slashed, F.greatest("mdy", "dmy"))

@@ -152,3 +152,11 @@ def test_day_and_month_are_told_apart_only_by_dates_that_differ(spark):
     got = {(r.k, r.layout): (r.date_order, r.n_rows, r.n_dates) for r in discovery.text_layouts(df, "k").collect()}
     assert got == {("a", "99/99/9999"): ("dmy", 2, 2), ("b", "99/99/9999"): ("mdy", 2, 2), ("c", "99/99/9999"): ("ambiguous", 2, 1),
                    ("d", "99/99/99999"): (None, 1, None), ("e", "9999-99-99"): ("ymd", 2, 0), ("e", "9999-99-99A"): ("ymd", 1, 1)}
+
+
+def test_dates_are_read_once_for_all_texts_that_start_with_them(spark):
+    df = spark.createDataFrame([("2024-02-29 10:00:00",), ("2024-02-29 11:00:00",), ("2023-02-29 11:00:00",), ("",), ("12",), (None,)], "text string")
+    got = discovery.text_layouts(df)
+    assert {tuple(r) for r in got.collect()} == {("9999-99-99 99:99:99", "ymd", 3, 2), ("", None, 1, None), ("99", None, 1, None)}
+    counted, _, below = got._jdf.queryExecution().optimizedPlan().toString().rpartition("Aggregate")
+    assert "try_cast" in counted and "try_cast" not in below
